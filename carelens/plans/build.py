@@ -83,3 +83,23 @@ class Build:
 
     def mart_outcomes_summary(self, corrected: bool = False) -> DataFrame:
         return marts.mart_outcomes_summary(self.dim_employer, self.fct, self.run_ts, corrected)
+
+    # follow-up models
+    @cached_property
+    def followup_features(self) -> DataFrame:
+        from carelens.plans import followup
+        return followup.followup_features(self.fct, self.dim_member, self.run_ts)
+
+    @cached_property
+    def supplied_predictions(self) -> DataFrame:
+        return self.raw.raw_followup_predictions
+
+    def risk_prediction(self, predictions: DataFrame | None = None,
+                        keep: tuple[str, ...] = ()) -> DataFrame:
+        from carelens.plans import followup
+        features = self.followup_features
+        if keep:
+            features = followup.followup_features(self.fct, self.dim_member, self.run_ts,
+                                                  keep=keep)
+        preds = self.supplied_predictions if predictions is None else predictions
+        return followup.mart_followup_risk_prediction(features, preds, self.run_ts, keep=keep)

@@ -9,9 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelens.plans import marts
+from pyspark.sql import functions as F
+
+from carelens import params
+from carelens.operators import classification
+from carelens.operators.ranking import roc_auc
+from carelens.plans import followup, marts, model, rules
 from carelens.plans.build import Build
-from carelens.sources.tables import new_run_dir, publish_table, read_table
+from carelens.sources.tables import new_run_dir, publish_table, read_table, stash
+
+
+def _side_by_side(one_row: DataFrame, other_row: DataFrame) -> DataFrame:
+    """Columns of two one-row results in one row (an equi-join on a constant key)."""
+    k = "_one_row_key"
+    return one_row.withColumn(k, F.lit(1)).join(other_row.withColumn(k, F.lit(1)), k).drop(k)
 
 
 def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -105,3 +116,254 @@ def employer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per employer with program health and outcomes scores side by side."""
     b = Build(spark, data_dir)
     return marts.employer_scorecard(b.mart_program_health(), b.mart_outcomes_summary())
+
+
+# follow-up analysis
+def prep_followup_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label and indicators for every screening needing follow-up, written and read back."""
+    return _stored(spark, Build(spark, data_dir).followup_features, "prep_followup_analysis")
+
+
+def analysis_followup_descriptive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completion rate overall and by five dimensions."""
+    b = Build(spark, data_dir)
+    return followup.analysis_followup_descriptive(b.followup_features, b.run_ts)
+
+
+def mart_followup_risk_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk category, score and outreach tier from the supplied scores, written and read back."""
+    return _stored(spark, Build(spark, data_dir).risk_prediction(),
+                   "mart_followup_risk_prediction")
+
+
+def analysis_followup_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text monitoring report of the supplied scores."""
+    b = Build(spark, data_dir)
+    return followup.analysis_followup_risk_summary(b.risk_prediction(), b.run_ts)
+
+
+def outreach_tiers_by_employer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outreach workload per screening employer and tier."""
+    b = Build(spark, data_dir)
+    return followup.outreach_tiers_by_employer(b.risk_prediction(keep=("employer_id",)))
+
+
+def care_gap_outreach_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open follow-ups with contact details and outreach tier."""
+    b = Build(spark, data_dir)
+    return followup.care_gap_outreach_list(b.fct, b.dim_member, b.supplied_predictions, b.as_of)
+
+
+# supplied score evaluation
+def _scored_supplied(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Build(spark, data_dir).risk_prediction().where(
+        F.col("predicted_completion_probability").isNotNull())
+
+
+def _supplied_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classification.confusion_counts(
+        _scored_supplied(spark, data_dir), "actual_completed_binary", "predicted_completed")
+
+
+def supplied_score_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, precision, recall and F1 of the supplied scores."""
+    return classification.binary_metrics(_supplied_counts(spark, data_dir))
+
+
+def supplied_score_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four confusion cells of the supplied scores."""
+    return classification.confusion_matrix(_supplied_counts(spark, data_dir))
+
+
+def supplied_score_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class and averaged precision, recall, F1 and support of the supplied scores."""
+    return classification.classification_report(_supplied_counts(spark, data_dir))
+
+
+def supplied_score_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC-AUC of the supplied probabilities."""
+    return roc_auc(_scored_supplied(spark, data_dir), "predicted_completion_probability",
+                   "actual_completed_binary")
+
+
+def supplied_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, mean probability and actual completion per risk category of supplied scores."""
+    return _scored_supplied(spark, data_dir).groupBy("risk_category").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("predicted_completion_probability").alias("mean_probability"),
+        F.avg("actual_completed_binary").alias("actual_completion_rate"),
+    )
+
+
+# profiling of the follow-up table
+def outcome_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and share per outcome value of the follow-up table."""
+    from carelens.plans import profiling
+    return profiling.outcome_distribution(Build(spark, data_dir).followup_features,
+                                          "outcome_binary")
+
+
+def followup_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts per column of the follow-up table, for columns that have any."""
+    from carelens.plans import profiling
+    return profiling.null_profile(Build(spark, data_dir).followup_features)
+
+
+def days_to_result_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, median, min and max turnaround among follow-up screenings."""
+    from carelens.plans import profiling
+    return profiling.numeric_summary(Build(spark, data_dir).followup_features, "days_to_result")
+
+
+# follow-up model
+def followup_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16-predictor design matrix and label."""
+    return model.feature_matrix(Build(spark, data_dir).followup_features)
+
+
+def _split(spark: SparkSession, data_dir: str) -> DataFrame:
+    matrix = model.feature_matrix(Build(spark, data_dir).followup_features)
+    return stash(spark, model.split_rows(matrix), "followup_split")
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeatable 75/25 split of the follow-up rows keeping class shares."""
+    return _split(spark, data_dir).select("screening_id", "split")
+
+
+def standardize_days_to_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turnaround z-scores with training mean and population deviation."""
+    split = _split(spark, data_dir)
+    return model.standardized_days(split, model.scaling_stats(split))
+
+
+class _Fitted:
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.split = _split(spark, data_dir)
+        self.scaling = model.scaling_stats(self.split)
+        self.standardized = model.standardize(self.split, self.scaling)
+        self.model = model.fit_followup_model(self.standardized, self.scaling)
+        self.spark = spark
+
+    def coefficients(self) -> DataFrame:
+        return model.coefficient_table(self.spark, self.model)
+
+    def scored(self) -> DataFrame:
+        return model.score(self.standardized, self.model)
+
+    def test_scored(self) -> DataFrame:
+        return self.scored().where(F.col("split") == "test")
+
+    def evaluation(self) -> DataFrame:
+        test = self.test_scored()
+        metrics = classification.binary_metrics(
+            classification.confusion_counts(test, "label", "prediction"))
+        auc = roc_auc(test, "probability", "label").select("roc_auc")
+        return _side_by_side(metrics, auc).select(
+            F.col("rows").cast("bigint").alias("test_rows"), "accuracy", "precision", "recall",
+            "f1", "roc_auc")
+
+
+def fit_followup_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficient and odds ratio per predictor of the fitted follow-up model."""
+    return _Fitted(spark, data_dir).coefficients()
+
+
+def evaluate_followup_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-set accuracy, precision, recall, F1 and ROC-AUC of the fitted model."""
+    return _Fitted(spark, data_dir).evaluation()
+
+
+def score_all_followups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model scores for every follow-up screening, in the supplied-scores layout."""
+    return _stored(spark, model.predictions_table(_Fitted(spark, data_dir).scored()),
+                   "followup_predictions")
+
+
+def top_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten strongest predictors of the fitted model."""
+    return model.top_features(_Fitted(spark, data_dir).coefficients(), 10)
+
+
+def followup_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data size, predictor count, test metrics and five strongest predictors."""
+    fitted = _Fitted(spark, data_dir)
+    sizes = fitted.split.agg(
+        F.count(F.lit(1)).alias("total_records"),
+        F.count_if(F.col("split") == "train").alias("train_rows"),
+        F.count_if(F.col("split") == "test").alias("test_rows"),
+    )
+    ev = fitted.evaluation()
+    facts = _side_by_side(sizes, ev.drop("test_rows")).select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("metric"), F.col(col).cast("double").alias("value"),
+                 F.lit(None).cast("string").alias("detail"))
+        for name, col in (("total_records", "total_records"), ("train_rows", "train_rows"),
+                          ("test_rows", "test_rows"), ("accuracy", "accuracy"),
+                          ("precision", "precision"), ("recall", "recall"), ("f1", "f1"),
+                          ("roc_auc", "roc_auc"))
+    ])))
+    count = spark.range(1).select(F.lit("features").alias("metric"),
+                                  F.lit(float(len(model.PREDICTORS))).alias("value"),
+                                  F.lit(None).cast("string").alias("detail"))
+    top = model.top_features(fitted.coefficients(), 5).select(
+        F.concat(F.lit("top_feature_"), F.col("rank").cast("string")).alias("metric"),
+        F.col("coefficient").alias("value"), F.col("feature").alias("detail"))
+    return facts.unionByName(count).unionByName(top)
+
+
+def outreach_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features, split, scaling, fit, scoring, then the outreach table from the model's scores."""
+    b = Build(spark, data_dir)
+    fitted = _Fitted(spark, data_dir)
+    preds = stash(spark, model.predictions_table(fitted.scored()), "followup_predictions")
+    return _stored(spark, b.risk_prediction(predictions=preds), "mart_followup_risk_prediction")
+
+
+def rule_based_completion_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Additive scorecard estimate of completion per follow-up screening."""
+    return rules.rule_based_completion_score(Build(spark, data_dir).followup_features)
+
+
+def rule_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecard versus actual completion per risk category."""
+    return rules.rule_score_calibration(
+        rules.rule_based_completion_score(Build(spark, data_dir).followup_features))
+
+
+def model_vs_rule_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC-AUC of the fitted model and of the rule scorecard on the same test rows."""
+    b = Build(spark, data_dir)
+    fitted = _Fitted(spark, data_dir)
+    test = fitted.test_scored().select("screening_id", "label", "probability")
+    rule = rules.rule_based_completion_score(b.followup_features).select("screening_id", "score")
+    both = test.join(rule, "screening_id", "left")
+    n = F.col("positives") + F.col("negatives")
+    m = roc_auc(both, "probability", "label").select(
+        F.lit("model").alias("scorer"), n.alias("test_rows"), "roc_auc")
+    r = roc_auc(both, "score", "label").select(
+        F.lit("rule").alias("scorer"), n.alias("test_rows"), "roc_auc")
+    return m.unionByName(r)
+
+
+# eligibility
+def screening_eligibility_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible screening types per member under the base rules."""
+    return rules.screening_eligibility(Build(spark, data_dir).dim_member,
+                                       rules.BASE_ELIGIBILITY)
+
+
+def screening_eligibility_expanded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible screening types per member under the expanded rules."""
+    return rules.screening_eligibility(Build(spark, data_dir).dim_member,
+                                       rules.EXPANDED_ELIGIBILITY)
+
+
+def eligible_unscreened_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible screening types each member has never had (an anti join against the fact)."""
+    b = Build(spark, data_dir)
+    eligible = rules.screening_eligibility(b.dim_member, rules.EXPANDED_ELIGIBILITY,
+                                           keep=("employer_id",))
+    had = b.fct.select("member_id", "screening_type").where(
+        F.col("screening_type").isNotNull())
+    return eligible.join(had, ["member_id", "screening_type"], "left_anti").select(
+        "member_id", "employer_id", "screening_type", "expected_share")

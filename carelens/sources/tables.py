@@ -141,3 +141,13 @@ class VersionedTable:
             version = 0 if current is None else current + 1
         publish_table(df, self.version_path(version), partition_by)
         return version
+
+
+def stash(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of the shared work area and read it back.
+
+    Used to cut a long lineage that several later steps reuse: each reuse reads the stored
+    table instead of recomputing it, and a lost executor only costs re-reading files.
+    """
+    path = publish_table(df, f"{new_run_dir(spark, label)}/{label}")
+    return spark.read.parquet(path)
