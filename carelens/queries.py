@@ -367,3 +367,299 @@ def eligible_unscreened_members(spark: SparkSession, data_dir: str) -> DataFrame
         F.col("screening_type").isNotNull())
     return eligible.join(had, ["member_id", "screening_type"], "left_anti").select(
         "member_id", "employer_id", "screening_type", "expected_share")
+
+
+# data quality
+def _model_tables(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> dict:
+    """Build and store the named models (and what they need), keyed by table name."""
+    from carelens.plans.refresh import Refresh
+    job = Refresh(spark, data_dir, new_run_dir(spark, "models"))
+    wanted = set(names)
+    deps = {name: d for name, d, _ in job.steps()}
+    stack = list(names)
+    while stack:
+        for d in deps.get(stack.pop(), ()):
+            if d not in wanted:
+                wanted.add(d)
+                stack.append(d)
+    for name, d, step in job.steps():
+        if name in wanted:
+            step()
+    raw = {n: job.build.raw.get(n) for n in ("raw_employers", "raw_members", "raw_enrollments",
+                                             "raw_providers", "raw_screenings",
+                                             "raw_followup_predictions")}
+    return {**raw, **job.tables}
+
+
+def _suite(spark: SparkSession, data_dir: str, checks, models: tuple[str, ...]) -> DataFrame:
+    from carelens.operators.quality import run_checks
+    tables = _model_tables(spark, data_dir, models)
+    return run_checks(tables, checks)
+
+
+def quality_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared checks on the raw source tables."""
+    from carelens.plans import quality_suites as qs
+    return _suite(spark, data_dir, qs.raw_source_checks(), ())
+
+
+def quality_core_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared checks on dimensions, fact and enrollment summary."""
+    from carelens.plans import quality_suites as qs
+    return _suite(spark, data_dir, qs.core_model_checks(),
+                  ("dim_employer", "dim_member", "dim_provider", "fct_screenings",
+                   "member_enrollment_summary"))
+
+
+def quality_client_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared checks on the three client marts."""
+    from carelens.plans import quality_suites as qs
+    return _suite(spark, data_dir, qs.client_mart_checks(),
+                  ("mart_program_health", "mart_population_insights", "mart_outcomes_summary"))
+
+
+def quality_internal_ops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared checks on the follow-up features, descriptive report and outreach table."""
+    from carelens.plans import quality_suites as qs
+    return _suite(spark, data_dir, qs.internal_ops_checks(),
+                  ("prep_followup_analysis", "analysis_followup_descriptive",
+                   "mart_followup_risk_prediction"))
+
+
+def quality_screening_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared checks on the screening fact, including cost and date order."""
+    from carelens.plans import quality_suites as qs
+    tables = _model_tables(spark, data_dir,
+                           ("dim_employer", "dim_member", "dim_provider", "fct_screenings"))
+    return qs.screening_fact_report(tables)
+
+
+def quality_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared check on raw tables, core models and marts, with pass/warn/error."""
+    from carelens.plans import quality_suites as qs
+    from carelens.plans.refresh import MODEL_TABLES
+    return _suite(spark, data_dir, qs.all_checks(), MODEL_TABLES)
+
+
+def check_members_missing_required(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member records missing employer or birth date."""
+    from carelens.plans import quality_suites as qs
+    return qs.members_missing_required(Build(spark, data_dir).raw.raw_members)
+
+
+def check_duplicate_screening_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screening ids delivered more than once, with their distinct versions."""
+    from carelens.plans import profiling
+    return profiling.duplicate_deliveries(Build(spark, data_dir).raw.raw_screenings)
+
+
+def _raw_tables(spark: SparkSession, data_dir: str) -> dict:
+    b = Build(spark, data_dir)
+    return {n: b.raw.get(n) for n in ("raw_employers", "raw_members", "raw_enrollments",
+                                      "raw_providers", "raw_screenings",
+                                      "raw_followup_predictions")}
+
+
+def check_unknown_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored category values outside their documented lists."""
+    from carelens.plans import quality_suites as qs
+    return qs.unknown_categories(_raw_tables(spark, data_dir))
+
+
+def check_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """References to members, employers, providers or screenings that do not exist."""
+    from carelens.plans import quality_suites as qs
+    return qs.orphan_references(_raw_tables(spark, data_dir))
+
+
+def check_screening_cost_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact screenings with a negative cost."""
+    return Build(spark, data_dir).fct.where(F.col("cost") < 0).select(
+        "screening_id", "employer_id", "cost")
+
+
+def check_screening_date_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact screenings whose result predates the screening."""
+    return Build(spark, data_dir).fct.where(
+        F.col("result_date") < F.col("screening_date")).select(
+        "screening_id", "screening_date", "result_date", "days_to_result")
+
+
+def check_program_health_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employers whose program health rates or score fall outside their ranges."""
+    from carelens.plans import quality_suites as qs
+    return qs.program_health_range_failures(Build(spark, data_dir).mart_program_health())
+
+
+# profiling of deliveries and the fact
+def screening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result, type and follow-up mix for recent arrivals and for all screenings."""
+    from carelens.plans import profiling
+    b = Build(spark, data_dir)
+    first = b.raw.raw_screenings.groupBy("screening_id").agg(
+        F.min("ingested_at").alias("first_ingested_at"))
+    return profiling.screening_profile(b.fct, first, params.CUTOFF)
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and how often deliveries arrive, per month of arrival."""
+    from carelens.plans import profiling
+    return profiling.late_arrival_profile(Build(spark, data_dir).raw.raw_screenings)
+
+
+# quantiles and sketches
+def _exact_quantiles(df: DataFrame, group: str, col: str) -> DataFrame:
+    values = df.where(F.col(col).isNotNull())
+    return values.groupBy(group).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {col})").cast("bigint").alias(
+            "median_days"),
+        F.expr(f"percentile_disc(0.9) WITHIN GROUP (ORDER BY {col})").cast("bigint").alias(
+            "p90_days"),
+    )
+
+
+def _approx_quantiles(df: DataFrame, group: str, col: str, accuracy: int = 10_000) -> DataFrame:
+    """Quantile sketch per group: rank error at most n / accuracy (0.01% of n here)."""
+    values = df.where(F.col(col).isNotNull())
+    q = F.percentile_approx(col, [0.5, 0.9], accuracy)
+    return values.groupBy(group).agg(F.count(F.lit(1)).alias("rows"), q.alias("_q")).select(
+        group, "rows", F.col("_q")[0].cast("bigint").alias("median_days"),
+        F.col("_q")[1].cast("bigint").alias("p90_days"))
+
+
+def days_to_first_screening_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and p90 of days to first screening per employer."""
+    return _exact_quantiles(Build(spark, data_dir).summary, "employer_id",
+                            "days_to_first_screening")
+
+
+def approx_days_to_first_screening_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based median and p90 of days to first screening per employer."""
+    return _approx_quantiles(Build(spark, data_dir).summary, "employer_id",
+                             "days_to_first_screening")
+
+
+def approx_days_to_result_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based median and p90 turnaround per screening type."""
+    return _approx_quantiles(Build(spark, data_dir).fct, "screening_type", "days_to_result")
+
+
+def approx_members_screened_by_employer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact screenings and HyperLogLog++ distinct members per employer (1% relative error)."""
+    return Build(spark, data_dir).fct.groupBy("employer_id").agg(
+        F.count(F.lit(1)).alias("screenings"),
+        F.approx_count_distinct("member_id", 0.01).cast("bigint").alias("approx_members"))
+
+
+# incremental loads and point-in-time views
+def fct_screenings_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact built from deliveries before the cutoff, then brought up to date incrementally."""
+    from carelens.plans import core
+    from carelens.plans.incremental import deliveries_until, load_fact_incremental
+    from carelens.sources.tables import VersionedTable
+    b = Build(spark, data_dir)
+    root = f"{new_run_dir(spark, 'fct_incremental')}/fct_screenings"
+    table = VersionedTable(spark, root)
+    table.write(core.fct_screenings(deliveries_until(b.stg_screenings, params.CUTOFF,
+                                                     inclusive=False)))
+    load_fact_incremental(spark, b.stg_screenings, root)
+    return table.read()
+
+
+def fact_as_of_ingestion_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact as it stood at the cutoff time, from deliveries visible then."""
+    from carelens.plans.incremental import fact_as_of
+    return fact_as_of(Build(spark, data_dir).stg_screenings, params.CUTOFF)
+
+
+def append_screenings_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New screenings numbered after the highest existing id and appended."""
+    from carelens.plans.incremental import append_with_ids
+    return append_with_ids(Build(spark, data_dir).stg_screenings, params.CUTOFF)
+
+
+def publish_fact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact written partitioned by screening month; one report row per partition."""
+    from carelens.plans import incremental
+    path = f"{new_run_dir(spark, 'fact_by_month')}/fct_screenings"
+    return incremental.publish_fact_by_month(spark, Build(spark, data_dir).fct, path)
+
+
+def member_enrollment_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary at the cutoff refreshed for members touched by later deliveries only."""
+    from carelens.plans import core, incremental
+    from carelens.sources.tables import VersionedTable
+    b = Build(spark, data_dir)
+    run = new_run_dir(spark, "summary_incremental")
+    facts = VersionedTable(spark, f"{run}/fct_screenings")
+    facts.write(incremental.fact_as_of(b.stg_screenings, params.CUTOFF))
+    old_fact = facts.read()
+    summaries = VersionedTable(spark, f"{run}/member_enrollment_summary")
+    summaries.write(core.member_enrollment_summary(b.stg_enrollments, old_fact))
+    incremental.load_fact_incremental(spark, b.stg_screenings, f"{run}/fct_screenings")
+    refreshed = incremental.refresh_summary(spark, summaries.read(), b.stg_enrollments,
+                                            facts.read(), old_fact, params.CUTOFF)
+    summaries.write(refreshed)
+    return summaries.read()
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily build of every model plus the quality suite; rows written per table."""
+    from carelens.plans.refresh import nightly_refresh as run
+    return run(spark, data_dir, new_run_dir(spark, "nightly"))
+
+
+# streaming
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    from carelens.streaming.screenings import read_feed
+    return read_feed(spark, f"{data_dir.rstrip('/')}/raw_screenings*.parquet",
+                     base_path=data_dir, max_files_per_trigger=1)
+
+
+def fct_screenings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact kept current from the delivery feed read as a stream."""
+    from carelens.streaming.screenings import stream_fact
+    run = new_run_dir(spark, "fact_stream")
+    return stream_fact(spark, _feed(spark, data_dir), f"{run}/fct_screenings",
+                       f"{run}/_checkpoint")
+
+
+def stream_screening_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries that fail validation as they stream in, with the first failing reason."""
+    from carelens.streaming.screenings import stream_with_quarantine
+    run = new_run_dir(spark, "quarantine_stream")
+    return stream_with_quarantine(spark, _feed(spark, data_dir),
+                                  Build(spark, data_dir).raw.raw_members,
+                                  f"{run}/fct_screenings", f"{run}/quarantine",
+                                  f"{run}/_checkpoint")
+
+
+def stream_followup_completion_by_employer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow-up need, completion and open gaps per employer, maintained from the stream."""
+    from carelens.streaming.screenings import stream_completion_by_employer
+    run = new_run_dir(spark, "completion_stream")
+    return stream_completion_by_employer(spark, _feed(spark, data_dir), f"{run}/state",
+                                         f"{run}/_checkpoint")
+
+
+# files
+def ingest_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed copies of the six raw feeds, with read and rejected record counts."""
+    from functools import reduce
+
+    from carelens.sources.files import ingest_table
+    from carelens.sources.raw import table_path
+    from carelens.sources.schemas import RAW_TABLES
+    run = new_run_dir(spark, "ingest")
+    parts = [ingest_table(spark, table_path(data_dir, t), t, f"{run}/{t}",
+                          f"{run}/_rejected/{t}") for t in RAW_TABLES]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def export_outreach_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outreach table exported as a CSV folder and read back with its schema."""
+    from carelens.sources.files import export_csv, read_csv_export
+    mart = Build(spark, data_dir).risk_prediction()
+    path = export_csv(mart, f"{new_run_dir(spark, 'outreach_csv')}/outreach")
+    return read_csv_export(spark, path, mart.schema)
