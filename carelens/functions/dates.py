@@ -45,6 +45,11 @@ def calendar_age(dob: str | Column, as_of: dt.date) -> Column:
 
 
 def weekday_name(d: str | Column) -> Column:
-    """Full English weekday name of a date; NULL for a NULL date."""
+    """Full English weekday name of a date; NULL for a NULL date.
+
+    The NULL case is guarded explicitly: ``element_at`` with a NULL index has been seen to
+    return the last element instead of NULL.
+    """
     names = F.array(*[F.lit(n) for n in WEEKDAYS])
-    return F.element_at(names, F.dayofweek(_col(d)))
+    day = F.dayofweek(_col(d))
+    return F.when(day.isNotNull(), F.element_at(names, day))

@@ -165,25 +165,29 @@ def analysis_followup_risk_summary(risk: DataFrame,
     tagged items and a single grouped aggregate; the overall rows from one ungrouped aggregate.
     """
     tier1 = F.col("outreach_priority") == "Tier 1 - Critical Outreach"
-    item = "struct(cast(null as string) as c, cast(null as string) as n, cast(null as bigint) as v)"
+    item = ("struct(cast(null as string) as c, cast(null as string) as k, "
+            "cast(null as string) as n, cast(null as bigint) as v)")
 
-    def tag(category: str, name: Column, value: Column | None = None) -> Column:
-        return F.struct(F.lit(category).alias("c"), name.cast("string").alias("n"),
+    def tag(category: str, kind: str, name: Column, value: Column | None = None) -> Column:
+        # ``k`` keeps items of one category apart when their names are both NULL.
+        return F.struct(F.lit(category).alias("c"), F.lit(kind).alias("k"),
+                        name.cast("string").alias("n"),
                         (value if value is not None else F.lit(None)).cast("bigint").alias("v"))
 
     items = F.array(
-        tag("Risk Distribution", F.col("outreach_priority")),
-        F.when(tier1, tag("High Risk Profile (Tier 1)", F.col("screening_type"))).otherwise(
-            F.expr(item)),
-        F.when(tier1, tag("High Risk Profile (Tier 1)",
+        tag("Risk Distribution", "tier", F.col("outreach_priority")),
+        F.when(tier1, tag("High Risk Profile (Tier 1)", "type", F.col("screening_type")))
+        .otherwise(F.expr(item)),
+        F.when(tier1, tag("High Risk Profile (Tier 1)", "weekday",
                           F.concat(F.lit("Results on "), F.col("day_of_week_result_delivered")))
                ).otherwise(F.expr(item)),
-        tag("Model Calibration", F.col("risk_category"), F.col("actual_completed_binary")),
+        tag("Model Calibration", "category", F.col("risk_category"),
+            F.col("actual_completed_binary")),
     )
     grouped = (
         risk.select(F.inline(items))
         .where(F.col("c").isNotNull())
-        .groupBy("c", "n")
+        .groupBy("c", "k", "n")
         .agg(F.count(F.lit(1)).alias("rows"), F.avg("v").alias("mean"))
     )
     tagged = grouped.select(
