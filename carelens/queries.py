@@ -663,3 +663,10 @@ def export_outreach_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = Build(spark, data_dir).risk_prediction()
     path = export_csv(mart, f"{new_run_dir(spark, 'outreach_csv')}/outreach")
     return read_csv_export(spark, path, mart.schema)
+
+
+def replay_fact_by_ingestion_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rebuilt by applying ingestion days in order, with each day's load figures."""
+    from carelens.plans.replay import replay_by_ingestion_day
+    return replay_by_ingestion_day(spark, Build(spark, data_dir).stg_screenings,
+                                   new_run_dir(spark, "replay"))
