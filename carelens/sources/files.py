@@ -11,10 +11,10 @@ from carelens.sources.schemas import raw_schema
 CSV_OPTIONS = {
     "header": "true",
     "dateFormat": "yyyy-MM-dd",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "nullValue": "",
-    "emptyValue": "\"\"",
     "escape": "\"",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -58,20 +58,37 @@ def ingest_table(spark: SparkSession, source_path: str, table: str, out_path: st
         "table_name string, rows_read bigint, rows_rejected bigint, columns bigint")
 
 
+# Marks a quoted empty field while parsing, so that "" (empty text) and an empty field (NULL)
+# stay apart; it is turned back into empty text right after the read.
+_EMPTY_TEXT = "\u0000"
+
+
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    # Timestamps use Spark's ISO-8601 parser: optional fraction, "Z" or an offset.
+    df = (spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_TEXT)
+          .option("mode", "FAILFAST").schema(schema).csv(path))
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_TEXT, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields
+    ])
+
+
 def load_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a header CSV export of a raw table with its declared schema, failing on any record
-    that does not parse. Empty fields are NULL; booleans may be in any letter case."""
-    return (spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST")
-            .schema(raw_schema(table)).csv(path))
+    that does not parse. An empty field is NULL and a quoted empty field is empty text;
+    booleans may be in any letter case."""
+    return _read_csv(spark, path, raw_schema(table))
 
 
 def export_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as a CSV folder with one header line; NULL as an empty field, text with
     commas or quotes quoted, dates as yyyy-MM-dd and timestamps as ISO-8601 with offset."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    (df.write.mode("overwrite").options(**CSV_OPTIONS)
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
     return path
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``export_csv`` back with a known schema."""
-    return spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(path)
+    return _read_csv(spark, path, schema)
