@@ -99,26 +99,72 @@ def _status(failures: Column, check: Check) -> Column:
     return status.otherwise(F.lit("pass"))
 
 
+def _row_level_counts(df: DataFrame, row_checks: list[Check]) -> DataFrame:
+    counts = df.agg(*[
+        F.count_if(_violation_condition(ch)).alias(f"_c{i}") for i, ch in enumerate(row_checks)
+    ])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(ch.table).alias("table_name"), F.lit(ch.check_name).alias("check_name"),
+                 F.col(f"_c{i}").cast("bigint").alias("failures"),
+                 _status(F.col(f"_c{i}"), ch).alias("status"))
+        for i, ch in enumerate(row_checks)
+    ])))
+
+
+def _value_counts(df: DataFrame, value_checks: list[Check]) -> DataFrame:
+    """unique and accepted_values checks of one table in a single shuffle.
+
+    Each row is expanded into one (check, value) item per check that concerns it (every
+    non-NULL value for unique, only values outside the list for accepted_values); items are
+    counted per (check, value) with map-side combine, then failures are counted per check.
+    """
+    items = []
+    for i, ch in enumerate(value_checks):
+        c = F.col(ch.column)
+        keep = c.isNotNull() if ch.kind == "unique" else c.isNotNull() & ~c.isin(*ch.values)
+        items.append(F.when(keep, F.struct(F.lit(i).alias("i"), c.cast("string").alias("v"))))
+    per_value = (df.select(F.explode(F.array(*items)).alias("item")).where(F.col("item").isNotNull())
+                 .groupBy("item.i", "item.v").agg(F.count(F.lit(1)).alias("n")))
+    is_unique = F.element_at(F.array(*[F.lit(ch.kind == "unique") for ch in value_checks]),
+                             F.col("i") + 1)
+    failures = per_value.where(~is_unique | (F.col("n") > 1)).groupBy("i").agg(
+        F.count(F.lit(1)).alias("failures"))
+    listed = df.sparkSession.createDataFrame(
+        [(i, ch.table, ch.check_name) for i, ch in enumerate(value_checks)],
+        "i int, table_name string, check_name string")
+    # listed has one row per declared check, so broadcasting it is bounded by the suite size
+    joined = F.broadcast(listed).join(failures, "i", "left").select(
+        "i", "table_name", "check_name",
+        F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
+    status = None
+    for i, ch in enumerate(value_checks):
+        branch = _status(F.col("failures"), ch)
+        status = (F.when(F.col("i") == i, branch) if status is None
+                  else status.when(F.col("i") == i, branch))
+    return joined.select("table_name", "check_name", "failures", status.alias("status"))
+
+
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per check: table_name, check_name, failures, status."""
+    """One row per check: table_name, check_name, failures, status.
+
+    Per table, all row-level checks share one aggregate and all unique / accepted_values
+    checks share one grouped count; each relationship check is one anti join of distinct
+    child keys against distinct parent keys.
+    """
     parts: list[DataFrame] = []
-    by_table: dict[str, list[Check]] = {}
+    row_level: dict[str, list[Check]] = {}
+    value_level: dict[str, list[Check]] = {}
     for check in checks:
         if check.kind in ROW_LEVEL:
-            by_table.setdefault(check.table, []).append(check)
-    for table, row_checks in by_table.items():
-        counts = tables[table].agg(*[
-            F.count_if(_violation_condition(ch)).alias(f"_c{i}")
-            for i, ch in enumerate(row_checks)
-        ])
-        parts.append(counts.select(F.inline(F.array(*[
-            F.struct(F.lit(ch.table).alias("table_name"), F.lit(ch.check_name).alias("check_name"),
-                     F.col(f"_c{i}").cast("bigint").alias("failures"),
-                     _status(F.col(f"_c{i}"), ch).alias("status"))
-            for i, ch in enumerate(row_checks)
-        ]))))
+            row_level.setdefault(check.table, []).append(check)
+        elif check.kind in ("unique", "accepted_values"):
+            value_level.setdefault(check.table, []).append(check)
+    for table, group in row_level.items():
+        parts.append(_row_level_counts(tables[table], group))
+    for table, group in value_level.items():
+        parts.append(_value_counts(tables[table], group))
     for check in checks:
-        if check.kind in ROW_LEVEL:
+        if check.kind != "relationship":
             continue
         counted = violations(tables, check).agg(F.count(F.lit(1)).alias("failures"))
         parts.append(counted.select(F.lit(check.table).alias("table_name"),

@@ -363,8 +363,9 @@ def eligible_unscreened_members(spark: SparkSession, data_dir: str) -> DataFrame
     b = Build(spark, data_dir)
     eligible = rules.screening_eligibility(b.dim_member, rules.EXPANDED_ELIGIBILITY,
                                            keep=("employer_id",))
+    # distinct (member, type) pairs: a member with very many screenings collapses map-side
     had = b.fct.select("member_id", "screening_type").where(
-        F.col("screening_type").isNotNull())
+        F.col("screening_type").isNotNull()).distinct()
     return eligible.join(had, ["member_id", "screening_type"], "left_anti").select(
         "member_id", "employer_id", "screening_type", "expected_share")
 
@@ -670,3 +671,30 @@ def replay_fact_by_ingestion_day(spark: SparkSession, data_dir: str) -> DataFram
     from carelens.plans.replay import replay_by_ingestion_day
     return replay_by_ingestion_day(spark, Build(spark, data_dir).stg_screenings,
                                    new_run_dir(spark, "replay"))
+
+
+# fitted-model evaluation tables
+def _model_test_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classification.confusion_counts(_Fitted(spark, data_dir).test_scored(), "label",
+                                           "prediction")
+
+
+def followup_model_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four confusion cells of the fitted model on the held-out test rows."""
+    return classification.confusion_matrix(_model_test_counts(spark, data_dir))
+
+
+def followup_model_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class and averaged precision, recall, F1 and support of the fitted model (test rows)."""
+    return classification.classification_report(_model_test_counts(spark, data_dir))
+
+
+def followup_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, mean model probability and actual completion per risk category, test rows."""
+    from carelens.functions import risk_category
+    test = _Fitted(spark, data_dir).test_scored()
+    return test.groupBy(risk_category("probability").alias("risk_category")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("actual_completion_rate"),
+    )
