@@ -71,15 +71,16 @@ def append_with_ids(stg_screenings: DataFrame, cutoff: dt.datetime = params.CUTO
     new = tagged.where(F.col("_first_seen") >= bound).select(
         "screening_id", "member_id", "screening_date")
     number = F.expr(f"try_cast(substr(screening_id, {len(prefix) + 1}) as decimal(38,0))")
+    # the highest existing number is one value; it is read once and used as a literal
     top = existing.where(F.col("screening_id").startswith(prefix)).agg(
-        F.coalesce(F.max(number), F.lit(0)).cast("long").alias("_top")).withColumn("_k", F.lit(1))
+        F.coalesce(F.max(number), F.lit(0)).cast("long").alias("_top")).first()["_top"]
     keyed = new.withColumn("_d", F.unix_date("screening_date").cast("double"))
     bucketed = quantile_buckets(keyed, "_d", "_b")
     ranked = running_sum_before(bucketed, ["screening_date", "member_id", "screening_id"],
                                 F.lit(1), "_b", "_rank")
-    numbered = ranked.withColumn("_k", F.lit(1)).join(F.broadcast(top), "_k").select(
+    numbered = ranked.select(
         F.format_string(f"{prefix}%0{width}d",
-                        (F.col("_top") + F.col("_rank").cast("long") + 1)).alias("screening_id"),
+                        (F.lit(top) + F.col("_rank").cast("long") + 1)).alias("screening_id"),
         F.col("screening_id").alias("previous_screening_id"),
         "member_id", "screening_date", F.lit(True).alias("is_new"))
     kept = existing.select("screening_id", F.col("screening_id").alias("previous_screening_id"),

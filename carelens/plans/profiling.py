@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens import params
@@ -14,14 +14,13 @@ from carelens.functions import safe_divide, timestamp_literal, utc_date
 def outcome_distribution(df: DataFrame, label: str) -> DataFrame:
     """Rows per label value and its unrounded share of all rows.
 
-    The total is a one-row aggregate attached by an equi-join on a constant key, so Spark
-    broadcasts one row rather than forming a Cartesian product.
+    The total is a window over the grouped counts, which hold one row per label value.
     """
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
-    total = df.agg(F.count(F.lit(1)).alias("_total")).withColumn("_k", F.lit(1))
-    return counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k").select(
+    everything = Window.partitionBy()
+    return counts.select(
         F.col(label).cast("bigint").alias(label), "rows",
-        (F.col("rows") / F.col("_total")).alias("share"))
+        (F.col("rows") / F.sum("rows").over(everything)).alias("share"))
 
 
 def null_profile(df: DataFrame) -> DataFrame:

@@ -20,9 +20,11 @@ from carelens.sources.tables import new_run_dir, publish_table, read_table, stas
 
 
 def _side_by_side(one_row: DataFrame, other_row: DataFrame) -> DataFrame:
-    """Columns of two one-row results in one row (an equi-join on a constant key)."""
-    k = "_one_row_key"
-    return one_row.withColumn(k, F.lit(1)).join(other_row.withColumn(k, F.lit(1)), k).drop(k)
+    """Columns of two one-row results in one row; each holds a handful of metrics."""
+    from pyspark.sql import types as T
+    a, b = one_row.first(), other_row.first()
+    schema = T.StructType(one_row.schema.fields + other_row.schema.fields)
+    return one_row.sparkSession.createDataFrame([tuple(a) + tuple(b)], schema)
 
 
 def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
