@@ -12,29 +12,74 @@ from carelens.functions import month_start, timestamp_literal
 from carelens.operators.ranking import quantile_buckets, running_sum_before
 from carelens.operators.upsert import incremental_candidates, target_high_water, upsert_by_key
 from carelens.plans import core
-from carelens.sources.tables import VersionedTable, path_exists
+from carelens.operators.latest import latest_per_key
+from carelens.sources.tables import PartitionedVersionedTable, path_exists
+
+
+MONTH = "screening_month"
+
+
+def fact_table(spark: SparkSession, root: str) -> PartitionedVersionedTable:
+    """The stored fact: versions partitioned by screening month."""
+    return PartitionedVersionedTable(spark, root, MONTH, month_start("screening_date"))
+
+
+def read_fact(table: PartitionedVersionedTable, upto: int | None = None) -> DataFrame | None:
+    """The current fact rows (fact columns only), or None for a missing or empty table."""
+    stored = table.read(upto)
+    return None if stored is None else stored.select(*core.FACT_COLUMNS)
+
+
+def merge_into_fact(table: PartitionedVersionedTable, batch: DataFrame, version: int,
+                    base: int | None = None, one_per_key: bool = False) -> int:
+    """Upsert fact rows ``batch`` into the fact as ``version``, rewriting only touched months.
+
+    The batch is reduced to its newest row per screening. Touched months are those the batch
+    rows fall in plus those holding the current copies they replace (found with a semi join of
+    the fact's key column against the batch keys). Only those months are read (partition
+    pruning on literal values), merged newest-wins and written; a month left without rows is
+    written empty. The month list is bounded by the calendar. ``base`` pins the version the
+    merge starts from (default: the newest committed one). ``one_per_key`` says the batch
+    already holds one row per screening (a full rebuild), which skips the reduction.
+    """
+    rows = batch.select(*core.FACT_COLUMNS)
+    latest = rows if one_per_key else latest_per_key(rows, "screening_key", "loaded_at")
+    stored = table.read(base)
+    if stored is None:
+        table.write(latest, version, full=True)
+        return version
+    month = month_start("screening_date")
+    old_months = stored.join(latest.select("screening_key"), "screening_key", "left_semi").select(
+        F.col(MONTH).alias("m"))
+    new_months = latest.select(month.alias("m"))
+    touched = [r["m"] for r in old_months.union(new_months).distinct().collect()]
+    present = [m for m in touched if m is not None]
+    cond = F.col(MONTH).isin(*present) if present else F.lit(False)
+    if len(present) < len(touched):
+        cond = cond | F.col(MONTH).isNull()
+    affected = stored.where(cond).select(*core.FACT_COLUMNS)
+    merged = upsert_by_key(affected, latest, "screening_key")
+    kept = {r["m"] for r in merged.select(month.alias("m")).distinct().collect()}
+    table.write(merged, version, emptied=[m for m in touched if m not in kept])
+    return version
 
 
 def load_fact_incremental(spark: SparkSession, stg_screenings: DataFrame, fact_root: str,
                           lookback_days: int = params.LOOKBACK_DAYS) -> tuple[int, int]:
-    """Bring the versioned fact at ``fact_root`` up to date with the staged deliveries.
+    """Bring the stored fact at ``fact_root`` up to date with the staged deliveries.
 
-    Reads the current version and its high-water marks, selects candidate deliveries, reduces
-    them to one per screening, upserts by ``screening_key`` and writes the result as the next
-    version; the previous version stays readable until the new one is committed. A missing or
-    empty target is a first run. Returns (version written, candidate rows).
+    Reads the current fact's high-water marks, selects candidate deliveries (the bounds are
+    literals, so the filter reaches the deliveries scan), and merges them by ``screening_key``
+    as a new version that rewrites only the months it touches; the previous version stays
+    readable until the new one is committed. A missing or empty fact is a first run. Returns
+    (version written, candidate rows).
     """
-    table = VersionedTable(spark, fact_root)
-    target = table.read()
+    table = fact_table(spark, fact_root)
+    target = read_fact(table)
     high_water = target_high_water(target)
-    if high_water == (None, None):
-        target = None
     candidates = incremental_candidates(stg_screenings, high_water, lookback_days)
-    batch = core.fact_from_deliveries(candidates)
-    merged = upsert_by_key(target, batch, "screening_key")
-    n_candidates = candidates.count()
-    version = table.write(merged.select(*core.FACT_COLUMNS))
-    return version, n_candidates
+    version = merge_into_fact(table, core.fact_from_deliveries(candidates), table.next_version())
+    return version, candidates.count()
 
 
 def deliveries_until(stg_screenings: DataFrame, until: dt.datetime,

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from carelens import params
 from carelens.plans import followup, marts, quality_suites
 from carelens.plans.build import Build
-from carelens.plans.incremental import load_fact_incremental
+from carelens.plans.incremental import (fact_table, load_fact_incremental, merge_into_fact,
+                                         read_fact)
 from carelens.plans import core
-from carelens.sources.tables import VersionedTable, publish_table
+from carelens.sources.tables import publish_table
 
 log = logging.getLogger(__name__)
 
@@ -52,12 +53,13 @@ class Refresh:
 
     def _fact(self) -> DataFrame:
         root = self.path("fct_screenings")
-        table = VersionedTable(self.spark, root)
+        table = fact_table(self.spark, root)
         if table.current_version() is None:
-            table.write(core.fct_screenings(self.build.stg_screenings).select(*core.FACT_COLUMNS))
+            merge_into_fact(table, core.fct_screenings(self.build.stg_screenings),
+                            table.next_version(), one_per_key=True)
         else:
             load_fact_incremental(self.spark, self.build.stg_screenings, root)
-        stored = table.read()
+        stored = read_fact(table)
         self.tables["fct_screenings"] = stored
         return stored
 

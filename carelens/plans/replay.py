@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 
 from carelens import params
 from carelens.functions import utc_date
-from carelens.operators.upsert import upsert_by_key
 from carelens.plans import core
-from carelens.sources.tables import VersionedTable, path_exists, publish_table
+from carelens.plans.incremental import fact_table, merge_into_fact
+from carelens.sources.tables import path_exists, publish_table
 
 
 def ingest_days(stg_screenings: DataFrame) -> list[dt.date]:
@@ -104,13 +104,14 @@ def replay_by_ingestion_day(spark: SparkSession, stg_screenings: DataFrame, root
     """Rebuild the fact at ``root/fct_screenings`` by applying ingestion days in order.
 
     Days are applied in steps of up to ``days_per_step`` consecutive ingestion days; step ``k``
-    writes fact version ``k + 1`` and its report rows. A rerun resumes after the last committed
-    step. Returns the per-day report of all steps.
+    writes its report rows, then fact version ``k`` (rewriting only the months it touches). A
+    rerun resumes after the last committed step. Returns the per-day report of all steps.
     """
     days = ingest_days(stg_screenings)
     steps = [days[i:i + days_per_step] for i in range(0, len(days), days_per_step)]
-    facts = VersionedTable(spark, f"{root}/fct_screenings")
-    done = facts.current_version() or 0
+    facts = fact_table(spark, f"{root}/fct_screenings")
+    current = facts.current_version()
+    done = 0 if current is None else current + 1
     report_path = f"{root}/daily_report"
     if done == 0 or not path_exists(spark, report_path):
         publish_table(daily_report(stg_screenings, days), report_path)
@@ -119,9 +120,8 @@ def replay_by_ingestion_day(spark: SparkSession, stg_screenings: DataFrame, root
     for k in range(done, len(steps)):
         first, last = steps[k][0], steps[k][-1]
         batch = stamped.where(F.col("_day").between(F.lit(first), F.lit(last))).drop("_day")
-        target = facts.read(k) if k > 0 else None
-        merged = upsert_by_key(target, core.fact_from_deliveries(batch), "screening_key")
         publish_table(report.where(F.col("ingest_day").between(F.lit(first), F.lit(last))),
                       f"{root}/report/step={k:06d}")
-        facts.write(merged.select(*core.FACT_COLUMNS), version=k + 1)
+        merge_into_fact(facts, core.fact_from_deliveries(batch), version=k,
+                        base=k - 1 if k > 0 else None)
     return spark.read.parquet(f"{root}/report").drop("step")

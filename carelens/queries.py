@@ -559,15 +559,16 @@ def approx_members_screened_by_employer(spark: SparkSession, data_dir: str) -> D
 def fct_screenings_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact built from deliveries before the cutoff, then brought up to date incrementally."""
     from carelens.plans import core
-    from carelens.plans.incremental import deliveries_until, load_fact_incremental
-    from carelens.sources.tables import VersionedTable
+    from carelens.plans.incremental import (deliveries_until, fact_table,
+                                            load_fact_incremental, merge_into_fact, read_fact)
     b = Build(spark, data_dir)
     root = f"{new_run_dir(spark, 'fct_incremental')}/fct_screenings"
-    table = VersionedTable(spark, root)
-    table.write(core.fct_screenings(deliveries_until(b.stg_screenings, params.CUTOFF,
-                                                     inclusive=False)))
+    table = fact_table(spark, root)
+    merge_into_fact(table, core.fct_screenings(deliveries_until(
+        b.stg_screenings, params.CUTOFF, inclusive=False)), table.next_version(),
+        one_per_key=True)
     load_fact_incremental(spark, b.stg_screenings, root)
-    return table.read()
+    return read_fact(table)
 
 
 def fact_as_of_ingestion_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -595,14 +596,17 @@ def member_enrollment_summary_incremental(spark: SparkSession, data_dir: str) ->
     from carelens.sources.tables import VersionedTable
     b = Build(spark, data_dir)
     run = new_run_dir(spark, "summary_incremental")
-    facts = VersionedTable(spark, f"{run}/fct_screenings")
-    facts.write(incremental.fact_as_of(b.stg_screenings, params.CUTOFF))
-    old_fact = facts.read()
+    facts = incremental.fact_table(spark, f"{run}/fct_screenings")
+    first = incremental.merge_into_fact(
+        facts, incremental.fact_as_of(b.stg_screenings, params.CUTOFF), facts.next_version(),
+        one_per_key=True)
+    old_fact = incremental.read_fact(facts, first)
     summaries = VersionedTable(spark, f"{run}/member_enrollment_summary")
     summaries.write(core.member_enrollment_summary(b.stg_enrollments, old_fact))
     incremental.load_fact_incremental(spark, b.stg_screenings, f"{run}/fct_screenings")
     refreshed = incremental.refresh_summary(spark, summaries.read(), b.stg_enrollments,
-                                            facts.read(), old_fact, params.CUTOFF)
+                                            incremental.read_fact(facts), old_fact,
+                                            params.CUTOFF)
     summaries.write(refreshed)
     return summaries.read()
 

@@ -151,3 +151,100 @@ def stash(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """
     path = publish_table(df, f"{new_run_dir(spark, label)}/{label}")
     return spark.read.parquet(path)
+
+
+class PartitionedVersionedTable:
+    """A partitioned table whose versions rewrite only the partitions that changed.
+
+    Version ``n`` lives in ``root/v=<n>`` and holds just the partitions it rewrote; it counts
+    once its ``_COMMITTED`` marker exists (written after all its data). The current table is,
+    for every partition, the copy in the newest committed version that holds it. A version
+    marked ``full`` replaces the whole table. A partition that a version empties is written as
+    a zero-row file, so the older copy stops counting. Readers therefore never see a half-written
+    version, and earlier versions stay readable as they were.
+    """
+
+    COMMIT_MARKER = "_COMMITTED"
+    _VERSION = re.compile(r"^v=(\d+)$")
+
+    def __init__(self, spark: SparkSession, root: str, partition_col: str, partition_expr):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.partition_col = partition_col
+        self.partition_expr = partition_expr
+
+    def version_path(self, version: int) -> str:
+        return f"{self.root}/v={version:08d}"
+
+    def committed_versions(self) -> list[tuple[int, str]]:
+        """(version, marker text) of committed versions, ascending."""
+        _, fs, hpath = _fs(self.spark, self.root)
+        if not fs.exists(hpath):
+            return []
+        out = []
+        for status in fs.listStatus(hpath):
+            m = self._VERSION.match(status.getPath().getName())
+            if not (m and status.isDirectory()):
+                continue
+            marker = read_marker(self.spark, f"{status.getPath().toString()}/{self.COMMIT_MARKER}")
+            if marker is not None:
+                out.append((int(m.group(1)), marker.strip()))
+        return sorted(out)
+
+    def current_version(self) -> int | None:
+        versions = self.committed_versions()
+        return versions[-1][0] if versions else None
+
+    def _partition_dirs(self, version: int) -> list[str]:
+        _, fs, hpath = _fs(self.spark, self.version_path(version))
+        prefix = f"{self.partition_col}="
+        return sorted(s.getPath().getName() for s in fs.listStatus(hpath)
+                      if s.isDirectory() and s.getPath().getName().startswith(prefix))
+
+    def layout(self, upto: int | None = None) -> dict[str, int]:
+        """Partition folder name -> version holding its current copy (bounded by partitions)."""
+        current: dict[str, int] = {}
+        for version, kind in self.committed_versions():
+            if upto is not None and version > upto:
+                break
+            if kind == "full":
+                current = {}
+            for part in self._partition_dirs(version):
+                current[part] = version
+        return current
+
+    def read(self, upto: int | None = None) -> DataFrame | None:
+        """The table as of the newest committed version (or ``upto``), with its partition
+        column; None when no committed version holds any partition."""
+        parts = self.layout(upto)
+        if not parts:
+            return None
+        paths = [f"{self.version_path(v)}/{p}" for p, v in sorted(parts.items())]
+        return (self.spark.read.option("basePath", self.root).parquet(*paths).drop("v"))
+
+    def next_version(self) -> int:
+        """One above every version folder present, committed or not, so an abandoned attempt
+        is never reused."""
+        _, fs, hpath = _fs(self.spark, self.root)
+        if not fs.exists(hpath):
+            return 0
+        numbers = [int(m.group(1)) for s in fs.listStatus(hpath)
+                   if (m := self._VERSION.match(s.getPath().getName()))]
+        return max(numbers) + 1 if numbers else 0
+
+    def write(self, rows: DataFrame, version: int, emptied: Iterable = (),
+              full: bool = False) -> int:
+        """Write ``rows`` (without the partition column) as ``version``: the partitions they
+        fall in, zero-row copies of the ``emptied`` partition values, then the commit marker."""
+        path = self.version_path(version)
+        # rebalance lets adaptive execution size the write tasks: small partitions are
+        # combined into few files and a very large one is split across tasks
+        dated = rows.withColumn(self.partition_col, self.partition_expr).hint(
+            "rebalance", self.partition_col)
+        dated.write.mode("overwrite").partitionBy(self.partition_col).parquet(path)
+        empty = rows.limit(0)
+        for value in emptied:
+            text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+            empty.write.mode("overwrite").parquet(f"{path}/{self.partition_col}={text}")
+        write_marker(self.spark, f"{path}/{self.COMMIT_MARKER}", "full" if full else "delta")
+        return version

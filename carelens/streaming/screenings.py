@@ -16,10 +16,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.operators.upsert import upsert_by_key
 from carelens.plans import core, staging
+from carelens.plans.incremental import fact_table, merge_into_fact, read_fact
 from carelens.sources.schemas import RESULTS, SCREENING_TYPES, raw_schema
-from carelens.sources.tables import VersionedTable, publish_table
+from carelens.sources.tables import PartitionedVersionedTable, VersionedTable, publish_table
 
 
 def read_feed(spark: SparkSession, source: str, base_path: str | None = None,
@@ -38,6 +38,22 @@ def _version_before(table: VersionedTable, epoch_id: int) -> DataFrame | None:
     return table.read(versions[-1]) if versions else None
 
 
+def _fact_base(table: PartitionedVersionedTable, epoch_id: int) -> tuple[bool, int | None]:
+    """(already applied, version to merge from) for batch ``epoch_id``."""
+    versions = [v for v, _ in table.committed_versions()]
+    if epoch_id + 1 in versions:
+        return True, None
+    earlier = [v for v in versions if v <= epoch_id]
+    return False, (earlier[-1] if earlier else None)
+
+
+def _merge_batch(table: PartitionedVersionedTable, fact_rows: DataFrame, epoch_id: int) -> None:
+    done, base = _fact_base(table, epoch_id)
+    if done:
+        return
+    merge_into_fact(table, fact_rows, version=epoch_id + 1, base=base)
+
+
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                available_now: bool = True, processing_time: str | None = None):
     """Start ``handler`` as a foreachBatch sink with a checkpoint; with ``available_now`` it
@@ -53,13 +69,10 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
 
 def fact_batch_handler(spark: SparkSession, fact_root: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler that upserts a batch of raw deliveries into the versioned fact."""
-    table = VersionedTable(spark, fact_root)
+    table = fact_table(spark, fact_root)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        staged = staging.stage_screenings(batch)
-        merged = upsert_by_key(_version_before(table, epoch_id),
-                               core.fact_from_deliveries(staged), "screening_key")
-        table.write(merged.select(*core.FACT_COLUMNS), version=epoch_id + 1)
+        _merge_batch(table, core.fact_from_deliveries(staging.stage_screenings(batch)), epoch_id)
 
     return handle
 
@@ -68,7 +81,7 @@ def stream_fact(spark: SparkSession, stream: DataFrame, fact_root: str,
                 checkpoint: str) -> DataFrame | None:
     """Keep the fact at ``fact_root`` current from the feed; returns the newest version."""
     run_stream(stream, fact_batch_handler(spark, fact_root), checkpoint)
-    return VersionedTable(spark, fact_root).read()
+    return read_fact(fact_table(spark, fact_root))
 
 
 def quarantine_reason(members: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -96,7 +109,7 @@ def stream_with_quarantine(spark: SparkSession, stream: DataFrame, members: Data
     """Validate deliveries as they stream in: failing rows go to the quarantine (one folder per
     batch, rewritten on replay), passing rows are upserted into the fact."""
     tag = quarantine_reason(members)
-    table = VersionedTable(spark, fact_root)
+    table = fact_table(spark, fact_root)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         tagged = tag(batch).persist()
@@ -105,10 +118,8 @@ def stream_with_quarantine(spark: SparkSession, stream: DataFrame, members: Data
                 "screening_id", "ingested_at", "reason")
             publish_table(bad, f"{quarantine_root}/batch={epoch_id:08d}")
             good = tagged.where(F.col("reason").isNull()).drop("reason")
-            merged = upsert_by_key(_version_before(table, epoch_id),
-                                   core.fact_from_deliveries(staging.stage_screenings(good)),
-                                   "screening_key")
-            table.write(merged.select(*core.FACT_COLUMNS), version=epoch_id + 1)
+            _merge_batch(table, core.fact_from_deliveries(staging.stage_screenings(good)),
+                         epoch_id)
         finally:
             tagged.unpersist()
 
@@ -131,6 +142,7 @@ def _contribution(df: DataFrame, sign: int) -> DataFrame:
 COUNTS = ("screenings", "follow_ups_needed", "follow_ups_completed", "follow_ups_missing")
 
 
+
 def stream_completion_by_employer(spark: SparkSession, stream: DataFrame, state_root: str,
                                   checkpoint: str) -> DataFrame:
     """Follow-up need, completion and open gaps per employer, maintained across batches.
@@ -140,31 +152,39 @@ def stream_completion_by_employer(spark: SparkSession, stream: DataFrame, state_
     the version it replaces, so a correction moves a screening between counts instead of
     counting it twice. Only the changed screenings and the per-employer table are touched.
     """
-    facts = VersionedTable(spark, f"{state_root}/fact")
+    facts = fact_table(spark, f"{state_root}/fact")
     counts = VersionedTable(spark, f"{state_root}/by_employer")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        # counts are written before the fact, so a committed fact version means both are done
+        done, base = _fact_base(facts, epoch_id)
+        if done:
+            return
         new_rows = core.fact_from_deliveries(core.latest_deliveries(
-            staging.stage_screenings(batch)))
-        old_fact = _version_before(facts, epoch_id)
-        old_counts = _version_before(counts, epoch_id)
-        if old_fact is None:
-            replaced = new_rows.limit(0)
-            winners = new_rows
-        else:
-            prev = old_fact.alias("p")
-            joined = new_rows.alias("n").join(prev, "screening_key", "left")
-            newer = F.col("p.loaded_at").isNull() | (F.col("n.loaded_at") >= F.col("p.loaded_at"))
-            winners = joined.where(newer).select("n.*")
-            replaced = joined.where(newer & F.col("p.screening_key").isNotNull()).select("p.*")
-        delta = _contribution(winners, 1).unionByName(_contribution(replaced, -1))
-        if old_counts is not None:
-            delta = delta.unionByName(old_counts.select("employer_id", *COUNTS))
-        new_counts = delta.groupBy("employer_id").agg(
-            *[F.sum(c).cast("bigint").alias(c) for c in COUNTS])
-        merged = upsert_by_key(old_fact, new_rows, "screening_key")
-        facts.write(merged.select(*core.FACT_COLUMNS), version=epoch_id + 1)
-        counts.write(new_counts, version=epoch_id + 1)
+            staging.stage_screenings(batch))).persist()
+        try:
+            old_fact = read_fact(facts, base) if base is not None else None
+            if old_fact is None:
+                replaced = new_rows.limit(0)
+                winners = new_rows
+            else:
+                prev = old_fact.join(new_rows.select("screening_key"), "screening_key",
+                                     "left_semi").alias("p")
+                joined = new_rows.alias("n").join(prev, "screening_key", "left")
+                newer = F.col("p.loaded_at").isNull() | (
+                    F.col("n.loaded_at") >= F.col("p.loaded_at"))
+                winners = joined.where(newer).select("n.*")
+                replaced = joined.where(newer & F.col("p.screening_id").isNotNull()).select(
+                    "p.*")
+            delta = _contribution(winners, 1).unionByName(_contribution(replaced, -1))
+            old_counts = _version_before(counts, epoch_id)
+            if old_counts is not None:
+                delta = delta.unionByName(old_counts.select("employer_id", *COUNTS))
+            counts.write(delta.groupBy("employer_id").agg(
+                *[F.sum(c).cast("bigint").alias(c) for c in COUNTS]), version=epoch_id + 1)
+            _merge_batch(facts, new_rows, epoch_id)
+        finally:
+            new_rows.unpersist()
 
     run_stream(stream, handle, checkpoint)
     current = counts.read()

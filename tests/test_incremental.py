@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carelens.operators.upsert import incremental_candidates, target_high_water, upsert_by_key
 from carelens.plans import core, incremental, replay, staging
-from carelens.sources.tables import VersionedTable
+from carelens.plans.incremental import fact_table, merge_into_fact, read_fact
 from carelens.streaming import screenings as streams
 from rows import D, frame, ts
 
@@ -54,21 +54,39 @@ def test_batches_equal_full_refresh_and_replay_changes_nothing(spark, staged):
     for day in (1, 3, 5, 8):
         upto = staged.where(F.col("loaded_at") < F.lit(ts(2024, 1, day + 1)))
         incremental.load_fact_incremental(spark, upto, root)
-    table = VersionedTable(spark, root)
-    assert rows_of(table.read()) == full
+    table = fact_table(spark, root)
+    assert rows_of(read_fact(table)) == full
     before = table.current_version()
     incremental.load_fact_incremental(spark, staged, root)
     assert table.current_version() == before + 1
-    assert rows_of(table.read()) == full
+    assert rows_of(read_fact(table)) == full
+    # every earlier version stays readable as it was
+    assert rows_of(read_fact(table, before)) == full
 
 
 def test_empty_target_is_a_first_run(spark, staged):
     root = tempfile.mkdtemp(prefix="inc-") + "/fct"
-    table = VersionedTable(spark, root)
-    table.write(core.fct_screenings(staged).limit(0))
+    table = fact_table(spark, root)
+    table.write(core.fct_screenings(staged).limit(0), 0, full=True)
+    assert read_fact(table) is None
     _, candidates = incremental.load_fact_incremental(spark, staged, root)
     assert candidates == len(DELIVERIES)
-    assert rows_of(table.read()) == rows_of(core.fct_screenings(staged))
+    assert rows_of(read_fact(table)) == rows_of(core.fct_screenings(staged))
+
+
+def test_month_merge_rewrites_only_touched_months(spark, staged):
+    root = tempfile.mkdtemp(prefix="inc-") + "/fct"
+    table = fact_table(spark, root)
+    early = incremental.fact_as_of(staged, ts(2024, 1, 5))
+    merge_into_fact(table, early, 0)
+    late = core.fact_from_deliveries(staged.where(F.col("loaded_at") >= F.lit(ts(2024, 1, 6))))
+    merge_into_fact(table, late, 1)
+    layout = table.layout()
+    # S1 moved from 2023-12 to 2023-11, S6 is new in 2024-01, S3 is re-sent unchanged in 2023-12
+    assert {p for p, v in layout.items() if v == 1} == {
+        "screening_month=2023-11-01", "screening_month=2023-12-01", "screening_month=2024-01-01"}
+    assert layout["screening_month=2023-06-01"] == 0
+    assert rows_of(read_fact(table)) == rows_of(core.fct_screenings(staged))
 
 
 def test_upsert_never_replaces_with_older_delivery(spark, staged):
@@ -107,8 +125,8 @@ def test_replay_writes_final_fact_and_resumes(spark, staged):
     report = replay.replay_by_ingestion_day(spark, staged, root, days_per_step=2)
     assert [r["fact_rows"] for r in report.orderBy("ingest_day").collect()] == sorted(
         r["fact_rows"] for r in report.collect())
-    facts = VersionedTable(spark, f"{root}/fct_screenings")
-    assert rows_of(facts.read()) == rows_of(core.fct_screenings(staged))
+    facts = fact_table(spark, f"{root}/fct_screenings")
+    assert rows_of(read_fact(facts)) == rows_of(core.fct_screenings(staged))
     version = facts.current_version()
     again = replay.replay_by_ingestion_day(spark, staged, root, days_per_step=2)
     assert facts.current_version() == version and again.count() == report.count()
@@ -196,11 +214,12 @@ def test_stream_restarts_and_replayed_batches(spark, staged):
     assert rows_of(final) == rows_of(core.fct_screenings(staged))
     # a batch processed twice rewrites the same version with the same rows
     handler = streams.fact_batch_handler(spark, fact_root)
-    table = VersionedTable(spark, fact_root)
+    table = fact_table(spark, fact_root)
     last = table.current_version()
     handler(frame(spark, "raw_screenings", [r for r in DELIVERIES if r[-1].day in (7, 8)]),
             last - 1)
-    assert rows_of(table.read()) == rows_of(core.fct_screenings(staged))
+    assert table.current_version() == last
+    assert rows_of(read_fact(table)) == rows_of(core.fct_screenings(staged))
 
 
 def test_stream_completion_by_employer_matches_batch(spark, staged):
@@ -240,5 +259,5 @@ def test_quarantine_reasons(spark):
     assert {r["screening_id"]: r["reason"] for r in out.collect()} == {
         "Q1": "unknown_member", "Q2": "unknown_type", "Q3": "unknown_result",
         "Q4": "negative_cost", "Q5": "result_before_screening"}
-    assert [r["screening_id"] for r in VersionedTable(spark, f"{base}/fct").read().collect()] == [
+    assert [r["screening_id"] for r in read_fact(fact_table(spark, f"{base}/fct")).collect()] == [
         "Q6"]
