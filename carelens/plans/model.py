@@ -100,7 +100,7 @@ class FollowupModel:
 
 
 def fit_followup_model(standardized: DataFrame, scaling: Scaling,
-                       max_iter: int = 1000, tol: float = 1e-10) -> FollowupModel:
+                       max_iter: int = 1000, tol: float = 1e-9) -> FollowupModel:
     """Logistic regression minimising summed log-loss + 1/2 ||w||^2 (intercept free).
 
     MLlib minimises mean log-loss + regParam/2 ||w||^2, so regParam = 1 / n_train gives the

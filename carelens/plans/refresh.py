@@ -19,7 +19,7 @@ from carelens.plans.build import Build
 from carelens.plans.incremental import (fact_table, load_fact_incremental, merge_into_fact,
                                          read_fact)
 from carelens.plans import core
-from carelens.sources.tables import publish_table
+from carelens.sources.tables import publish_table, publish_view
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ class Refresh:
 
     def _store(self, name: str, df: DataFrame) -> DataFrame:
         publish_table(df, self.path(name))
-        stored = self.spark.read.parquet(self.path(name))
+        stored = publish_view(self.spark.read.parquet(self.path(name)), name)
         self.tables[name] = stored
         return stored
 
@@ -59,7 +59,7 @@ class Refresh:
                             table.next_version(), one_per_key=True)
         else:
             load_fact_incremental(self.spark, self.build.stg_screenings, root)
-        stored = read_fact(table)
+        stored = publish_view(read_fact(table), "fct_screenings")
         self.tables["fct_screenings"] = stored
         return stored
 

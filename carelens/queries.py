@@ -224,7 +224,9 @@ def followup_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    matrix = model.feature_matrix(Build(spark, data_dir).followup_features)
+    # the matrix is stored once: the split reads it twice (class counts, then ranks)
+    matrix = stash(spark, model.feature_matrix(Build(spark, data_dir).followup_features),
+                   "followup_matrix")
     return stash(spark, model.split_rows(matrix), "followup_split")
 
 

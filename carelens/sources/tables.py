@@ -49,6 +49,12 @@ def publish_table(df: DataFrame, path: str, partition_by: Iterable[str] = (),
     return path
 
 
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose ``df`` to SQL as temporary view ``name`` without storing it."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
