@@ -13,7 +13,7 @@ from carelens.operators.ranking import quantile_buckets, running_sum_before
 from carelens.operators.upsert import incremental_candidates, target_high_water, upsert_by_key
 from carelens.plans import core
 from carelens.operators.latest import latest_per_key
-from carelens.sources.tables import PartitionedVersionedTable, path_exists
+from carelens.sources.tables import PartitionedVersionedTable
 
 
 MONTH = "screening_month"
@@ -133,27 +133,33 @@ def append_with_ids(stg_screenings: DataFrame, cutoff: dt.datetime = params.CUTO
     return kept.unionByName(numbered)
 
 
-def publish_fact_by_month(spark: SparkSession, fact: DataFrame, path: str,
+def publish_fact_by_month(spark: SparkSession, fact: DataFrame, root: str,
                           previous: DataFrame | None = None) -> DataFrame:
-    """Write the fact partitioned by ``screening_month`` and report each partition.
+    """Publish the fact partitioned by ``screening_month`` and report each partition.
 
-    With ``previous`` (the fact as last published), only months holding a changed row, or
-    that a changed row left, are rewritten (dynamic partition overwrite); otherwise all months.
+    The first publication writes every month. With ``previous`` (the fact as last published),
+    only months holding a changed row, or that a changed row left, are written as a new version
+    (a month left without rows becomes an empty partition); the other months keep their
+    published copy. Readers of the table see the newest copy of each month.
     """
-    dated = fact.withColumn("screening_month", month_start("screening_date"))
-    out = dated
-    if previous is not None and path_exists(spark, path):
+    table = fact_table(spark, root)
+    rows = fact.select(*core.FACT_COLUMNS)
+    if previous is None or table.current_version() is None:
+        table.write(rows, table.next_version(), full=True)
+    else:
+        month = month_start("screening_date")
         prev = previous.select("screening_key", F.col("loaded_at").alias("_old_loaded_at"),
-                               month_start("screening_date").alias("_old_month"))
-        changed = dated.join(prev, "screening_key", "left").where(
-            F.col("_old_month").isNull() | (F.col("loaded_at") != F.col("_old_loaded_at")))
-        months = changed.select(F.col("screening_month").alias("m")).union(
-            changed.select(F.col("_old_month").alias("m"))).where(F.col("m").isNotNull()).distinct()
-        out = dated.join(months, dated["screening_month"] == months["m"], "left_semi")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("screening_month").parquet(path))
-    stored = spark.read.parquet(path)
-    return stored.groupBy("screening_month").agg(
+                               month.alias("_old_month"))
+        changed = rows.join(prev, "screening_key", "full_outer").where(
+            F.col("_old_month").isNull() | F.col("screening_date").isNull()
+            | (F.col("loaded_at") != F.col("_old_loaded_at")))
+        months = [r["m"] for r in changed.select(month.alias("m")).union(
+            changed.select(F.col("_old_month").alias("m"))).distinct().collect()]
+        present = [m for m in months if m is not None]
+        out = rows.where(month.isin(*present)) if present else rows.limit(0)
+        kept = {r["m"] for r in out.select(month.alias("m")).distinct().collect()}
+        table.write(out, table.next_version(), emptied=[m for m in present if m not in kept])
+    return table.read().groupBy(MONTH).agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("screening_date").alias("first_date"),
         F.max("screening_date").alias("last_date"),

@@ -19,7 +19,7 @@ from carelens.plans.build import Build
 from carelens.plans.incremental import (fact_table, load_fact_incremental, merge_into_fact,
                                          read_fact)
 from carelens.plans import core
-from carelens.sources.tables import publish_table, publish_view
+from carelens.sources.tables import VersionedTable, publish_view
 
 log = logging.getLogger(__name__)
 
@@ -46,8 +46,10 @@ class Refresh:
         return f"{self.out_dir}/{name}"
 
     def _store(self, name: str, df: DataFrame) -> DataFrame:
-        publish_table(df, self.path(name))
-        stored = publish_view(self.spark.read.parquet(self.path(name)), name)
+        """Write a full rebuild of ``name`` as its newest version and read it back."""
+        table = VersionedTable(self.spark, self.path(name))
+        version = table.write(df)
+        stored = publish_view(table.read(version), name)
         self.tables[name] = stored
         return stored
 

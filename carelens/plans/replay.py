@@ -29,7 +29,7 @@ from carelens import params
 from carelens.functions import utc_date
 from carelens.plans import core
 from carelens.plans.incremental import fact_table, merge_into_fact
-from carelens.sources.tables import path_exists, publish_table
+from carelens.sources.tables import VersionedTable
 
 
 def ingest_days(stg_screenings: DataFrame) -> list[dt.date]:
@@ -104,24 +104,24 @@ def replay_by_ingestion_day(spark: SparkSession, stg_screenings: DataFrame, root
     """Rebuild the fact at ``root/fct_screenings`` by applying ingestion days in order.
 
     Days are applied in steps of up to ``days_per_step`` consecutive ingestion days; step ``k``
-    writes its report rows, then fact version ``k`` (rewriting only the months it touches). A
-    rerun resumes after the last committed step. Returns the per-day report of all steps.
+    writes fact version ``k`` (rewriting only the months it touches). The per-day report is
+    computed and stored once. A rerun resumes after the last committed step. Returns the report
+    rows of the days applied so far.
     """
     days = ingest_days(stg_screenings)
     steps = [days[i:i + days_per_step] for i in range(0, len(days), days_per_step)]
     facts = fact_table(spark, f"{root}/fct_screenings")
     current = facts.current_version()
     done = 0 if current is None else current + 1
-    report_path = f"{root}/daily_report"
-    if done == 0 or not path_exists(spark, report_path):
-        publish_table(daily_report(stg_screenings, days), report_path)
-    report = spark.read.parquet(report_path)
+    reports = VersionedTable(spark, f"{root}/daily_report")
+    if reports.current_version() is None:
+        reports.write(daily_report(stg_screenings, days), version=0)
     stamped = stg_screenings.withColumn("_day", utc_date("loaded_at"))
     for k in range(done, len(steps)):
         first, last = steps[k][0], steps[k][-1]
         batch = stamped.where(F.col("_day").between(F.lit(first), F.lit(last))).drop("_day")
-        publish_table(report.where(F.col("ingest_day").between(F.lit(first), F.lit(last))),
-                      f"{root}/report/step={k:06d}")
         merge_into_fact(facts, core.fact_from_deliveries(batch), version=k,
                         base=k - 1 if k > 0 else None)
-    return spark.read.parquet(f"{root}/report").drop("step")
+    applied = steps[facts.current_version()][-1] if steps else None
+    report = reports.read(0)
+    return report.where(F.col("ingest_day") <= F.lit(applied)) if applied else report.limit(0)

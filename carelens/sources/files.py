@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelens.sources.schemas import raw_schema
+from carelens.sources.tables import VersionedTable
 
 CSV_OPTIONS = {
     "header": "true",
@@ -44,15 +45,14 @@ def typed_with_rejects(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def ingest_table(spark: SparkSession, source_path: str, table: str, out_path: str,
                  rejects_path: str) -> DataFrame:
-    """Read one raw feed, write the records that fit the declared schema to ``out_path``
-    (replacing any earlier copy) and the rest to ``rejects_path``; return the counts."""
+    """Read one raw feed, write the records that fit the declared schema as the newest version
+    of the table at ``out_path`` (it replaces earlier copies for readers) and the rest as the
+    newest version at ``rejects_path``; return the counts."""
     schema = raw_schema(table)
     typed = typed_with_rejects(spark.read.parquet(source_path), schema)
-    typed.where(~F.col("_rejected")).drop("_rejected").write.mode("overwrite").parquet(out_path)
-    typed.where(F.col("_rejected")).drop("_rejected").write.mode("overwrite").parquet(
-        rejects_path)
-    stored = spark.read.parquet(out_path).count()
-    rejected = spark.read.parquet(rejects_path).count()
+    good, bad = VersionedTable(spark, out_path), VersionedTable(spark, rejects_path)
+    stored = good.read(good.write(typed.where(~F.col("_rejected")).drop("_rejected"))).count()
+    rejected = bad.read(bad.write(typed.where(F.col("_rejected")).drop("_rejected"))).count()
     return spark.createDataFrame(
         [(table, stored + rejected, rejected, len(schema.fields))],
         "table_name string, rows_read bigint, rows_rejected bigint, columns bigint")
@@ -82,9 +82,10 @@ def load_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a CSV folder with one header line; NULL as an empty field, text with
-    commas or quotes quoted, dates as yyyy-MM-dd and timestamps as ISO-8601 with offset."""
-    (df.write.mode("overwrite").options(**CSV_OPTIONS)
+    """Write ``df`` as a new CSV folder with one header line (``path`` must not exist yet);
+    NULL as an empty field, text with commas or quotes quoted, dates as yyyy-MM-dd and
+    timestamps as ISO-8601 with offset."""
+    (df.write.mode("errorifexists").options(**CSV_OPTIONS)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
     return path
 

@@ -1,9 +1,12 @@
 """Publishing tables and locating the shared work area.
 
-Tables are Parquet folders. ``publish_table`` is a full refresh (Type 1 dimensions, rebuilt
-marts). ``VersionedTable`` keeps each rebuild of an incrementally maintained table in its own
-folder and reads the newest committed one, so a failed run never leaves readers without a
-complete table and a replayed run can rewrite its own version harmlessly.
+Tables are Parquet folders, and nothing here deletes or overwrites a folder that already
+exists: ``publish_table`` writes a new folder, ``VersionedTable`` keeps each rebuild (a full
+refresh of a dimension or mart, or a merged fact) as a new numbered version and reads the newest
+committed one, and ``PartitionedVersionedTable`` keeps versions holding only the partitions
+they rewrote. Replacing a table therefore means committing a newer version; readers never see a
+half-written one, and a retried write goes to a fresh attempt folder. Removing old versions
+is left to the storage's retention policy.
 """
 
 from __future__ import annotations
@@ -38,11 +41,11 @@ def new_run_dir(spark: SparkSession, label: str = "run") -> str:
 
 def publish_table(df: DataFrame, path: str, partition_by: Iterable[str] = (),
                   sort_within: Iterable[str] = ()) -> str:
-    """Write ``df`` as a Parquet table at ``path``, replacing any previous contents."""
+    """Write ``df`` as a new Parquet table at ``path``; fails if ``path`` already exists."""
     sort_within = list(sort_within)
     partition_by = list(partition_by)
     out = df.sortWithinPartitions(*partition_by, *sort_within) if sort_within else df
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -71,6 +74,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def fresh_path(spark: SparkSession, path: str) -> str:
+    """``path`` if nothing is there yet, else a sibling attempt folder with a unique suffix."""
+    return path if not path_exists(spark, path) else f"{path}-{uuid.uuid4().hex[:8]}"
+
+
+def _version_folders(spark: SparkSession, root: str, pattern) -> list[tuple[int, str]]:
+    """(version number, folder path) of version folders under ``root``, ascending."""
+    _, fs, hpath = _fs(spark, root)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        m = pattern.match(status.getPath().getName())
+        if m and status.isDirectory():
+            out.append((int(m.group(1)), status.getPath().toString()))
+    return sorted(out)
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a progress marker) at ``path``, replacing it."""
     _, fs, hpath = _fs(spark, path)
@@ -102,12 +123,12 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 class VersionedTable:
     """A table kept as numbered, immutable versions under one root folder.
 
-    Version ``n`` lives in ``root/v=<n>``; it counts as committed once Spark's commit protocol
-    has written its ``_SUCCESS`` file. Readers take the newest committed version, so an
-    interrupted write is ignored rather than half read.
+    Version ``n`` lives in ``root/v=<n>`` (or an attempt folder ``root/v=<n>-<suffix>`` when
+    an earlier, uncommitted attempt left files there); it counts as committed once Spark's
+    commit protocol has written its ``_SUCCESS`` file. Readers take the newest committed version.
     """
 
-    _VERSION = re.compile(r"^v=(\d+)$")
+    _VERSION = re.compile(r"^v=(\d+)(?:-[0-9a-f]+)?$")
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -116,36 +137,44 @@ class VersionedTable:
     def version_path(self, version: int) -> str:
         return f"{self.root}/v={version:08d}"
 
+    def _committed(self) -> dict[int, str]:
+        out: dict[int, str] = {}
+        for number, folder in _version_folders(self.spark, self.root, self._VERSION):
+            if number not in out and path_exists(self.spark, f"{folder}/_SUCCESS"):
+                out[number] = folder
+        return out
+
     def committed_versions(self) -> list[int]:
-        _, fs, hpath = _fs(self.spark, self.root)
-        if not fs.exists(hpath):
-            return []
-        versions = []
-        for status in fs.listStatus(hpath):
-            m = self._VERSION.match(status.getPath().getName())
-            if m and status.isDirectory() and fs.exists(
-                    status.getPath().suffix("/_SUCCESS")):
-                versions.append(int(m.group(1)))
-        return sorted(versions)
+        return sorted(self._committed())
 
     def current_version(self) -> int | None:
         versions = self.committed_versions()
         return versions[-1] if versions else None
 
+    def read_all(self) -> DataFrame | None:
+        """Rows of every committed version together (for append-only tables such as a
+        quarantine written once per batch), or None when there is none."""
+        folders = [folder for _, folder in sorted(self._committed().items())]
+        return self.spark.read.parquet(*folders) if folders else None
+
     def read(self, version: int | None = None) -> DataFrame | None:
         """The given (or newest committed) version, or None when there is none."""
-        version = self.current_version() if version is None else version
-        if version is None:
+        committed = self._committed()
+        version = max(committed) if version is None and committed else version
+        if version is None or version not in committed:
             return None
-        return self.spark.read.parquet(self.version_path(version))
+        return self.spark.read.parquet(committed[version])
 
     def write(self, df: DataFrame, version: int | None = None,
               partition_by: Iterable[str] = ()) -> int:
-        """Write ``df`` as ``version`` (default: next number) and return the version written."""
+        """Write ``df`` as ``version`` (default: next number) and return the version written.
+        A version that is already committed is left as it is."""
         if version is None:
-            current = self.current_version()
-            version = 0 if current is None else current + 1
-        publish_table(df, self.version_path(version), partition_by)
+            folders = _version_folders(self.spark, self.root, self._VERSION)
+            version = folders[-1][0] + 1 if folders else 0
+        elif version in self._committed():
+            return version
+        publish_table(df, fresh_path(self.spark, self.version_path(version)), partition_by)
         return version
 
 
@@ -171,7 +200,7 @@ class PartitionedVersionedTable:
     """
 
     COMMIT_MARKER = "_COMMITTED"
-    _VERSION = re.compile(r"^v=(\d+)$")
+    _VERSION = re.compile(r"^v=(\d+)(?:-[0-9a-f]+)?$")
 
     def __init__(self, spark: SparkSession, root: str, partition_col: str, partition_expr):
         self.spark = spark
@@ -182,75 +211,77 @@ class PartitionedVersionedTable:
     def version_path(self, version: int) -> str:
         return f"{self.root}/v={version:08d}"
 
-    def committed_versions(self) -> list[tuple[int, str]]:
-        """(version, marker text) of committed versions, ascending."""
-        _, fs, hpath = _fs(self.spark, self.root)
-        if not fs.exists(hpath):
-            return []
-        out = []
-        for status in fs.listStatus(hpath):
-            m = self._VERSION.match(status.getPath().getName())
-            if not (m and status.isDirectory()):
+    def _committed(self) -> dict[int, tuple[str, str]]:
+        """version -> (folder, marker text) of committed versions."""
+        out: dict[int, tuple[str, str]] = {}
+        for number, folder in _version_folders(self.spark, self.root, self._VERSION):
+            if number in out:
                 continue
-            marker = read_marker(self.spark, f"{status.getPath().toString()}/{self.COMMIT_MARKER}")
+            marker = read_marker(self.spark, f"{folder}/{self.COMMIT_MARKER}")
             if marker is not None:
-                out.append((int(m.group(1)), marker.strip()))
-        return sorted(out)
+                out[number] = (folder, marker.strip())
+        return out
+
+    def committed_versions(self) -> list[tuple[int, str]]:
+        """(version, marker text) of committed versions, ascending."""
+        return [(v, kind) for v, (_, kind) in sorted(self._committed().items())]
 
     def current_version(self) -> int | None:
         versions = self.committed_versions()
         return versions[-1][0] if versions else None
 
-    def _partition_dirs(self, version: int) -> list[str]:
-        _, fs, hpath = _fs(self.spark, self.version_path(version))
+    def _partition_dirs(self, folder: str) -> list[str]:
+        _, fs, hpath = _fs(self.spark, folder)
         prefix = f"{self.partition_col}="
         return sorted(s.getPath().getName() for s in fs.listStatus(hpath)
                       if s.isDirectory() and s.getPath().getName().startswith(prefix))
 
-    def layout(self, upto: int | None = None) -> dict[str, int]:
-        """Partition folder name -> version holding its current copy (bounded by partitions)."""
-        current: dict[str, int] = {}
-        for version, kind in self.committed_versions():
+    def _layout_paths(self, upto: int | None = None) -> dict[str, tuple[int, str]]:
+        current: dict[str, tuple[int, str]] = {}
+        for version, (folder, kind) in sorted(self._committed().items()):
             if upto is not None and version > upto:
                 break
             if kind == "full":
                 current = {}
-            for part in self._partition_dirs(version):
-                current[part] = version
+            for part in self._partition_dirs(folder):
+                current[part] = (version, f"{folder}/{part}")
         return current
 
+    def layout(self, upto: int | None = None) -> dict[str, int]:
+        """Partition folder name -> version holding its current copy (bounded by partitions)."""
+        return {part: v for part, (v, _) in self._layout_paths(upto).items()}
+
     def read(self, upto: int | None = None) -> DataFrame | None:
         """The table as of the newest committed version (or ``upto``), with its partition
         column; None when no committed version holds any partition."""
-        parts = self.layout(upto)
+        parts = self._layout_paths(upto)
         if not parts:
             return None
-        paths = [f"{self.version_path(v)}/{p}" for p, v in sorted(parts.items())]
-        return (self.spark.read.option("basePath", self.root).parquet(*paths).drop("v"))
+        paths = [path for _, (_, path) in sorted(parts.items())]
+        return self.spark.read.option("basePath", self.root).parquet(*paths).drop("v")
 
     def next_version(self) -> int:
         """One above every version folder present, committed or not, so an abandoned attempt
         is never reused."""
-        _, fs, hpath = _fs(self.spark, self.root)
-        if not fs.exists(hpath):
-            return 0
-        numbers = [int(m.group(1)) for s in fs.listStatus(hpath)
-                   if (m := self._VERSION.match(s.getPath().getName()))]
-        return max(numbers) + 1 if numbers else 0
+        folders = _version_folders(self.spark, self.root, self._VERSION)
+        return folders[-1][0] + 1 if folders else 0
 
     def write(self, rows: DataFrame, version: int, emptied: Iterable = (),
               full: bool = False) -> int:
         """Write ``rows`` (without the partition column) as ``version``: the partitions they
-        fall in, zero-row copies of the ``emptied`` partition values, then the commit marker."""
-        path = self.version_path(version)
+        fall in, zero-row copies of the ``emptied`` partition values, then the commit marker.
+        A version that is already committed is left as it is."""
+        if version in self._committed():
+            return version
+        path = fresh_path(self.spark, self.version_path(version))
         # rebalance lets adaptive execution size the write tasks: small partitions are
         # combined into few files and a very large one is split across tasks
         dated = rows.withColumn(self.partition_col, self.partition_expr).hint(
             "rebalance", self.partition_col)
-        dated.write.mode("overwrite").partitionBy(self.partition_col).parquet(path)
+        dated.write.mode("errorifexists").partitionBy(self.partition_col).parquet(path)
         empty = rows.limit(0)
         for value in emptied:
             text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
-            empty.write.mode("overwrite").parquet(f"{path}/{self.partition_col}={text}")
+            empty.write.mode("errorifexists").parquet(f"{path}/{self.partition_col}={text}")
         write_marker(self.spark, f"{path}/{self.COMMIT_MARKER}", "full" if full else "delta")
         return version

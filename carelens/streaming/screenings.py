@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from carelens.plans import core, staging
 from carelens.plans.incremental import fact_table, merge_into_fact, read_fact
 from carelens.sources.schemas import RESULTS, SCREENING_TYPES, raw_schema
-from carelens.sources.tables import PartitionedVersionedTable, VersionedTable, publish_table
+from carelens.sources.tables import PartitionedVersionedTable, VersionedTable
 
 
 def read_feed(spark: SparkSession, source: str, base_path: str | None = None,
@@ -106,17 +106,18 @@ def quarantine_reason(members: DataFrame) -> Callable[[DataFrame], DataFrame]:
 def stream_with_quarantine(spark: SparkSession, stream: DataFrame, members: DataFrame,
                            fact_root: str, quarantine_root: str,
                            checkpoint: str) -> DataFrame:
-    """Validate deliveries as they stream in: failing rows go to the quarantine (one folder per
-    batch, rewritten on replay), passing rows are upserted into the fact."""
+    """Validate deliveries as they stream in: failing rows go to the quarantine (one version per
+    batch, kept as it is on replay), passing rows are upserted into the fact."""
     tag = quarantine_reason(members)
     table = fact_table(spark, fact_root)
+    quarantine = VersionedTable(spark, quarantine_root)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         tagged = tag(batch).persist()
         try:
             bad = tagged.where(F.col("reason").isNotNull()).select(
                 "screening_id", "ingested_at", "reason")
-            publish_table(bad, f"{quarantine_root}/batch={epoch_id:08d}")
+            quarantine.write(bad, version=epoch_id)
             good = tagged.where(F.col("reason").isNull()).drop("reason")
             _merge_batch(table, core.fact_from_deliveries(staging.stage_screenings(good)),
                          epoch_id)
@@ -124,7 +125,11 @@ def stream_with_quarantine(spark: SparkSession, stream: DataFrame, members: Data
             tagged.unpersist()
 
     run_stream(stream, handle, checkpoint)
-    return spark.read.parquet(quarantine_root).select("screening_id", "ingested_at", "reason")
+    stored = quarantine.read_all()
+    if stored is None:
+        return spark.createDataFrame([], "screening_id string, ingested_at timestamp, "
+                                         "reason string")
+    return stored.select("screening_id", "ingested_at", "reason")
 
 
 def _contribution(df: DataFrame, sign: int) -> DataFrame:

@@ -184,9 +184,12 @@ def test_publish_by_month_moves_redated_rows(spark, staged):
     incremental.publish_fact_by_month(spark, early, path)
     full = core.fct_screenings(staged)
     report = incremental.publish_fact_by_month(spark, full, path, previous=early)
-    stored = spark.read.parquet(path).drop("screening_month")
-    assert rows_of(stored) == rows_of(full)
+    table = fact_table(spark, path)
+    assert rows_of(read_fact(table)) == rows_of(full)
     assert sum(r["rows"] for r in report.collect()) == full.count()
+    # the republication wrote only the months that changed (S1 moved out of 2023-12)
+    assert {p for p, v in table.layout().items() if v == 1} == {
+        "screening_month=2023-11-01", "screening_month=2023-12-01", "screening_month=2024-01-01"}
 
 
 def write_feed(spark, folder, rows, day_groups):
