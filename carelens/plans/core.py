@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens import params
 from carelens.functions import (
     age_group,
     days_between,
@@ -16,7 +13,6 @@ from carelens.functions import (
     follow_up_missing_flag,
     ratio,
     surrogate_key,
-    timestamp_literal,
 )
 from carelens.operators.latest import latest_per_key
 

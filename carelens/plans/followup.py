@@ -15,7 +15,6 @@ from carelens.functions import (
     format_number,
     outreach_priority,
     risk_category,
-    round_half_up,
     safe_divide,
     timestamp_literal,
     turnaround_band,

@@ -199,7 +199,7 @@ def mart_population_insights(dim_member: DataFrame, summary: DataFrame,
     )
 
 
-def _outcome_sums(*group_cols: str) -> list[Column]:
+def _outcome_sums() -> list[Column]:
     return [
         F.count_if(F.col("normal_flag") == 1).alias("normal_results"),
         F.count_if(F.col("abnormal_flag") == 1).alias("abnormal_results"),
