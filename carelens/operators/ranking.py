@@ -14,6 +14,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelens.sources.tables import cut_lineage
+
 DEFAULT_BUCKETS = 4096
 
 
@@ -71,10 +73,11 @@ def roc_auc(scored: DataFrame, score_col: str, label_col: str,
     ignored. Work is per distinct score, so ties cost nothing and no pair is ever formed.
     """
     rows = scored.where(F.col(score_col).isNotNull() & F.col(label_col).isNotNull())
-    per_score = rows.groupBy(F.col(score_col).cast("double").alias("s")).agg(
+    # one row per distinct score, used by two actions (split points, then the sums)
+    per_score = cut_lineage(rows.groupBy(F.col(score_col).cast("double").alias("s")).agg(
         F.count_if(F.col(label_col) == 1).alias("pos"),
         F.count_if(F.col(label_col) == 0).alias("neg"),
-    )
+    ))
     bucketed = quantile_buckets(per_score, "s", "_b", buckets)
     ranked = running_sum_before(bucketed, ["s"], F.col("neg"), "_b", "neg_below")
     return ranked.agg(

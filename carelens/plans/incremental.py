@@ -13,7 +13,7 @@ from carelens.operators.ranking import quantile_buckets, running_sum_before
 from carelens.operators.upsert import incremental_candidates, target_high_water, upsert_by_key
 from carelens.plans import core
 from carelens.operators.latest import latest_per_key
-from carelens.sources.tables import PartitionedVersionedTable
+from carelens.sources.tables import PartitionedVersionedTable, cut_lineage
 
 
 MONTH = "screening_month"
@@ -45,6 +45,9 @@ def merge_into_fact(table: PartitionedVersionedTable, batch: DataFrame, version:
     rows = batch.select(*core.FACT_COLUMNS)
     latest = rows if one_per_key else latest_per_key(rows, "screening_key", "loaded_at")
     stored = table.read(base)
+    if stored is not None:
+        # the reduced batch is used twice (touched months, then the merge)
+        latest = cut_lineage(latest)
     if stored is None:
         table.write(latest, version, full=True)
         return version
@@ -59,8 +62,7 @@ def merge_into_fact(table: PartitionedVersionedTable, batch: DataFrame, version:
         cond = cond | F.col(MONTH).isNull()
     affected = stored.where(cond).select(*core.FACT_COLUMNS)
     merged = upsert_by_key(affected, latest, "screening_key")
-    kept = {r["m"] for r in merged.select(month.alias("m")).distinct().collect()}
-    table.write(merged, version, emptied=[m for m in touched if m not in kept])
+    table.write(merged, version, touched=touched)
     return version
 
 
@@ -113,8 +115,9 @@ def append_with_ids(stg_screenings: DataFrame, cutoff: dt.datetime = params.CUTO
     tagged = latest.join(first_seen, "screening_id", "inner")
     existing = core.latest_deliveries(stg_screenings.where(F.col("loaded_at") < bound)).select(
         "screening_id", "member_id", "screening_date")
-    new = tagged.where(F.col("_first_seen") >= bound).select(
-        "screening_id", "member_id", "screening_date")
+    # the new rows feed two actions (split points, then numbering)
+    new = cut_lineage(tagged.where(F.col("_first_seen") >= bound).select(
+        "screening_id", "member_id", "screening_date"))
     number = F.expr(f"try_cast(substr(screening_id, {len(prefix) + 1}) as decimal(38,0))")
     # the highest existing number is one value; it is read once and used as a literal
     top = existing.where(F.col("screening_id").startswith(prefix)).agg(
@@ -157,8 +160,7 @@ def publish_fact_by_month(spark: SparkSession, fact: DataFrame, root: str,
             changed.select(F.col("_old_month").alias("m"))).distinct().collect()]
         present = [m for m in months if m is not None]
         out = rows.where(month.isin(*present)) if present else rows.limit(0)
-        kept = {r["m"] for r in out.select(month.alias("m")).distinct().collect()}
-        table.write(out, table.next_version(), emptied=[m for m in present if m not in kept])
+        table.write(out, table.next_version(), touched=present)
     return table.read().groupBy(MONTH).agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("screening_date").alias("first_date"),

@@ -34,6 +34,15 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the session's checkpoint folder (shared storage) so later
+    actions read it instead of recomputing its lineage; unchanged when no folder is set."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def new_run_dir(spark: SparkSession, label: str = "run") -> str:
     """A fresh, uniquely named folder under the shared folder for one run's tables."""
     return f"{shared_dir(spark)}/carelens/{label}-{uuid.uuid4().hex[:12]}"
@@ -230,6 +239,10 @@ class PartitionedVersionedTable:
         versions = self.committed_versions()
         return versions[-1][0] if versions else None
 
+    def _dir_name(self, value) -> str:
+        text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+        return f"{self.partition_col}={text}"
+
     def _partition_dirs(self, folder: str) -> list[str]:
         _, fs, hpath = _fs(self.spark, folder)
         prefix = f"{self.partition_col}="
@@ -267,10 +280,11 @@ class PartitionedVersionedTable:
         return folders[-1][0] + 1 if folders else 0
 
     def write(self, rows: DataFrame, version: int, emptied: Iterable = (),
-              full: bool = False) -> int:
+              full: bool = False, touched: Iterable | None = None) -> int:
         """Write ``rows`` (without the partition column) as ``version``: the partitions they
-        fall in, zero-row copies of the ``emptied`` partition values, then the commit marker.
-        A version that is already committed is left as it is."""
+        fall in, zero-row copies of the ``emptied`` partition values (plus every ``touched``
+        value that received no rows), then the commit marker. A version that is already
+        committed is left as it is."""
         if version in self._committed():
             return version
         path = fresh_path(self.spark, self.version_path(version))
@@ -279,9 +293,11 @@ class PartitionedVersionedTable:
         dated = rows.withColumn(self.partition_col, self.partition_expr).hint(
             "rebalance", self.partition_col)
         dated.write.mode("errorifexists").partitionBy(self.partition_col).parquet(path)
+        if touched is not None:
+            written = set(self._partition_dirs(path))
+            emptied = [*emptied, *[v for v in touched if self._dir_name(v) not in written]]
         empty = rows.limit(0)
-        for value in emptied:
-            text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
-            empty.write.mode("errorifexists").parquet(f"{path}/{self.partition_col}={text}")
+        for value in dict.fromkeys(emptied):
+            empty.write.mode("errorifexists").parquet(f"{path}/{self._dir_name(value)}")
         write_marker(self.spark, f"{path}/{self.COMMIT_MARKER}", "full" if full else "delta")
         return version
