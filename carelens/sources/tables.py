@@ -38,9 +38,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` into the session's checkpoint folder (shared storage) so later
     actions read it instead of recomputing its lineage; unchanged when no folder is set."""
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    if not spark.sparkContext.getCheckpointDir():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named:
+            return df
+        spark.sparkContext.setCheckpointDir(named)
+    return df.checkpoint(eager=True)
 
 
 def new_run_dir(spark: SparkSession, label: str = "run") -> str:
