@@ -1,6 +1,6 @@
 """Categorical bands, tiers and 0/1 flags.
 
-Label texts are part of the output contract of the marts and are stated here once.
+Label texts appear verbatim in the marts and reports and are stated here once.
 """
 
 from __future__ import annotations
