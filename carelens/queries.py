@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from carelens import params
 from carelens.operators import classification
+from carelens.operators.quality import run_checks
 from carelens.operators.ranking import roc_auc
-from carelens.plans import followup, marts, model, rules
+from carelens.plans import core, followup, incremental, marts, model, profiling, rules
+from carelens.plans import quality_suites as qs
 from carelens.plans.build import Build
 from carelens.sources.tables import new_run_dir, publish_table, read_table, stash
 
@@ -200,20 +202,17 @@ def supplied_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 # profiling of the follow-up table
 def outcome_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and share per outcome value of the follow-up table."""
-    from carelens.plans import profiling
     return profiling.outcome_distribution(Build(spark, data_dir).followup_features,
                                           "outcome_binary")
 
 
 def followup_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts per column of the follow-up table, for columns that have any."""
-    from carelens.plans import profiling
     return profiling.null_profile(Build(spark, data_dir).followup_features)
 
 
 def days_to_result_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median, min and max turnaround among follow-up screenings."""
-    from carelens.plans import profiling
     return profiling.numeric_summary(Build(spark, data_dir).followup_features, "days_to_result")
 
 
@@ -397,20 +396,17 @@ def _model_tables(spark: SparkSession, data_dir: str, names: tuple[str, ...]) ->
 
 
 def _suite(spark: SparkSession, data_dir: str, checks, models: tuple[str, ...]) -> DataFrame:
-    from carelens.operators.quality import run_checks
     tables = _model_tables(spark, data_dir, models)
     return run_checks(tables, checks)
 
 
 def quality_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared checks on the raw source tables."""
-    from carelens.plans import quality_suites as qs
     return _suite(spark, data_dir, qs.raw_source_checks(), ())
 
 
 def quality_core_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared checks on dimensions, fact and enrollment summary."""
-    from carelens.plans import quality_suites as qs
     return _suite(spark, data_dir, qs.core_model_checks(),
                   ("dim_employer", "dim_member", "dim_provider", "fct_screenings",
                    "member_enrollment_summary"))
@@ -418,14 +414,12 @@ def quality_core_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_client_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared checks on the three client marts."""
-    from carelens.plans import quality_suites as qs
     return _suite(spark, data_dir, qs.client_mart_checks(),
                   ("mart_program_health", "mart_population_insights", "mart_outcomes_summary"))
 
 
 def quality_internal_ops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared checks on the follow-up features, descriptive report and outreach table."""
-    from carelens.plans import quality_suites as qs
     return _suite(spark, data_dir, qs.internal_ops_checks(),
                   ("prep_followup_analysis", "analysis_followup_descriptive",
                    "mart_followup_risk_prediction"))
@@ -433,7 +427,6 @@ def quality_internal_ops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_screening_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared checks on the screening fact, including cost and date order."""
-    from carelens.plans import quality_suites as qs
     tables = _model_tables(spark, data_dir,
                            ("dim_employer", "dim_member", "dim_provider", "fct_screenings"))
     return qs.screening_fact_report(tables)
@@ -441,20 +434,17 @@ def quality_screening_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared check on raw tables, core models and marts, with pass/warn/error."""
-    from carelens.plans import quality_suites as qs
     from carelens.plans.refresh import MODEL_TABLES
     return _suite(spark, data_dir, qs.all_checks(), MODEL_TABLES)
 
 
 def check_members_missing_required(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member records missing employer or birth date."""
-    from carelens.plans import quality_suites as qs
     return qs.members_missing_required(Build(spark, data_dir).raw.raw_members)
 
 
 def check_duplicate_screening_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screening ids delivered more than once, with their distinct versions."""
-    from carelens.plans import profiling
     return profiling.duplicate_deliveries(Build(spark, data_dir).raw.raw_screenings)
 
 
@@ -467,13 +457,11 @@ def _raw_tables(spark: SparkSession, data_dir: str) -> dict:
 
 def check_unknown_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored category values outside their documented lists."""
-    from carelens.plans import quality_suites as qs
     return qs.unknown_categories(_raw_tables(spark, data_dir))
 
 
 def check_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """References to members, employers, providers or screenings that do not exist."""
-    from carelens.plans import quality_suites as qs
     return qs.orphan_references(_raw_tables(spark, data_dir))
 
 
@@ -492,14 +480,12 @@ def check_screening_date_sequence(spark: SparkSession, data_dir: str) -> DataFra
 
 def check_program_health_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employers whose program health rates or score fall outside their ranges."""
-    from carelens.plans import quality_suites as qs
     return qs.program_health_range_failures(Build(spark, data_dir).mart_program_health())
 
 
 # profiling of deliveries and the fact
 def screening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result, type and follow-up mix for recent arrivals and for all screenings."""
-    from carelens.plans import profiling
     b = Build(spark, data_dir)
     first = b.raw.raw_screenings.groupBy("screening_id").agg(
         F.min("ingested_at").alias("first_ingested_at"))
@@ -508,7 +494,6 @@ def screening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how often deliveries arrive, per month of arrival."""
-    from carelens.plans import profiling
     return profiling.late_arrival_profile(Build(spark, data_dir).raw.raw_screenings)
 
 
@@ -560,7 +545,6 @@ def approx_members_screened_by_employer(spark: SparkSession, data_dir: str) -> D
 # incremental loads and point-in-time views
 def fct_screenings_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact built from deliveries before the cutoff, then brought up to date incrementally."""
-    from carelens.plans import core
     from carelens.plans.incremental import (deliveries_until, fact_table,
                                             load_fact_incremental, merge_into_fact, read_fact)
     b = Build(spark, data_dir)
@@ -587,14 +571,12 @@ def append_screenings_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_fact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact written partitioned by screening month; one report row per partition."""
-    from carelens.plans import incremental
     path = f"{new_run_dir(spark, 'fact_by_month')}/fct_screenings"
     return incremental.publish_fact_by_month(spark, Build(spark, data_dir).fct, path)
 
 
 def member_enrollment_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary at the cutoff refreshed for members touched by later deliveries only."""
-    from carelens.plans import core, incremental
     from carelens.sources.tables import VersionedTable
     b = Build(spark, data_dir)
     run = new_run_dir(spark, "summary_incremental")
