@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from carelens.llm.components import components, forest, meetings
 from carelens.llm.shingles import MIX, mix, shingle_sets
-from carelens.llm.workspace import Workspace
+from carelens.llm.workspace import Workspace, sized
 
 BANDS, ROWS = 8, 2
 #: About so many documents and shingles make up a block; larger groups are compared by blocks.
@@ -132,12 +132,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = space.store(sketches.filter("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
                        .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")),
                        "sets")
-    firsts = sketches.join(sets.select("first_id"), F.col("doc_id") == F.col("first_id"),
+    firsts = sketches.join(sized(sets.select("first_id")), F.col("doc_id") == F.col("first_id"),
                            "left_semi").select("doc_id", F.explode("keys").alias("key"))
     shared = space.store(firsts.groupBy("key").agg(F.min("doc_id").alias("least"),
                                                    F.max("doc_id").alias("most"))
                          .filter("least < most").select("key", "least"), "shared keys")
-    chained = components(space, firsts.join(shared, "key").select(
+    chained = components(space, firsts.join(sized(shared), "key").select(
         F.col("doc_id").alias("a"), F.col("least").alias("b")))
     weights = chained.join(sketches.select(F.col("doc_id").alias("node"), "n_shingles").distinct(),
                            "node")
@@ -149,7 +149,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     members = space.store(chained.join(blocks, "root").withColumn(
         "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")), "members")
     compared = rows.join(
-        members.select(F.col("node").alias("doc_id"), "root", F.explode(meetings("block", "blocks")).alias("meeting")),
+        sized(members).select(F.col("node").alias("doc_id"), "root", F.explode(meetings("block", "blocks")).alias("meeting")),
         "doc_id").select("doc_id", "text", "root", "meeting.low", "meeting.high")
     links = compared.groupBy("root", "low", "high").applyInPandas(
         _compare(words, percent), "a long, b long")

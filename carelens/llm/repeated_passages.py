@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from carelens.llm.components import meetings
 from carelens.llm.shingles import MIX, mix
 from carelens.llm.suffixes import repeated
-from carelens.llm.workspace import Workspace
+from carelens.llm.workspace import Workspace, sized
 
 LENGTH = 100
 #: Bytes of a gram; a window then holds 64 grams, and a long has a bit for each window they anchor.
@@ -44,16 +44,14 @@ def gram_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mix(h[:len(data) - GRAM + 1] * MIX[0] + h[GRAM - 32:]), window
 
 
-def may_loop(data: np.ndarray) -> bool:
+def may_loop(gram: np.ndarray) -> bool:
     """Whether some window may equal one that starts at most 63 bytes later.
 
-    Such text repeats itself over more than ``LENGTH`` bytes, so it shows at every 64th byte.
+    Such text repeats itself over more than ``LENGTH`` bytes, so every 64th gram shows it.
     """
-    eight = np.zeros(len(data) + 64, np.uint64)
-    for k in range(8):
-        eight[:len(data) - k] |= data[k:].astype(np.uint64) << np.uint64(8 * k)
-    at = np.arange(0, len(data), 64)
-    return any((eight[at] == eight[at + p]).any() for p in range(1, 64))
+    at = np.arange(0, len(gram), 64)
+    far = np.concatenate([gram, np.zeros(64, np.uint64)])
+    return any((far[at] == far[at + p]).any() for p in range(1, 64))
 
 
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -73,7 +71,10 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
                                                 - np.repeat(np.cumsum(parts) - parts, parts))
         run = np.diff(np.append(first, len(least)))
     identity = mix(window[first] * MIX[0] + window[first + run - 1] + run.astype(np.uint64))
-    return first, run - 1, least[first], identity
+    runs = first, run - 1, least[first], identity
+    if may_loop(gram):  # these anchors count as repeated even if no other text has them
+        runs = tuple(np.repeat(x, 2) for x in runs)
+    return runs
 
 
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,10 +83,7 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             data = np.frombuffer(text.as_buffer() or b"", np.uint8) if text.is_valid else b""
             if len(data) >= LENGTH and doc_id is not None:
-                runs = anchors(data)
-                if may_loop(data):  # its anchors count as repeated even if no other text has them
-                    runs = tuple(np.repeat(x, 2) for x in runs)
-                found.append((doc_id, *runs))
+                found.append((doc_id, *anchors(data)))
                 rows += len(found[-1][1])
             if rows > 100_000:
                 yield _anchor_rows(found)
@@ -161,9 +159,9 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A part may be there for several meetings; it must not count as later than itself.
         order = frame.groupby(["doc_id", "first"]).ngroup().to_numpy()
         return pa.RecordBatch.from_arrays(
-            [pa.array(frame["anchor"].to_numpy()), pa.array(frame["identity"].to_numpy()),
+            [*(pa.array(frame[c].to_numpy()) for c in ("anchor", "identity", "doc_id", "first")),
              pa.array(repeat_masks(frame["bytes"].tolist(), order))],
-            ["anchor", "identity", "mask"])
+            ["anchor", "identity", "doc_id", "first", "mask"])
 
     for batch in batches:
         frame = batch.to_pandas()
@@ -186,16 +184,17 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, text, marks in zip(batch.column(0).to_pylist(), batch.column(1),
                                        batch.column(2).to_pylist(), strict=True):
             raw = text.as_buffer().to_pybytes() if text.is_valid and text.as_buffer() else b""
-            change = np.zeros(len(raw) + 1, np.int32)
+            gone, left = np.zeros(0, bool), raw
             if marks:
+                change = np.zeros(len(raw) + 1, np.int32)
                 first = np.array([m["first"] for m in marks])
                 mask = np.array([m["mask"] for m in marks], np.int64).view(np.uint64)
                 which, bit = np.nonzero((mask[:, None] >> np.arange(64, dtype=np.uint64))
                                         & np.uint64(1))
                 np.add.at(change, first[which] + bit, 1)
                 np.add.at(change, first[which] + bit + LENGTH, -1)
-            gone = np.cumsum(change[:-1]) > 0
-            left = np.frombuffer(raw, np.uint8)[~gone].tobytes() if marks else raw
+                gone = np.cumsum(change[:-1]) > 0
+                left = np.frombuffer(raw, np.uint8)[~gone].tobytes()
             spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
             rows.append((doc_id, len(raw), int(gone.sum()), spans,
                          hashlib.sha256(left).hexdigest(), left))
@@ -227,12 +226,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         .filter("before is not null or after is not null").drop("before", "after"), "repeats")
     distinct = space.store(repeats.groupBy("anchor", "identity", "more").agg(
         F.min(F.struct("doc_id", "first")).alias("place")), "distinct")
-    blocks = distinct.groupBy("anchor").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    wanted = (distinct.join(blocks, "anchor").groupBy(F.col("place.doc_id").alias("doc_id"))
+    busy = space.store(distinct.groupBy("anchor").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).filter("blocks > 1"), "busy")
+    wanted = (distinct.join(sized(busy), "anchor", "left").fillna(1, ["blocks"]).groupBy(F.col("place.doc_id").alias("doc_id"))
               .agg(F.collect_list(F.struct("anchor", "identity", "blocks", "place.first", "more"))
                    .alias("runs")))
-    surroundings = (rows.join(wanted, "doc_id").select("doc_id", "text", "runs").mapInArrow(
+    holders = sized(space.store(distinct.select("place.doc_id").distinct(), "holders"))
+    surroundings = (rows.join(holders, "doc_id", "left_semi").join(wanted, "doc_id").select("doc_id", "text", "runs").mapInArrow(
         _cut_surroundings, "anchor long, identity long, blocks int, doc_id long, first int, "
                            "bytes binary")
         .withColumn("block", F.pmod(F.xxhash64("identity"), F.col("blocks")).cast("int"))
@@ -241,16 +241,22 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     masks = space.store(
         surroundings.repartition("anchor", "low", "high")
         .sortWithinPartitions("anchor", "low", "high")
-        .mapInArrow(_index, "anchor long, identity long, mask long")
-        .groupBy("anchor", "identity").agg(F.bit_or("mask").alias("mask")), "masks")
+        .mapInArrow(_index, "anchor long, identity long, doc_id long, first int, mask long")
+        .groupBy("anchor", "identity", F.struct("doc_id", "first").alias("place"))
+        .agg(F.bit_or("mask").alias("mask")), "masks")
     # The first of equal surroundings loses what others hold earlier; the rest lose every window.
-    places = distinct.select("anchor", "identity", "place").join(masks, ["anchor", "identity"])
     every = F.expr("shiftrightunsigned(-1L, 63 - more)")
-    marks = (repeats.join(space.store(places, "places"), ["anchor", "identity"])
-             .withColumn("mask", F.when(F.struct("doc_id", "first") == F.col("place"),
-                                        F.col("mask")).otherwise(every))
-             .filter("mask <> 0").groupBy("doc_id")
-             .agg(F.collect_set(F.struct("first", "mask")).alias("marks")))
-    return (rows.join(marks, "doc_id", "left").select("doc_id", "text", "marks")
+    marks = space.store(
+        repeats.join(masks, ["anchor", "identity"])
+        .withColumn("mask", F.when(F.struct("doc_id", "first") == F.col("place"), F.col("mask"))
+                    .otherwise(every))
+        .filter("mask <> 0").groupBy("doc_id")
+        .agg(F.collect_set(F.struct("first", "mask")).alias("marks")), "marks")
+    # Only texts that lose something need to meet their marks.
+    marked = sized(marks.select("doc_id"))
+    losing = rows.join(marked, "doc_id", "left_semi").join(marks, "doc_id")
+    whole = rows.join(marked, "doc_id", "left_anti").withColumn(
+        "marks", F.lit(None).cast(marks.schema["marks"].dataType))
+    return (losing.select("doc_id", "text", "marks").unionByName(whole)
             .mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, "
                                  "kept_sha256 string, kept_bytes binary"))

@@ -5,6 +5,15 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Stored tables of a few numbers a row go to every task up to this size; larger ones are shuffled.
+BROADCAST_ROWS = 1_000_000
+
+
+def sized(table: DataFrame) -> DataFrame:
+    """A stored, narrow table with a broadcast hint if its counted rows allow one."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
 class Workspace:
