@@ -13,7 +13,15 @@ from carelens.functions.dates import (
     weekday_name,
     WEEKDAYS,
 )
-from carelens.functions.rates import pct, per1k, ratio, round_half_up, safe_divide
+from carelens.functions.rates import (
+    pct,
+    per1k,
+    ratio,
+    round_half_up,
+    safe_divide,
+    scaled_rate,
+    score_points,
+)
 from carelens.functions.bands import (
     AGE_GROUPS,
     RISK_CATEGORIES,
@@ -33,7 +41,8 @@ from carelens.functions.text import format_number
 
 __all__ = [
     "NULL_KEY_TEXT", "surrogate_key", "calendar_age", "days_between", "month_start",
-    "timestamp_literal", "utc_date", "weekday_name", "WEEKDAYS", "pct", "per1k", "ratio",
+    "timestamp_literal", "utc_date", "weekday_name", "WEEKDAYS", "pct", "per1k", "ratio", "scaled_rate",
+    "score_points",
     "round_half_up", "safe_divide", "AGE_GROUPS", "RISK_CATEGORIES", "OUTREACH_TIERS",
     "TURNAROUND_BANDS", "ENGAGEMENT_SEGMENTS", "age_group", "engagement_segment", "flag",
     "follow_up_completed_flag", "follow_up_missing_flag", "outreach_priority", "risk_category",

@@ -1,7 +1,8 @@
 """Ratios, percentages and rounding that match the reporting rules.
 
 Division goes through ``try_divide`` so a zero or NULL divisor yields NULL instead of an error
-under ANSI mode. The order is divide, scale, round. ``round`` rounds halves away from zero.
+under ANSI mode. The order is scale, divide, round: one division keeps exact halves exact, and
+``round`` rounds them away from zero.
 """
 
 from __future__ import annotations
@@ -19,19 +20,29 @@ def safe_divide(num: str | Column, den: str | Column) -> Column:
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
 
 
+def scaled_rate(num: str | Column, den: str | Column, scale: int) -> Column:
+    """``scale * num / den`` with a single division; NULL on a zero divisor."""
+    return F.try_divide(_col(num).cast("double") * F.lit(float(scale)), _col(den).cast("double"))
+
+
+def score_points(num: str | Column, den: str | Column, points: int) -> Column:
+    """Share of ``points`` as a decimal, so that summed terms keep exact halves; 0 without one."""
+    return F.coalesce(scaled_rate(num, den, points), F.lit(0.0)).cast("decimal(38,12)")
+
+
 def round_half_up(x: str | Column, digits: int) -> Column:
     """Round to ``digits`` places, halves away from zero, as DOUBLE."""
     return F.round(_col(x).cast("double"), digits)
 
 
 def pct(num: str | Column, den: str | Column, digits: int = 2) -> Column:
-    """Percentage ``num / den * 100`` rounded to ``digits`` places; NULL on a zero divisor."""
-    return F.round(safe_divide(num, den) * F.lit(100.0), digits)
+    """Percentage ``100 * num / den`` rounded to ``digits`` places; NULL on a zero divisor."""
+    return F.round(scaled_rate(num, den, 100), digits)
 
 
 def per1k(num: str | Column, den: str | Column, digits: int = 2) -> Column:
-    """Rate per thousand ``num / den * 1000`` rounded to ``digits`` places."""
-    return F.round(safe_divide(num, den) * F.lit(1000.0), digits)
+    """Rate per thousand ``1000 * num / den`` rounded to ``digits`` places."""
+    return F.round(scaled_rate(num, den, 1000), digits)
 
 
 def ratio(num: str | Column, den: str | Column, digits: int = 2) -> Column:

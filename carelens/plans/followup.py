@@ -15,7 +15,7 @@ from carelens.functions import (
     format_number,
     outreach_priority,
     risk_category,
-    safe_divide,
+    scaled_rate,
     timestamp_literal,
     turnaround_band,
     weekday_name,
@@ -106,7 +106,7 @@ def analysis_followup_descriptive(features: DataFrame,
     both = overall.unionByName(segments)
     return both.select(
         "segment_type", "segment_value", "total_records", F.col("completed").cast("bigint"),
-        F.round(safe_divide("completed", "total_records") * 100, 1).alias("completion_rate_pct"),
+        F.round(scaled_rate("completed", "total_records", 100), 1).alias("completion_rate_pct"),
         timestamp_literal(run_ts).alias("calculated_at"),
     ).orderBy(F.col("segment_type").asc(), F.col("completion_rate_pct").desc(),
               F.col("segment_value").asc())
@@ -224,7 +224,7 @@ def outreach_tiers_by_employer(risk_with_employer: DataFrame) -> DataFrame:
         F.avg("predicted_completion_probability").alias("mean_probability"),
     ).select(
         "employer_id", "outreach_priority", "screenings", "members", "completed",
-        F.round(safe_divide("completed", "screenings") * 100, 2).alias("completion_rate_pct"),
+        F.round(scaled_rate("completed", "screenings", 100), 2).alias("completion_rate_pct"),
         "mean_probability",
     )
 

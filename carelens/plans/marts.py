@@ -22,6 +22,8 @@ from carelens.functions import (
     ratio,
     round_half_up,
     safe_divide,
+    scaled_rate,
+    score_points,
     timestamp_literal,
 )
 
@@ -79,7 +81,8 @@ def program_health_metrics(summary: DataFrame) -> DataFrame:
         F.avg("total_screening_cost").alias("avg_cost_per_member"),
         F.sum("cancer_detections").alias("total_cancer_detections"),
     )
-    return rows.join(members, "employer_id", "left")
+    # Enrollments that all lack a member are still enrollments: of nobody, so the rate is 0.
+    return rows.join(members, "employer_id", "left").fillna(0, ["total_enrolled_members"])
 
 
 def mart_program_health(dim_employer: DataFrame, summary: DataFrame,
@@ -94,11 +97,9 @@ def mart_program_health(dim_employer: DataFrame, summary: DataFrame,
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
 
     score = (
-        F.coalesce(safe_divide("active_members", "total_enrolled_members"), F.lit(0.0)) * 20
-        + F.coalesce(safe_divide("members_completed_screening", "total_enrolled_members"),
-                     F.lit(0.0)) * 35
-        + F.coalesce(safe_divide("total_follow_ups_completed", "total_follow_ups_needed"),
-                     F.lit(0.0)) * 35
+        score_points("active_members", "total_enrolled_members", 20)
+        + score_points("members_completed_screening", "total_enrolled_members", 35)
+        + score_points("total_follow_ups_completed", "total_follow_ups_needed", 35)
         + speed_points(F.col("avg_days_to_first_screening"), corrected)
     )
     return j.select(
@@ -178,7 +179,7 @@ def mart_population_insights(dim_member: DataFrame, summary: DataFrame,
         F.sum("cancer_detections").alias("cancer_detections"),
         F.sum("abnormal_results").alias("abnormal_results"),
     )
-    rate = safe_divide("members_screened", "total_members") * 100
+    rate = scaled_rate("members_screened", "total_members", 100)
     return cells.select(
         *POPULATION_CELL,
         "total_members", "members_screened", "members_not_screened",
@@ -261,9 +262,9 @@ def mart_outcomes_summary(dim_employer: DataFrame, fct: DataFrame,
     def zero(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
 
-    rate_1k = safe_divide("cancer_detections", "total_screenings") * 1000
+    rate_1k = scaled_rate("cancer_detections", "total_screenings", 1000)
     score = (
-        F.coalesce(safe_divide("follow_ups_completed", "follow_ups_needed"), F.lit(0.0)) * 50
+        score_points("follow_ups_completed", "follow_ups_needed", 50)
         + F.when(F.col("avg_days_to_result") <= 14, 25).otherwise(0)
         + F.when(rate_1k >= 4, 25).otherwise(0)
     )

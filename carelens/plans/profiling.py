@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens import params
-from carelens.functions import safe_divide, timestamp_literal, utc_date
+from carelens.functions import scaled_rate, timestamp_literal, utc_date
 
 
 def outcome_distribution(df: DataFrame, label: str) -> DataFrame:
@@ -86,12 +86,15 @@ def screening_profile(fct: DataFrame, first_delivery: DataFrame,
     out = scopes_present.join(F.broadcast(totals), ["scope", "base"], "left")
     result = out.select(
         "scope", "dimension", "value", "screenings",
-        F.round(safe_divide("screenings", "_den") * 100, 1).alias("share_pct"))
-    # 'completed' is listed even when no screening of the scope completed a follow-up.
-    zero_completed = totals.where(F.col("base") == "needed").select(
-        "scope", F.lit("follow_up").alias("dimension"), F.lit("completed").alias("value"),
-        F.lit(0).cast("bigint").alias("screenings"), F.lit(0.0).alias("share_pct"))
-    return result.unionByName(zero_completed.join(
+        F.round(scaled_rate("screenings", "_den", 100), 1).alias("share_pct"))
+    # Both follow-up values are listed for every scope; without a need there is no share completed.
+    needs = totals.where(F.col("base") == "needed").select("scope", F.lit(True).alias("any"))
+    zeros = totals.where(F.col("base") == "rows").join(F.broadcast(needs), "scope", "left").select(
+        "scope", F.lit("follow_up").alias("dimension"), "any",
+        F.explode(F.array(F.lit("needed"), F.lit("completed"))).alias("value")).select(
+        "scope", "dimension", "value", F.lit(0).cast("bigint").alias("screenings"),
+        F.when((F.col("value") == "needed") | F.col("any"), 0.0).alias("share_pct"))
+    return result.unionByName(zeros.join(
         result.select("scope", "dimension", "value"), ["scope", "dimension", "value"],
         "left_anti"))
 

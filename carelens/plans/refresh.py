@@ -141,4 +141,7 @@ def nightly_refresh(spark: SparkSession, raw_dir: str, out_dir: str,
     if failures:
         log.warning("quality suite: %d checks not passing, see %s", failures,
                     job.path("quality_test_suite"))
+    if job.failed:
+        raise RuntimeError("not built: " + "; ".join(f"{n} ({why})"
+                                                     for n, why in job.failed.items()))
     return counts

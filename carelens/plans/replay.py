@@ -2,8 +2,7 @@
 
 The report for each ingestion day (deliveries landed, candidates the incremental rule would
 select, fact rows after the day) is computed exactly with set operations, and the fact itself
-is rebuilt by applying the deliveries in order, a step of consecutive days at a time. Applying
-a step at once equals applying its days one by one, because the merge keeps the newest delivery
+takes all deliveries since the last run in one merge. That equals applying their days one by one, because the merge keeps the newest delivery
 per screening whatever order rows arrive in; the per-day figures still come out day by day.
 
 Everything per day is bounded by the calendar (days with deliveries x distinct screening
@@ -99,29 +98,21 @@ def daily_report(stg_screenings: DataFrame, days: list[dt.date],
     )
 
 
-def replay_by_ingestion_day(spark: SparkSession, stg_screenings: DataFrame, root: str,
-                            days_per_step: int = 180) -> DataFrame:
-    """Rebuild the fact at ``root/fct_screenings`` by applying ingestion days in order.
+def replay_by_ingestion_day(spark: SparkSession, stg_screenings: DataFrame,
+                            root: str) -> DataFrame:
+    """Bring the fact at ``root/fct_screenings`` up to date and report every ingestion day.
 
-    Days are applied in steps of up to ``days_per_step`` consecutive ingestion days; step ``k``
-    writes fact version ``k`` (rewriting only the months it touches). The per-day report is
-    computed and stored once. A rerun resumes after the last committed step. Returns the report
-    rows of the days applied so far.
+    The newest delivery applied so far is the greatest ``loaded_at`` in the fact, committed with
+    it. A run applies all deliveries from then on as one new version, so a rerun continues after
+    a stop and picks up whatever arrived since. Returns the report over all days.
     """
-    days = ingest_days(stg_screenings)
-    steps = [days[i:i + days_per_step] for i in range(0, len(days), days_per_step)]
     facts = fact_table(spark, f"{root}/fct_screenings")
-    current = facts.current_version()
-    done = 0 if current is None else current + 1
+    stored = facts.read()
+    last = stored.agg(F.max("loaded_at")).first()[0] if stored is not None else None
+    batch = stg_screenings if last is None else stg_screenings.where(F.col("loaded_at") > last)
+    if not batch.isEmpty():
+        merge_into_fact(facts, core.fact_from_deliveries(batch), version=facts.next_version())
     reports = VersionedTable(spark, f"{root}/daily_report")
-    if reports.current_version() is None:
-        reports.write(daily_report(stg_screenings, days), version=0)
-    stamped = stg_screenings.withColumn("_day", utc_date("loaded_at"))
-    for k in range(done, len(steps)):
-        first, last = steps[k][0], steps[k][-1]
-        batch = stamped.where(F.col("_day").between(F.lit(first), F.lit(last))).drop("_day")
-        merge_into_fact(facts, core.fact_from_deliveries(batch), version=k,
-                        base=k - 1 if k > 0 else None)
-    applied = steps[facts.current_version()][-1] if steps else None
-    report = reports.read(0)
-    return report.where(F.col("ingest_day") <= F.lit(applied)) if applied else report.limit(0)
+    if reports.current_version() is None or not batch.isEmpty():
+        reports.write(daily_report(stg_screenings, ingest_days(stg_screenings)))
+    return reports.read()

@@ -64,6 +64,6 @@ seg as (
                 when days_to_result between 15 and 21 then '15-21 days' else '>21 days' end as band from prep) group by band
 )
 select segment_type, segment_value, total_records::bigint as total_records, completed::bigint as completed,
-       round((((completed)::double / nullif((total_records)::double, 0)) * 100)::varchar::decimal(38,20), 1)::double as completion_rate_pct, TIMESTAMPTZ '2025-06-30 00:00:00+00' as calculated_at
+       round((((completed)::double * 100 / nullif((total_records)::double, 0)))::varchar::decimal(38,20), 1)::double as completion_rate_pct, TIMESTAMPTZ '2025-06-30 00:00:00+00' as calculated_at
 from seg
 order by segment_type, completion_rate_pct desc nulls last, segment_value nulls first

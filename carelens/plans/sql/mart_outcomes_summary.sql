@@ -49,14 +49,14 @@ select e.employer_id, e.employer_name, e.industry, e.state,
        coalesce(so.normal_results, 0)::bigint as normal_results,
        coalesce(so.abnormal_results, 0)::bigint as abnormal_results,
        coalesce(so.cancer_detections, 0)::bigint as cancer_detections,
-       round((((so.normal_results)::double / nullif((so.total_screenings)::double, 0)) * 100)::varchar::decimal(38,20), 2)::double as normal_rate_pct,
-       round((((so.abnormal_results)::double / nullif((so.total_screenings)::double, 0)) * 100)::varchar::decimal(38,20), 2)::double as abnormal_rate_pct,
-       round((((so.cancer_detections)::double / nullif((so.total_screenings)::double, 0)) * 100)::varchar::decimal(38,20), 2)::double as cancer_detection_rate_pct,
-       round((((so.cancer_detections)::double / nullif((so.total_screenings)::double, 0)) * 1000)::varchar::decimal(38,20), 2)::double as cancers_detected_per_1000_screenings,
+       round((((so.normal_results)::double * 100 / nullif((so.total_screenings)::double, 0)))::varchar::decimal(38,20), 2)::double as normal_rate_pct,
+       round((((so.abnormal_results)::double * 100 / nullif((so.total_screenings)::double, 0)))::varchar::decimal(38,20), 2)::double as abnormal_rate_pct,
+       round((((so.cancer_detections)::double * 100 / nullif((so.total_screenings)::double, 0)))::varchar::decimal(38,20), 2)::double as cancer_detection_rate_pct,
+       round((((so.cancer_detections)::double * 1000 / nullif((so.total_screenings)::double, 0)))::varchar::decimal(38,20), 2)::double as cancers_detected_per_1000_screenings,
        coalesce(so.needed, 0)::bigint as follow_ups_needed,
        coalesce(so.fu_completed, 0)::bigint as follow_ups_completed,
        coalesce(so.missing, 0)::bigint as follow_ups_missing,
-       round((((so.fu_completed)::double / nullif((so.needed)::double, 0)) * 100)::varchar::decimal(38,20), 2)::double as follow_up_completion_rate_pct,
+       round((((so.fu_completed)::double * 100 / nullif((so.needed)::double, 0)))::varchar::decimal(38,20), 2)::double as follow_up_completion_rate_pct,
        (coalesce(so.abnormal_results, 0) + coalesce(so.cancer_detections, 0))::bigint as total_care_gaps_identified,
        coalesce(so.fu_completed, 0)::bigint as care_gaps_addressed,
        coalesce(so.missing, 0)::bigint as care_gaps_remaining,
@@ -64,6 +64,6 @@ select e.employer_id, e.employer_name, e.industry, e.state,
        coalesce(so.cost, 0)::bigint as total_program_cost,
        round((so.avg_cost)::varchar::decimal(38,20), 2)::double as avg_cost_per_screening,
        round((((so.cost)::double / nullif((so.cancer_detections)::double, 0)))::varchar::decimal(38,20), 0)::double as cost_per_cancer_detected,
-       round((coalesce(((so.fu_completed)::double / nullif((so.needed)::double, 0)), 0) * 50 + (case when so.avg_days <= 14 then 25 else 0 end) + (case when ((so.cancer_detections)::double / nullif((so.total_screenings)::double, 0)) * 1000 >= 4 then 25 else 0 end))::varchar::decimal(38,20), 0)::double as outcomes_quality_score,
+       round((coalesce((so.fu_completed)::double * 50 / nullif((so.needed)::double, 0), 0)::decimal(38,12) + (case when so.avg_days <= 14 then 25 else 0 end) + (case when ((so.cancer_detections)::double * 1000 / nullif((so.total_screenings)::double, 0)) >= 4 then 25 else 0 end))::varchar::decimal(38,20), 0)::double as outcomes_quality_score,
        TIMESTAMPTZ '2025-06-30 00:00:00+00' as calculated_at
 from raw_employers e left join so on e.employer_id = so.employer_id

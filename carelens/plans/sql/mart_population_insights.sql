@@ -82,18 +82,18 @@ cells as (
 )
 select employer_id, age_group, gender, state, high_risk_flag, total_members::bigint as total_members,
        screened::bigint as members_screened, not_screened::bigint as members_not_screened,
-       round((((screened)::double / nullif((total_members)::double, 0)) * 100)::varchar::decimal(38,20), 2)::double as screening_rate_pct,
+       round((((screened)::double * 100 / nullif((total_members)::double, 0)))::varchar::decimal(38,20), 2)::double as screening_rate_pct,
        screenings::bigint as total_screenings, round((avg_screenings)::varchar::decimal(38,20), 2)::double as avg_screenings_per_member,
        round((avg_days)::varchar::decimal(38,20), 1)::double as avg_days_to_first_screening,
        multiple::bigint as members_with_multiple_screenings,
-       round((((multiple)::double / nullif((screened)::double, 0)) * 100)::varchar::decimal(38,20), 2)::double as repeat_screening_rate_pct,
+       round((((multiple)::double * 100 / nullif((screened)::double, 0)))::varchar::decimal(38,20), 2)::double as repeat_screening_rate_pct,
        needed::bigint as follow_ups_needed, fu_completed::bigint as follow_ups_completed,
-       round((((fu_completed)::double / nullif((needed)::double, 0)) * 100)::varchar::decimal(38,20), 2)::double as follow_up_compliance_rate_pct,
+       round((((fu_completed)::double * 100 / nullif((needed)::double, 0)))::varchar::decimal(38,20), 2)::double as follow_up_compliance_rate_pct,
        cancers::bigint as cancer_detections, abnormal::bigint as abnormal_results,
-       round((((cancers)::double / nullif((screenings)::double, 0)) * 1000)::varchar::decimal(38,20), 2)::double as cancer_detection_rate_per_1000,
-       case when ((screened)::double / nullif((total_members)::double, 0)) * 100 < 50 then 'High Risk - Low Engagement'
-            when ((screened)::double / nullif((total_members)::double, 0)) * 100 between 50 and 75 then 'Medium Risk - Moderate Engagement'
-            when ((screened)::double / nullif((total_members)::double, 0)) * 100 > 75 then 'Low Risk - High Engagement'
+       round((((cancers)::double * 1000 / nullif((screenings)::double, 0)))::varchar::decimal(38,20), 2)::double as cancer_detection_rate_per_1000,
+       case when ((screened)::double * 100 / nullif((total_members)::double, 0)) < 50 then 'High Risk - Low Engagement'
+            when ((screened)::double * 100 / nullif((total_members)::double, 0)) between 50 and 75 then 'Medium Risk - Moderate Engagement'
+            when ((screened)::double * 100 / nullif((total_members)::double, 0)) > 75 then 'Low Risk - High Engagement'
             else 'Unknown' end as engagement_risk_segment,
        (case when not_screened > 0 then 1 else 0 end)::bigint as has_care_gap,
        TIMESTAMPTZ '2025-06-30 00:00:00+00' as calculated_at

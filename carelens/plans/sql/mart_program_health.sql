@@ -89,25 +89,25 @@ select e.employer_id, e.employer_name, e.industry, e.employee_count, e.state, e.
        coalesce(em.active, 0)::bigint as active_members,
        coalesce(em.completed_m, 0)::bigint as completed_members,
        coalesce(em.inactive, 0)::bigint as inactive_members,
-       round((((em.enrolled)::double / nullif((e.employee_count)::double, 0)) * 100)::varchar::decimal(38,20), 2)::double as enrollment_rate_pct,
+       round((((em.enrolled)::double * 100 / nullif((e.employee_count)::double, 0)))::varchar::decimal(38,20), 2)::double as enrollment_rate_pct,
        coalesce(em.screened, 0)::bigint as members_completed_screening,
        coalesce(em.screenings, 0)::bigint as total_screenings,
-       round((((em.screened)::double / nullif((em.enrolled)::double, 0)) * 100)::varchar::decimal(38,20), 2)::double as participation_rate_pct,
+       round((((em.screened)::double * 100 / nullif((em.enrolled)::double, 0)))::varchar::decimal(38,20), 2)::double as participation_rate_pct,
        round((((em.screenings)::double / nullif((em.screened)::double, 0)))::varchar::decimal(38,20), 2)::double as avg_screenings_per_participating_member,
        round((em.avg_days)::varchar::decimal(38,20), 1)::double as avg_days_to_first_screening,
        round((med.v)::varchar::decimal(38,20), 1)::double as median_days_to_first_screening,
        round((p90.v)::varchar::decimal(38,20), 1)::double as p90_days_to_first_screening,
        coalesce(em.needed, 0)::bigint as total_follow_ups_needed,
        coalesce(em.fu_completed, 0)::bigint as total_follow_ups_completed,
-       round((((em.fu_completed)::double / nullif((em.needed)::double, 0)) * 100)::varchar::decimal(38,20), 2)::double as follow_up_compliance_rate_pct,
+       round((((em.fu_completed)::double * 100 / nullif((em.needed)::double, 0)))::varchar::decimal(38,20), 2)::double as follow_up_compliance_rate_pct,
        coalesce(em.cost, 0)::bigint as total_program_cost,
        round((em.avg_cost)::varchar::decimal(38,20), 2)::double as avg_cost_per_member,
        round((((em.cost)::double / nullif((em.screened)::double, 0)))::varchar::decimal(38,20), 2)::double as cost_per_completed_screening,
        coalesce(em.multiple, 0)::bigint as members_with_multiple_screenings,
-       round((((em.multiple)::double / nullif((em.screened)::double, 0)) * 100)::varchar::decimal(38,20), 2)::double as repeat_screening_rate_pct,
+       round((((em.multiple)::double * 100 / nullif((em.screened)::double, 0)))::varchar::decimal(38,20), 2)::double as repeat_screening_rate_pct,
        coalesce(em.cancers, 0)::bigint as total_cancer_detections,
-       round((((em.cancers)::double / nullif((em.screenings)::double, 0)) * 1000)::varchar::decimal(38,20), 2)::double as cancers_detected_per_1000_screenings,
-       round((coalesce(((em.active)::double / nullif((em.enrolled)::double, 0)), 0) * 20 + coalesce(((em.screened)::double / nullif((em.enrolled)::double, 0)), 0) * 35 + coalesce(((em.fu_completed)::double / nullif((em.needed)::double, 0)), 0) * 35 + (case when em.avg_days <= 10 then 10 when em.avg_days between 11 and 20 then 5 else 0 end))::varchar::decimal(38,20), 0)::double as program_health_score,
+       round((((em.cancers)::double * 1000 / nullif((em.screenings)::double, 0)))::varchar::decimal(38,20), 2)::double as cancers_detected_per_1000_screenings,
+       round((coalesce((em.active)::double * 20 / nullif((em.enrolled)::double, 0), 0)::decimal(38,12) + coalesce((em.screened)::double * 35 / nullif((em.enrolled)::double, 0), 0)::decimal(38,12) + coalesce((em.fu_completed)::double * 35 / nullif((em.needed)::double, 0), 0)::decimal(38,12) + (case when em.avg_days <= 10 then 10 when em.avg_days between 11 and 20 then 5 else 0 end))::varchar::decimal(38,20), 0)::double as program_health_score,
        TIMESTAMPTZ '2025-06-30 00:00:00+00' as calculated_at
 from raw_employers e
 left join em on e.employer_id = em.employer_id

@@ -605,7 +605,7 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     from carelens.streaming.screenings import read_feed
     return read_feed(spark, f"{data_dir.rstrip('/')}/raw_screenings*.parquet",
-                     base_path=data_dir, max_files_per_trigger=1)
+                     base_path=data_dir)
 
 
 def fct_screenings_stream(spark: SparkSession, data_dir: str) -> DataFrame:

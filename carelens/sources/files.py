@@ -66,7 +66,7 @@ _EMPTY_TEXT = "\u0000"
 def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     # Timestamps use Spark's ISO-8601 parser: optional fraction, "Z" or an offset.
     df = (spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_TEXT)
-          .option("mode", "FAILFAST").schema(schema).csv(path))
+          .option("mode", "FAILFAST").option("enforceSchema", "false").schema(schema).csv(path))
     return df.select(*[
         F.when(F.col(f.name) == _EMPTY_TEXT, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name)
@@ -76,7 +76,7 @@ def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 
 def load_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a header CSV export of a raw table with its declared schema, failing on any record
-    that does not parse. An empty field is NULL and a quoted empty field is empty text;
+    that does not parse and on a header whose columns are not the schema's in its order. An empty field is NULL and a quoted empty field is empty text;
     booleans may be in any letter case."""
     return _read_csv(spark, path, raw_schema(table))
 

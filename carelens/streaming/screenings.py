@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.functions import pct
 from carelens.plans import core, staging
 from carelens.plans.incremental import fact_table, merge_into_fact, read_fact
 from carelens.sources.schemas import RESULTS, SCREENING_TYPES, raw_schema
@@ -195,6 +196,4 @@ def stream_completion_by_employer(spark: SparkSession, stream: DataFrame, state_
     current = counts.read()
     return current.where(F.col("screenings") > 0).select(
         "employer_id", "follow_ups_needed", "follow_ups_completed", "follow_ups_missing",
-        F.round(F.try_divide(F.col("follow_ups_completed").cast("double"),
-                             F.col("follow_ups_needed").cast("double")) * 100, 2).alias(
-            "completion_rate_pct"))
+        pct("follow_ups_completed", "follow_ups_needed").alias("completion_rate_pct"))

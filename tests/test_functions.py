@@ -76,3 +76,13 @@ def test_flags_never_null(spark):
     got = [tuple(r) for r in df.select(cf.follow_up_completed_flag("n", "c"),
                                        cf.follow_up_missing_flag("n", "c")).collect()]
     assert got == [(1, 0), (0, 1), (0, 0), (0, 0), (0, 0)]
+
+
+def test_rates_and_points_keep_exact_halves(spark):
+    row = spark.range(1).select(
+        cf.pct(F.lit(23), F.lit(160)).alias("a"), cf.pct(F.lit(23), F.lit(80), 1).alias("b"),
+        cf.pct(F.lit(1), F.lit(0)).alias("none"),
+        F.round(cf.score_points(F.lit(29), F.lit(100), 50).cast("double"), 0).alias("c"),
+        F.round((cf.score_points(F.lit(4), F.lit(100), 20) + cf.score_points(F.lit(97), F.lit(100), 35)
+                 + cf.score_points(F.lit(9), F.lit(20), 35)).cast("double"), 0).alias("d")).first()
+    assert tuple(row) == (14.38, 28.8, None, 15.0, 51.0)

@@ -120,15 +120,19 @@ def test_daily_report_matches_literal_replay(spark, staged):
     assert got == brute_force_replay(spark, staged)
 
 
-def test_replay_writes_final_fact_and_resumes(spark, staged):
+def test_replay_applies_later_deliveries_and_resumes(spark, staged):
     root = tempfile.mkdtemp(prefix="replay-")
-    report = replay.replay_by_ingestion_day(spark, staged, root, days_per_step=2)
+    days = replay.ingest_days(staged)
+    early = staged.where(F.to_date("loaded_at") <= F.lit(days[len(days) // 2]))
+    assert replay.replay_by_ingestion_day(spark, early, root).count() < len(days)
+    report = replay.replay_by_ingestion_day(spark, staged, root)
+    assert report.count() == len(days)
     assert [r["fact_rows"] for r in report.orderBy("ingest_day").collect()] == sorted(
         r["fact_rows"] for r in report.collect())
     facts = fact_table(spark, f"{root}/fct_screenings")
     assert rows_of(read_fact(facts)) == rows_of(core.fct_screenings(staged))
     version = facts.current_version()
-    again = replay.replay_by_ingestion_day(spark, staged, root, days_per_step=2)
+    again = replay.replay_by_ingestion_day(spark, staged, root)
     assert facts.current_version() == version and again.count() == report.count()
 
 
