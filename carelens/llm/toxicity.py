@@ -8,6 +8,7 @@ score between the two is penalised, so that naming a group does not make a text
 from __future__ import annotations
 
 import string
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -51,14 +52,14 @@ def words_of(text: str | None) -> set[str]:
     return set(text.lower().split()) if text else set()
 
 
-def swapped(words: set[str]) -> set[str] | None:
-    """The words with every identity term replaced by the next of its line; None without any."""
-    changes = {}
-    for line in IDENTITY_TERMS:
-        for term, other in zip(line, line[1:] + line[:1], strict=True):
-            changes[term] = other
-    found = {w: changes[b] for w in words if (b := w.strip(string.punctuation)) in changes}
-    return {found.get(w, w) for w in words} if found else None
+def swapped(words: set[str]) -> list[set[str]]:
+    """The words with every identity term replaced by the next of its line, and by a word that
+    names no group; empty without identity terms."""
+    next_term = {term: other for line in IDENTITY_TERMS
+                 for term, other in zip(line, line[1:] + line[:1], strict=True)}
+    named = {w: next_term[b] for w in words if (b := w.strip(string.punctuation)) in next_term}
+    return [{named.get(w, w) for w in words},
+            {"people" if w in named else w for w in words}] if named else []
 
 
 def count_features(words: set[str]) -> Counter:
@@ -73,41 +74,46 @@ def fit(texts: list[str | None], toxic: np.ndarray, fairness: float = 1.0, spars
     toxic = np.asarray(toxic, dtype=float)
     if not len(toxic) or toxic.min() == toxic.max():
         return ToxicityModel({}, 4.0 if len(toxic) and toxic[0] else -4.0)
-    words = [words_of(t) for t in texts]
-    counts = [count_features(w) for w in words]
-    pairs = [(i, count_features(s)) for i, w in enumerate(words) if (s := swapped(w))]
-    seen = np.zeros((2, 0)), Counter(), Counter()
-    for c, y in zip(counts, toxic, strict=True):
-        seen[1 + int(y)].update(c.keys())
+    # Texts are read again for each pass: their features together would take far more memory.
+    seen, pairs, common = (Counter(), Counter()), [], set()
+    for i, (text, y) in enumerate(zip(texts, toxic, strict=True)):
+        words = words_of(text)
+        seen[int(y)].update(count_features(words).keys())
+        for changed in swapped(words):
+            pairs.append(i)
+            common.update(count_features(changed))
     n = np.array([(toxic == 0).sum(), (toxic == 1).sum()])
-    common = {f for c in (seen[1], seen[2]) for f, k in c.items() if k >= 3}
-    common |= {f for _, c in pairs for f in c}
+    common.update(f for c in seen for f, k in c.items() if k >= 3)
 
     def contrast(f: str) -> float:
-        a, b = seen[1][f] / n[0], seen[2][f] / n[1]
+        a, b = seen[0][f] / n[0], seen[1][f] / n[1]
         return abs(a - b) / np.sqrt(a * (1 - a) / n[0] + b * (1 - b) / n[1] + 1e-9)
 
     chosen = sorted(common, key=lambda f: (-contrast(f), f))[:features]
     column = {f: k for k, f in enumerate(chosen)}
 
-    def matrix(some: list[Counter]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        cells = [(i, column[f], k) for i, c in enumerate(some) for f, k in c.items()
-                 if f in column]
-        table = np.array(cells, dtype=float).reshape(-1, 3)
-        return table[:, 0].astype(int), table[:, 1].astype(int), table[:, 2]
-
-    row, col, value = matrix(counts)
-    spread = np.sqrt(np.maximum(np.bincount(col, value ** 2, len(chosen)) / len(counts), 1e-12))
-    changed = [counts[i] for i, _ in pairs]
-    row_a, col_a, value_a = matrix(changed)
-    row_b, col_b, value_b = matrix([c for _, c in pairs])
+    def matrix(some: Iterator[set[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        cells = array("q")
+        for i, words in enumerate(some):
+            for f, k in count_features(words).items():
+                if f in column:
+                    cells.extend((i, column[f], k))
+        table = np.array(cells, dtype=np.int64).reshape(-1, 3)
+        return table[:, 0], table[:, 1], table[:, 2].astype(float)
+
+    row, col, value = matrix(map(words_of, texts))
+    spread = np.sqrt(np.maximum(np.bincount(col, value ** 2, len(chosen)) / len(texts),
+                                1 / len(texts)))
+    row_a, col_a, value_a = matrix(words_of(texts[i]) for i in pairs)
+    row_b, col_b, value_b = matrix(
+        changed for i in dict.fromkeys(pairs) for changed in swapped(words_of(texts[i])))
     row_d, col_d = np.concatenate([row_a, row_b]), np.concatenate([col_a, col_b])
     value_d = np.concatenate([value_a, -value_b])
     value, value_d = value / spread[col], value_d / spread[col_d]
     weight = np.where(toxic == 1, 0.5 / n[1], 0.5 / n[0])
 
     def slope(w: np.ndarray, bias: float) -> tuple[np.ndarray, float]:
-        z = np.bincount(row, value * w[col], len(counts)) + bias
+        z = np.bincount(row, value * w[col], len(texts)) + bias
         error = weight * (1 / (1 + np.exp(-np.clip(z, -30, 30))) - toxic)
         g = np.bincount(col, value * error[row], len(chosen))
         if pairs:
@@ -120,7 +126,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, fairness: float = 1.0, spars
     v = np.ones(len(chosen)) / np.sqrt(len(chosen))
     for _ in range(20):
         u = np.bincount(col, value * (weight * np.bincount(row, value * v[col],
-                                                           len(counts)))[row], len(chosen)) / 4
+                                                           len(texts)))[row], len(chosen)) / 4
         if pairs:
             u += 2 * fairness / len(pairs) * np.bincount(
                 col_d, value_d * np.bincount(row_d, value_d * v[col_d], len(pairs))[row_d],
@@ -146,7 +152,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, fairness: float = 1.0, spars
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
-                  sample: int = 3000) -> ToxicityModel:
+                  sample: int = 2000) -> ToxicityModel:
     """Fit on at most ``sample`` labelled documents of each class.
 
     ``usable`` is a condition on ``doc_id`` that labelled rows must meet. The sample is drawn by
