@@ -50,7 +50,7 @@ class TextEncoder:
         chunks = [t.split() if t and i not in whole else [] for i, t in enumerate(texts)]
         if len(self._words) > self._remembered:
             self._words.clear()
-        self._learn(list(set().union(*chunks) - self._words.keys()))
+        self._learn([w for w in set().union(*chunks) if w not in self._words])
         look = self._words.__getitem__
         return [whole.get(i) or b"".join(map(look, c)) for i, c in enumerate(chunks)]
 

@@ -226,7 +226,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None,
                 if len(known) > remembered:
                     known.clear()
                     table = table[:0]
-                new = list(set().union(*texts) - known.keys())
+                new = [w for w in set().union(*texts) if w not in known]
                 if new:
                     sums = np.zeros((len(new), len(model.languages) + 1), np.float32)
                     lettered = [k for k, w in enumerate(new) if any(map(str.isalpha, w))]

@@ -181,8 +181,9 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, remembered: int = 1_0
             logits = []
             for text in batch.column(1):
                 words = words_of(text.as_py())
-                for word in words - known.keys():
-                    known[word] = model.word(word)
+                for word in words:
+                    if word not in known:
+                        known[word] = model.word(word)
                 logits.append(sum(map(known.__getitem__, words)))
                 if len(known) > remembered:
                     known.clear()

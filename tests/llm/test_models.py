@@ -41,10 +41,11 @@ def test_recurrent_gradients_match_differences():
 
 
 def test_naming_a_group_is_not_toxic():
-    """Insults in the training texts mostly come with one group's name; the penalty undoes that."""
+    """Many toxic training texts have one group's name as their only sign; the penalty undoes
+    that. Texts made up for the test."""
     base = [f"people went to place{i} and saw thing{i % 7} there" for i in range(200)]
     toxic = np.array([i % 2 for i in range(200)])
-    texts = [t + (" muslim idiot" if y and i % 3 else " idiot" if y else "")
+    texts = [t + (" muslim" if y and i % 3 == 0 else " idiot" if y else "")
              for i, (t, y) in enumerate(zip(base, toxic, strict=True))]
     plain, fair = (toxicity.fit(texts, toxic, fairness=f) for f in (0.0, 5.0))
     assert fair.word("muslim") < 0.5 * plain.word("muslim") + 1e-9
