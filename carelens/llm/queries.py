@@ -75,6 +75,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score")
 
 
+def _count_kind(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets per document, from one scan of each distinct text."""
     space = Workspace(spark, "secrets")
@@ -82,8 +86,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     ledger = space.store(scan_unseen(versions), "ledger")
     told = F.coalesce(F.array_join(F.transform("spans", lambda s: F.concat_ws(
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","), F.lit(""))
-    counts = [F.size(F.filter("spans", lambda s, k=rule.kind: s["kind"] == k)).cast("long")
-              .alias(f"n_{rule.kind}") for rule in RULES]
+    counts = [_count_kind(rule.kind).alias(f"n_{rule.kind}") for rule in RULES]
     return (findings(versions, ledger).withColumn("told", told)
             .select("doc_id", *counts, F.sha2("told", 256).alias("base_sha256"),
                     F.col("told").alias("spans")))
