@@ -84,14 +84,17 @@ def violations(tables: Mapping[str, DataFrame], check: Check) -> DataFrame:
         return (df.where(c.isNotNull() & ~c.isin(*check.values))
                 .groupBy(check.column).agg(F.count(F.lit(1)).alias("rows")))
     if check.kind == "relationship":
-        parent = tables[check.parent].select(
-            F.col(check.parent_column or check.column).alias("_parent_key")).where(
-            F.col("_parent_key").isNotNull())
-        return df.where(c.isNotNull()).join(
-            parent, c == F.col("_parent_key"), "left_anti")
+        return _without_parent(df.where(c.isNotNull()), tables, check)
     raise ValueError(check.kind)
 
 
+def _without_parent(children: DataFrame, tables: Mapping[str, DataFrame],
+                    check: Check) -> DataFrame:
+    parent = tables[check.parent].select(
+        F.col(check.parent_column or check.column).alias("_parent_key"))
+    return children.join(parent, F.col(check.column) == F.col("_parent_key"), "left_anti")
+
+
 def _status(failures: Column, check: Check) -> Column:
     status = F.when(failures > check.error_above, F.lit(check.severity))
     if check.warn_above is not None:
@@ -132,8 +135,8 @@ def _value_counts(df: DataFrame, value_checks: list[Check]) -> DataFrame:
     listed = df.sparkSession.createDataFrame(
         [(i, ch.table, ch.check_name) for i, ch in enumerate(value_checks)],
         "i int, table_name string, check_name string")
-    # listed has one row per declared check, so broadcasting it is bounded by the suite size
-    joined = F.broadcast(listed).join(failures, "i", "left").select(
+    # failures has at most one row per declared check
+    joined = listed.join(F.broadcast(failures), "i", "left").select(
         "i", "table_name", "check_name",
         F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
     status = None
@@ -148,8 +151,8 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     """One row per check: table_name, check_name, failures, status.
 
     Per table, all row-level checks share one aggregate and all unique / accepted_values
-    checks share one grouped count; each relationship check is one anti join of distinct
-    child keys against distinct parent keys.
+    checks share one grouped count; each relationship check counts the child rows per key and
+    joins only the keys with the parent's.
     """
     parts: list[DataFrame] = []
     row_level: dict[str, list[Check]] = {}
@@ -166,7 +169,10 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     for check in checks:
         if check.kind != "relationship":
             continue
-        counted = violations(tables, check).agg(F.count(F.lit(1)).alias("failures"))
+        keys = (tables[check.table].where(F.col(check.column).isNotNull())
+                .groupBy(check.column).agg(F.count(F.lit(1)).alias("_rows")))
+        counted = _without_parent(keys, tables, check).agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("failures"))
         parts.append(counted.select(F.lit(check.table).alias("table_name"),
                                     F.lit(check.check_name).alias("check_name"),
                                     F.col("failures").cast("bigint").alias("failures"),

@@ -70,6 +70,12 @@ class Build:
             self._fact = core.fct_screenings(self.stg_screenings)
         return self._fact
 
+    def fact(self, *columns: str) -> DataFrame:
+        """A few columns of the screening fact, for results that need no others."""
+        if self._fact is None:
+            return core.fct_screenings(self.stg_screenings, columns)
+        return self._fact.select(*columns)
+
     @cached_property
     def summary(self) -> DataFrame:
         return core.member_enrollment_summary(self.stg_enrollments, self.fct)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,10 +81,17 @@ def latest_deliveries(stg_screenings: DataFrame) -> DataFrame:
     return latest_per_key(stg_screenings, "screening_id", "loaded_at")
 
 
-def fct_screenings(stg_screenings: DataFrame) -> DataFrame:
+def fct_screenings(stg_screenings: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Screening fact rebuilt from all deliveries: one row per screening from its latest
-    delivery, four hashed keys and five 0/1 flags. No dimension lookup, so no join."""
-    return fact_from_deliveries(latest_deliveries(stg_screenings))
+    delivery, four hashed keys and five 0/1 flags. No dimension lookup, so no join.
+
+    With ``columns``, only those fact columns are made: the rest is neither read nor shuffled.
+    """
+    if columns is None:
+        return fact_from_deliveries(latest_deliveries(stg_screenings))
+    rows = fact_from_deliveries(stg_screenings).select(
+        *dict.fromkeys(["screening_id", "loaded_at", *columns]))
+    return latest_per_key(rows, "screening_id", "loaded_at").select(*columns)
 
 
 def member_screening_history(fct: DataFrame) -> DataFrame:

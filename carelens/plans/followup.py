@@ -50,8 +50,8 @@ def followup_features(fct: DataFrame, dim_member: DataFrame,
     ``keep`` adds fact columns (such as ``employer_id``) after the feature columns.
     """
     needed = fct.where(F.col("follow_up_needed"))
-    members = dim_member.select("member_key", "age_group", "gender", "high_risk_flag")
-    j = needed.join(members, "member_key", "inner").withColumn(
+    members = dim_member.select("member_id", "age_group", "gender", "high_risk_flag")
+    j = needed.join(members, "member_id", "inner").withColumn(
         "day_of_week_result_delivered", weekday_name("result_date"))
     label = F.col("follow_up_completed_flag") == 1
     stype = F.col("screening_type")

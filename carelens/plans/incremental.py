@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens import params
 from carelens.functions import month_start, timestamp_literal
-from carelens.operators.ranking import quantile_buckets, running_sum_before
+from carelens.operators.ranking import running_sum_before
 from carelens.operators.upsert import incremental_candidates, target_high_water, upsert_by_key
 from carelens.plans import core
 from carelens.operators.latest import latest_per_key
@@ -97,6 +98,18 @@ def fact_as_of(stg_screenings: DataFrame, as_of_ts: dt.datetime) -> DataFrame:
     return core.fct_screenings(deliveries_until(stg_screenings, as_of_ts))
 
 
+NUMBERING_ORDER = ("screening_date", "member_id", "screening_id")
+
+
+def range_buckets(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_b``, a bucket number that follows ``order``. All order columns take part in the
+    bounds, so that one busy day is spread over many buckets."""
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # stored, because another evaluation would sample other bounds
+    return cut_lineage(df.repartitionByRange(buckets, *order)
+                       .withColumn("_b", F.spark_partition_id()))
+
+
 def append_with_ids(stg_screenings: DataFrame, cutoff: dt.datetime = params.CUTOFF,
                     prefix: str = "SCR", width: int = 11) -> DataFrame:
     """Number screenings first delivered on or after ``cutoff`` after the highest existing
@@ -115,17 +128,15 @@ def append_with_ids(stg_screenings: DataFrame, cutoff: dt.datetime = params.CUTO
     tagged = latest.join(first_seen, "screening_id", "inner")
     existing = core.latest_deliveries(stg_screenings.where(F.col("loaded_at") < bound)).select(
         "screening_id", "member_id", "screening_date")
-    # the new rows feed two actions (split points, then numbering)
+    # the new rows feed two actions (range bounds, then numbering)
     new = cut_lineage(tagged.where(F.col("_first_seen") >= bound).select(
         "screening_id", "member_id", "screening_date"))
     number = F.expr(f"try_cast(substr(screening_id, {len(prefix) + 1}) as decimal(38,0))")
     # the highest existing number is one value; it is read once and used as a literal
     top = existing.where(F.col("screening_id").startswith(prefix)).agg(
         F.coalesce(F.max(number), F.lit(0)).cast("long").alias("_top")).first()["_top"]
-    keyed = new.withColumn("_d", F.unix_date("screening_date").cast("double"))
-    bucketed = quantile_buckets(keyed, "_d", "_b")
-    ranked = running_sum_before(bucketed, ["screening_date", "member_id", "screening_id"],
-                                F.lit(1), "_b", "_rank")
+    ranked = running_sum_before(range_buckets(new, NUMBERING_ORDER), NUMBERING_ORDER, F.lit(1),
+                                "_b", "_rank")
     numbered = ranked.select(
         F.format_string(f"{prefix}%0{width}d",
                         (F.lit(top) + F.col("_rank").cast("long") + 1)).alias("screening_id"),
@@ -168,13 +179,20 @@ def publish_fact_by_month(spark: SparkSession, fact: DataFrame, root: str,
     )
 
 
+#: Summary columns copied from an enrollment, and their names there.
+ENROLLMENT_VALUES = {"enrollment_id": "enrollment_id", "member_id": "member_id",
+                     "employer_id": "employer_id", "enrollment_date": "enrollment_date",
+                     "enrollment_channel": "enrollment_channel", "enrollment_status": "status"}
+
+
 def refresh_summary(spark: SparkSession, old_summary: DataFrame, stg_enrollments: DataFrame,
                     new_fact: DataFrame, old_fact: DataFrame, since: dt.datetime) -> DataFrame:
-    """Recompute only enrollments of members whose fact rows changed since ``since``.
+    """Recompute only new and changed enrollments and those of members whose fact rows changed.
 
     Touched members: those of fact rows loaded after ``since``, plus the members those
     screenings belonged to before (a corrected member id moves a screening between members).
-    Their enrollment rows are rebuilt from the new fact; every other row is kept as it was.
+    Their enrollment rows, and rows that the old summary lacks or holds with other values, are
+    rebuilt from the new fact; every other row is kept as it was.
     """
     changed = new_fact.where(F.col("loaded_at") > timestamp_literal(since)).select(
         "screening_id", "member_id")
@@ -183,10 +201,16 @@ def refresh_summary(spark: SparkSession, old_summary: DataFrame, stg_enrollments
     touched = changed.select("member_id").union(
         before.select(F.col("_old_member").alias("member_id"))).where(
         F.col("member_id").isNotNull()).distinct()
-    enrollments = stg_enrollments.join(touched, "member_id", "left_semi")
-    history = core.member_screening_history(
-        new_fact.join(touched, "member_id", "left_semi"))
+    known = old_summary.select(*[F.col(c).alias(f"_{c}") for c in ENROLLMENT_VALUES])
+    same = [F.col("enrollment_id") == F.col("_enrollment_id")] + [
+        F.col(now).eqNullSafe(F.col(f"_{c}")) for c, now in ENROLLMENT_VALUES.items()]
+    stale = cut_lineage(
+        stg_enrollments.join(known, same, "left_anti").select("enrollment_id", "member_id").union(
+            stg_enrollments.join(touched, "member_id", "left_semi")
+            .select("enrollment_id", "member_id")).distinct())
+    enrollments = stg_enrollments.join(stale, "enrollment_id", "left_semi")
+    history = core.member_screening_history(new_fact.join(stale, "member_id", "left_semi"))
     rebuilt = core.summarize_enrollments(enrollments, history)
-    kept = old_summary.join(touched, "member_id", "left_anti").select(*old_summary.columns)
+    kept = old_summary.join(stale, "enrollment_id", "left_anti").select(*old_summary.columns)
     return kept.unionByName(rebuilt.select(*old_summary.columns))
 

@@ -142,16 +142,16 @@ def mart_population_insights(dim_member: DataFrame, summary: DataFrame,
                              run_ts: dt.datetime = params.RUN_TS) -> DataFrame:
     """Screening rate, engagement segment and care gap per employer and demographic cell.
 
-    Enrollment rows join the member dimension on ``member_key`` (unknown members drop); the
+    Enrollment rows join the member dimension on ``member_id`` (unknown members drop); the
     employer is the enrollment's, the demographics the member's. NULLs form their own cells.
     """
-    members = dim_member.select("member_key", "age_group", "gender", "state", "high_risk_flag")
+    members = dim_member.select("member_id", "age_group", "gender", "state", "high_risk_flag")
     rows = summary.select(
-        "member_key", "employer_id", "member_id", "has_completed_screening",
+        "employer_id", "member_id", "has_completed_screening",
         "multiple_screenings_flag", "total_screenings", "follow_ups_needed",
         "follow_ups_completed", "cancer_detections", "abnormal_results",
         "days_to_first_screening",
-    ).join(members, "member_key", "inner")
+    ).join(members, "member_id", "inner")
     per_member = rows.groupBy(*POPULATION_CELL, "member_id").agg(
         F.max(flag(F.col("has_completed_screening") == 1)).alias("screened"),
         F.max(flag(F.col("has_completed_screening") == 0)).alias("not_screened"),

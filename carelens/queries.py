@@ -1,8 +1,8 @@
 """Named queries: one function per query, each taking ``(spark, data_dir)``.
 
 ``data_dir`` holds the six raw program tables as Parquet (``raw_employers.parquet`` and so on).
-Queries whose job is to store a table write it under a fresh folder of the session's shared
-work area and return the table as read back; the rest return the lazy result.
+Queries whose job is to store a table write it as the newest version of that table in the
+session's shared work area and return it as read back; the rest return the lazy result.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from carelens.operators.ranking import roc_auc
 from carelens.plans import core, followup, incremental, marts, model, profiling, rules
 from carelens.plans import quality_suites as qs
 from carelens.plans.build import Build
-from carelens.sources.tables import new_run_dir, publish_table, read_table, stash
+from carelens.sources.tables import new_run_dir, replace_table, stash
 
 
 def _side_by_side(one_row: DataFrame, other_row: DataFrame) -> DataFrame:
@@ -29,11 +29,6 @@ def _side_by_side(one_row: DataFrame, other_row: DataFrame) -> DataFrame:
     return one_row.sparkSession.createDataFrame([tuple(a) + tuple(b)], schema)
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = publish_table(df, f"{new_run_dir(spark, name)}/{name}")
-    return read_table(spark, path)
-
-
 # staging
 def stage_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employers unchanged plus ``loaded_at``."""
@@ -63,56 +58,56 @@ def stage_screenings(spark: SparkSession, data_dir: str) -> DataFrame:
 # dimensions and fact
 def dim_employer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employer dimension, written as a table and read back."""
-    return _stored(spark, Build(spark, data_dir).dim_employer, "dim_employer")
+    return replace_table(spark, data_dir, Build(spark, data_dir).dim_employer, "dim_employer")
 
 
 def dim_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member dimension (one row per member), written as a table and read back."""
-    return _stored(spark, Build(spark, data_dir).dim_member, "dim_member")
+    return replace_table(spark, data_dir, Build(spark, data_dir).dim_member, "dim_member")
 
 
 def dim_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider dimension, written as a table and read back."""
-    return _stored(spark, Build(spark, data_dir).dim_provider, "dim_provider")
+    return replace_table(spark, data_dir, Build(spark, data_dir).dim_provider, "dim_provider")
 
 
 def fct_screenings_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screening fact rebuilt from all deliveries, written as a table and read back."""
-    return _stored(spark, Build(spark, data_dir).fct, "fct_screenings")
+    return replace_table(spark, data_dir, Build(spark, data_dir).fct, "fct_screenings")
 
 
 def member_enrollment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screening history per enrollment, written as a table and read back."""
-    return _stored(spark, Build(spark, data_dir).summary, "member_enrollment_summary")
+    return replace_table(spark, data_dir, Build(spark, data_dir).summary, "member_enrollment_summary")
 
 
 # client marts
 def mart_program_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Program health per employer with its 0-100 score."""
-    return _stored(spark, Build(spark, data_dir).mart_program_health(), "mart_program_health")
+    return replace_table(spark, data_dir, Build(spark, data_dir).mart_program_health(), "mart_program_health")
 
 
 def mart_program_health_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Program health per employer with the documented speed-points rule."""
-    return _stored(spark, Build(spark, data_dir).mart_program_health(corrected=True),
+    return replace_table(spark, data_dir, Build(spark, data_dir).mart_program_health(corrected=True),
                    "mart_program_health_corrected")
 
 
 def mart_population_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screening rate, engagement segment and care gap per employer and demographic cell."""
-    return _stored(spark, Build(spark, data_dir).mart_population_insights(),
+    return replace_table(spark, data_dir, Build(spark, data_dir).mart_population_insights(),
                    "mart_population_insights")
 
 
 def mart_outcomes_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes per employer, rolled up through (type, result) groups."""
-    return _stored(spark, Build(spark, data_dir).mart_outcomes_summary(),
+    return replace_table(spark, data_dir, Build(spark, data_dir).mart_outcomes_summary(),
                    "mart_outcomes_summary")
 
 
 def mart_outcomes_summary_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes per employer with members counted and averages taken over screenings."""
-    return _stored(spark, Build(spark, data_dir).mart_outcomes_summary(corrected=True),
+    return replace_table(spark, data_dir, Build(spark, data_dir).mart_outcomes_summary(corrected=True),
                    "mart_outcomes_summary_corrected")
 
 
@@ -125,7 +120,7 @@ def employer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 # follow-up analysis
 def prep_followup_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label and indicators for every screening needing follow-up, written and read back."""
-    return _stored(spark, Build(spark, data_dir).followup_features, "prep_followup_analysis")
+    return replace_table(spark, data_dir, Build(spark, data_dir).followup_features, "prep_followup_analysis")
 
 
 def analysis_followup_descriptive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +131,7 @@ def analysis_followup_descriptive(spark: SparkSession, data_dir: str) -> DataFra
 
 def mart_followup_risk_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk category, score and outreach tier from the supplied scores, written and read back."""
-    return _stored(spark, Build(spark, data_dir).risk_prediction(),
+    return replace_table(spark, data_dir, Build(spark, data_dir).risk_prediction(),
                    "mart_followup_risk_prediction")
 
 
@@ -279,7 +274,7 @@ def evaluate_followup_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_all_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model scores for every follow-up screening, in the supplied-scores layout."""
-    return _stored(spark, model.predictions_table(_Fitted(spark, data_dir).scored()),
+    return replace_table(spark, data_dir, model.predictions_table(_Fitted(spark, data_dir).scored()),
                    "followup_predictions")
 
 
@@ -319,7 +314,7 @@ def outreach_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Build(spark, data_dir)
     fitted = _Fitted(spark, data_dir)
     preds = stash(spark, model.predictions_table(fitted.scored()), "followup_predictions")
-    return _stored(spark, b.risk_prediction(predictions=preds), "mart_followup_risk_prediction")
+    return replace_table(spark, data_dir, b.risk_prediction(predictions=preds), "mart_followup_risk_prediction")
 
 
 def rule_based_completion_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,7 +362,7 @@ def eligible_unscreened_members(spark: SparkSession, data_dir: str) -> DataFrame
     eligible = rules.screening_eligibility(b.dim_member, rules.EXPANDED_ELIGIBILITY,
                                            keep=("employer_id",))
     # distinct (member, type) pairs: a member with very many screenings collapses map-side
-    had = b.fct.select("member_id", "screening_type").where(
+    had = b.fact("member_id", "screening_type").where(
         F.col("screening_type").isNotNull()).distinct()
     return eligible.join(had, ["member_id", "screening_type"], "left_anti").select(
         "member_id", "employer_id", "screening_type", "expected_share")
@@ -467,15 +462,15 @@ def check_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_screening_cost_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact screenings with a negative cost."""
-    return Build(spark, data_dir).fct.where(F.col("cost") < 0).select(
-        "screening_id", "employer_id", "cost")
+    return Build(spark, data_dir).fact("screening_id", "employer_id", "cost").where(
+        F.col("cost") < 0)
 
 
 def check_screening_date_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact screenings whose result predates the screening."""
-    return Build(spark, data_dir).fct.where(
-        F.col("result_date") < F.col("screening_date")).select(
-        "screening_id", "screening_date", "result_date", "days_to_result")
+    return Build(spark, data_dir).fact(
+        "screening_id", "screening_date", "result_date", "days_to_result").where(
+        F.col("result_date") < F.col("screening_date"))
 
 
 def check_program_health_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -532,12 +527,13 @@ def approx_days_to_first_screening_quantiles(spark: SparkSession, data_dir: str)
 
 def approx_days_to_result_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based median and p90 turnaround per screening type."""
-    return _approx_quantiles(Build(spark, data_dir).fct, "screening_type", "days_to_result")
+    return _approx_quantiles(Build(spark, data_dir).fact("screening_type", "days_to_result"),
+                             "screening_type", "days_to_result")
 
 
 def approx_members_screened_by_employer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact screenings and HyperLogLog++ distinct members per employer (1% relative error)."""
-    return Build(spark, data_dir).fct.groupBy("employer_id").agg(
+    return Build(spark, data_dir).fact("employer_id", "member_id").groupBy("employer_id").agg(
         F.count(F.lit(1)).alias("screenings"),
         F.approx_count_distinct("member_id", 0.01).cast("bigint").alias("approx_members"))
 

@@ -11,6 +11,7 @@ is left to the storage's retention policy.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterable
@@ -36,12 +37,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` into the session's checkpoint folder (shared storage) so later
-    actions read it instead of recomputing its lineage; unchanged when no folder is set."""
+    actions read it instead of recomputing its lineage. Without one, ``df`` is stored in the
+    shared folder instead."""
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         named = spark.conf.get("spark.checkpoint.dir", None)
         if not named:
-            return df
+            return stash(spark, df, "lineage")
         spark.sparkContext.setCheckpointDir(named)
     return df.checkpoint(eager=True)
 
@@ -200,6 +202,17 @@ def stash(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def replace_table(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as the newest version of the table ``name`` built from ``data_dir``.
+
+    Every build of one data folder finds the same table, so a rerun replaces the previous result
+    for later readers while those still reading the older version are not disturbed.
+    """
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    table = VersionedTable(spark, f"{shared_dir(spark)}/carelens/tables/{source}/{name}")
+    return table.read(table.write(df))
+
+
 class PartitionedVersionedTable:
     """A partitioned table whose versions rewrite only the partitions that changed.
 

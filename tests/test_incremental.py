@@ -182,6 +182,32 @@ def test_refresh_summary_equals_rebuild(spark, staged):
         tuple(r) for r in core.member_enrollment_summary(enrollments, new_fact).collect())
 
 
+def test_refresh_summary_takes_new_and_changed_enrollments(spark, staged):
+    before = [("N1", "M1", "E1", D(2023, 1, 1), "Email", "Active", True),
+              ("N2", "M2", "E1", D(2023, 1, 1), "Email", "Active", True)]
+    after = [before[0], (*before[1][:5], "Completed", True),
+             ("N3", "M1", "E2", D(2023, 2, 1), "Phone", "Active", True),
+             ("N4", None, "E2", D(2023, 2, 1), "Phone", "Active", True)]
+    old, new = (staging.stage_enrollments(frame(spark, "raw_enrollments", rows))
+                for rows in (before, after))
+    fact = core.fct_screenings(staged)
+    refreshed = incremental.refresh_summary(
+        spark, core.member_enrollment_summary(old, fact), new, fact, fact, ts(2030, 1, 1))
+    assert sorted(map(str, refreshed.collect())) == sorted(
+        map(str, core.member_enrollment_summary(new, fact).collect()))
+
+
+def test_one_busy_day_is_numbered_in_many_buckets(spark):
+    rows = [delivery(f"N{i:03d}", f"M{i * 37 % 100:03d}", 5, D(2024, 1, 2), None, 1)
+            for i in range(100)]
+    staged = staging.stage_screenings(frame(spark, "raw_screenings", rows))
+    bucketed = incremental.range_buckets(staged, incremental.NUMBERING_ORDER)
+    assert bucketed.select("_b").distinct().count() > 4
+    out = incremental.append_with_ids(staged, ts(2024, 1, 3)).orderBy("screening_id").collect()
+    assert [r["screening_id"] for r in out] == [f"SCR{i:011d}" for i in range(1, 101)]
+    assert [r["member_id"] for r in out] == sorted(r["member_id"] for r in out)
+
+
 def test_publish_by_month_moves_redated_rows(spark, staged):
     path = tempfile.mkdtemp(prefix="bymonth-") + "/fct"
     early = incremental.fact_as_of(staged, ts(2024, 1, 5))

@@ -61,6 +61,18 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert schema == "struct<screening_id:string,screening_date:date,ingested_at:timestamp>"
 
 
+def test_narrow_fact_result_reads_only_its_inputs(spark, small_dir):
+    text = plan_text(queries.approx_members_screened_by_employer(spark, small_dir))
+    schema = text.split("ReadSchema: ")[1].splitlines()[0]
+    assert set(schema[len("struct<"):-1].split(",")) == {
+        "screening_id:string", "member_id:string", "employer_id:string", "ingested_at:timestamp"}
+
+
+def test_members_are_joined_on_their_id(spark, small_dir):
+    text = plan_text(Build(spark, small_dir).mart_population_insights())
+    assert "hashpartitioning(member_key" not in text
+
+
 def test_distinct_member_counts_avoid_expand(spark, small_dir):
     text = plan_text(Build(spark, small_dir).mart_program_health())
     assert "Expand" not in text

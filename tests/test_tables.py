@@ -7,7 +7,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from carelens.sources.tables import PartitionedVersionedTable, VersionedTable, publish_table
+from carelens.sources.tables import (
+    PartitionedVersionedTable,
+    VersionedTable,
+    publish_table,
+    replace_table,
+)
 
 
 def test_publish_table_refuses_an_existing_folder(spark):
@@ -48,3 +53,12 @@ def test_partitioned_versions_shadow_only_rewritten_partitions(spark):
     spark.range(1).withColumn("bucket", F.lit(0)).write.partitionBy("bucket").parquet(
         f"{root}/v=00000002")
     assert table.current_version() == 1
+
+
+def test_a_rerun_replaces_the_table_of_its_data_folder(spark):
+    folder = tempfile.mkdtemp(prefix="data-")
+    first = replace_table(spark, folder, spark.range(2), "numbers")
+    second = replace_table(spark, folder + "/", spark.range(5), "numbers")
+    roots = {df.inputFiles()[0].rsplit("/", 2)[0] for df in (first, second)}
+    assert len(roots) == 1 and first.count() == 2
+    assert VersionedTable(spark, roots.pop()).read().count() == 5
