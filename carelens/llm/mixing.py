@@ -62,14 +62,15 @@ def allocate(leaves: DataFrame, levels: Sequence[str], budget: Column | float,
 
 
 def mix_to_weights(docs: DataFrame, levels: Mapping[str, Column],
-                   weights: Mapping[str, Mapping[str, float]], fraction: float = 0.5,
+                   weights: Mapping[str, Mapping[str, float]], fraction: float = 1.0,
                    max_epochs: int = 3, seed: int = 11, other_weight: float = 1.0) -> DataFrame:
     """Select documents so that their tokens follow the weights.
 
     ``levels`` names the tree's levels from the root and gives each as an expression over
     ``docs``; a null value forms the node ``unknown``. ``weights`` holds weights by level and
-    value; values without one get ``other_weight``. The budget is ``fraction`` of all tokens, and
-    a leaf supplies at most ``max_epochs`` times its own. Returns the columns of ``docs`` and
+    value; values without one get ``other_weight``. The budget is ``fraction`` of all tokens, by
+    default all, so that only the weights leave documents out; a leaf supplies at most
+    ``max_epochs`` times its own tokens. Returns the columns of ``docs`` and
     ``copies`` (1 or more): how often the document is used. The partial epoch takes documents in
     seeded order while their tokens fit, so a leaf stays below its share by less than one
     document. Documents without tokens are taken with their place in the order. An empty table
