@@ -109,6 +109,17 @@ def _compare(words: int, percent: int):
     return run
 
 
+def _by_meeting(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The text of each member, once for every pair of blocks in which it is compared.
+
+    Members multiply only after the join, so what goes to every task is as large as counted.
+    """
+    places = members.select(F.col("node").alias("doc_id"), "root", "block", "blocks")
+    return (rows.join(sized(places), "doc_id")
+            .select("doc_id", "text", "root", F.explode(meetings("block", "blocks")).alias("meeting"))
+            .select("doc_id", "text", "root", "meeting.low", "meeting.high"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by word-shingle sets of ``percent`` Jaccard similarity or more.
 
@@ -148,9 +159,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                       .cast("int").alias("blocks")))
     members = space.store(chained.join(blocks, "root").withColumn(
         "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")), "members")
-    compared = rows.join(
-        sized(members).select(F.col("node").alias("doc_id"), "root", F.explode(meetings("block", "blocks")).alias("meeting")),
-        "doc_id").select("doc_id", "text", "root", "meeting.low", "meeting.high")
+    compared = _by_meeting(rows, members)
     links = compared.groupBy("root", "low", "high").applyInPandas(
         _compare(words, percent), "a long, b long")
     groups = components(space, links)

@@ -83,6 +83,21 @@ def test_near_duplicates_of_a_large_group(spark, monkeypatch):
     assert found == brute.near_documents(rows, 4)
 
 
+def test_near_duplicates_send_each_member_once(spark, monkeypatch):
+    """Members of a group of many blocks multiply after the join, not in the table that is sent."""
+    links_of, plans = near_module.components, []
+
+    def components(space, links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return links_of(space, links)
+
+    monkeypatch.setattr(near_module, "components", components)
+    near_duplicates(spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f g")],
+                                          "doc_id long, text string"), words=4)
+    compared = plans[-1]
+    assert 0 < compared.index("Generate") < compared.index("BroadcastExchange")
+
+
 def test_near_duplicates_of_odd_rows(odd_documents, no_documents):
     found = {r["doc_id"]: r for r in near_duplicates(odd_documents).collect()}
     assert found[2]["component_id"] == 1 and not found[2]["kept"]
