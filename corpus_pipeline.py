@@ -7,7 +7,7 @@ is mixed to target weights and packed. All but the last return the columns of ``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm.exact_duplicates import exact_duplicates
@@ -19,27 +19,60 @@ from carelens.llm.toxicity import fit_on_labels, toxicity_scores
 from carelens.llm.workspace import Workspace
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose id is in ``dropped``, which is stored first."""
-    gone = Workspace(docs.sparkSession, "dropped").store(
-        dropped.select(F.col("doc_id").alias("_gone")), "ids")
-    return docs.join(gone, docs["doc_id"].cast("long") == gone["_gone"], "left_anti")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row in ``_row``, as ids may repeat or be null.
+
+    The rows are stored, so that each keeps its number however often it is read.
+    """
+    return Workspace(docs.sparkSession, "numbered").store(
+        docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
+def _by_number(rows: DataFrame) -> DataFrame:
+    """The texts of numbered rows, with the number as ``doc_id``."""
+    return rows.select(F.col("_row").alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Numbered rows less those whose number is a ``doc_id`` of ``dropped``, which is stored first."""
+    gone = Workspace(rows.sparkSession, "dropped").store(
+        dropped.select(F.col("doc_id").alias("_gone")), "numbers")
+    return rows.join(gone, rows["_row"] == gone["_gone"], "left_anti").drop("_row")
+
+
+def _one_of_each(rows: DataFrame, groups: DataFrame, choice: Column) -> DataFrame:
+    """Numbered rows less all of each group but the number that ``choice`` picks.
+
+    ``groups`` has ``doc_id`` (the number) and ``group``; ``choice`` aggregates these and ``id``,
+    the row's own id.
+    """
+    ids = rows.select("_row", F.col("doc_id").alias("id"))
+    members = Workspace(rows.sparkSession, "groups").store(
+        groups.join(ids, groups["doc_id"] == ids["_row"]).select("doc_id", "group", "id"), "members")
+    chosen = members.groupBy("group").agg(choice.alias("doc_id")).select("doc_id")
+    return _without(rows, members.join(chosen, "doc_id", "left_anti"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the model, fitted on all labels, does not score as toxic."""
-    scores = toxicity_scores(docs, fit_on_labels(docs, table(spark, folder, "labels")))
-    return _without(docs, scores.filter(F.col("score") >= TOXIC_FROM))
+    rows = _numbered(docs)
+    model = fit_on_labels(rows, table(spark, folder, "labels"))
+    scores = toxicity_scores(_by_number(rows), model)
+    return _without(rows, scores.filter(F.col("score") >= TOXIC_FROM))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return _without(docs, exact_duplicates(docs).filter("not kept"))
+    """One document of each group of equal texts: the one with the largest id."""
+    rows = _numbered(docs)
+    groups = exact_duplicates(_by_number(rows)).select("doc_id", F.col("keep_id").alias("group"))
+    return _one_of_each(rows, groups, F.max(F.struct("id", "doc_id"))["doc_id"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return _without(docs, near_duplicates(docs).filter("not kept"))
+    """One document of each group of near copies: the one with the smallest id."""
+    rows = _numbered(docs)
+    groups = near_duplicates(_by_number(rows)).select("doc_id", F.col("component_id").alias("group"))
+    return _one_of_each(rows, groups, F.min(F.struct(F.isnull("id"), "id", "doc_id"))["doc_id"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
