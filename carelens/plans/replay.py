@@ -1,9 +1,11 @@
-"""Replay of the incremental fact load, one ingestion day after another.
+"""Replay of the incremental fact load, with figures for each ingestion day.
 
 The report for each ingestion day (deliveries landed, candidates the incremental rule would
 select, fact rows after the day) is computed exactly with set operations, and the fact itself
-takes all deliveries since the last run in one merge. That equals applying their days one by one, because the merge keeps the newest delivery
-per screening whatever order rows arrive in; the per-day figures still come out day by day.
+takes all deliveries since the last run in one merge. That equals applying their days one by
+one, because the merge keeps the newest delivery per screening whatever order rows arrive in; the
+per-day figures still come out day by day. A run that stops before its merge is committed starts
+again from the last committed one.
 
 Everything per day is bounded by the calendar (days with deliveries x distinct screening
 dates), not by the number of deliveries:
@@ -103,13 +105,18 @@ def replay_by_ingestion_day(spark: SparkSession, stg_screenings: DataFrame,
     """Bring the fact at ``root/fct_screenings`` up to date and report every ingestion day.
 
     The newest delivery applied so far is the greatest ``loaded_at`` in the fact, committed with
-    it. A run applies all deliveries from then on as one new version, so a rerun continues after
-    a stop and picks up whatever arrived since. Returns the report over all days.
+    it. A run applies all later deliveries as one new version, and those of that very time whose
+    screening the fact does not hold as of then. Returns the report over all days.
     """
     facts = fact_table(spark, f"{root}/fct_screenings")
     stored = facts.read()
     last = stored.agg(F.max("loaded_at")).first()[0] if stored is not None else None
-    batch = stg_screenings if last is None else stg_screenings.where(F.col("loaded_at") > last)
+    batch = stg_screenings
+    if last is not None:
+        held = stored.where(F.col("loaded_at") == last).select(F.col("screening_id").alias("held_id"))
+        same_time = stg_screenings.where(F.col("loaded_at") == last).join(
+            held, F.col("screening_id").eqNullSafe(F.col("held_id")), "left_anti")
+        batch = stg_screenings.where(F.col("loaded_at") > last).unionByName(same_time)
     if not batch.isEmpty():
         merge_into_fact(facts, core.fact_from_deliveries(batch), version=facts.next_version())
     reports = VersionedTable(spark, f"{root}/daily_report")

@@ -653,7 +653,7 @@ def export_outreach_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_fact_by_ingestion_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact rebuilt by applying ingestion days in order, with each day's load figures."""
+    """Fact brought up to date in one merge, with the load figures of each ingestion day."""
     from carelens.plans.replay import replay_by_ingestion_day
     return replay_by_ingestion_day(spark, Build(spark, data_dir).stg_screenings,
                                    new_run_dir(spark, "replay"))

@@ -136,6 +136,16 @@ def test_replay_applies_later_deliveries_and_resumes(spark, staged):
     assert facts.current_version() == version and again.count() == report.count()
 
 
+def test_replay_takes_late_deliveries_of_the_newest_time(spark, staged):
+    root = tempfile.mkdtemp(prefix="replay-")
+    newest = ts(2024, 1, 6, 9)
+    upto = staged.where(F.col("loaded_at") <= F.lit(newest))
+    replay.replay_by_ingestion_day(spark, upto.where("screening_id <> 'S6'"), root)
+    replay.replay_by_ingestion_day(spark, upto, root)
+    facts = fact_table(spark, f"{root}/fct_screenings")
+    assert rows_of(read_fact(facts)) == rows_of(core.fct_screenings(upto))
+
+
 def test_fact_as_of_sees_only_earlier_deliveries(spark, staged):
     got = {r["screening_id"]: r["cost"] for r in incremental.fact_as_of(
         staged, ts(2024, 1, 3, 12)).collect()}
