@@ -1,8 +1,8 @@
 """The operators applied to whole tables of a data folder, with production settings.
 
 Each function takes a Spark session and a folder that holds ``documents.parquet``,
-``labels.parquet`` and ``embeddings.parquet``. Tokenizer files come from the folder that the
-environment variable ``TOKENIZER_DIR`` names.
+``labels.parquet``, ``embeddings.parquet`` and ``pages.parquet``. Tokenizer files come from the
+folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from carelens.llm.repeated_passages import remove_repeated_passages
 from carelens.llm.secrets import RULES, findings, scan_unseen
 from carelens.llm.token_files import read_token_files, write_token_files
 from carelens.llm.toxicity import fit_on_labels, toxicity_scores
+from carelens.llm.url_filter import UrlRule, judge_urls
 from carelens.llm.workspace import Workspace
 
 TOXIC_FROM = 0.7
@@ -29,6 +30,9 @@ TOXIC_FROM = 0.7
 MIX_WEIGHTS = {"domain": {"long form": 2.0, "article": 3.0, "note": 1.0},
                "language": {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}}
 
+URL_RULES = (UrlRule("net", "/", "block"), UrlRule("example.net", "/en/", "allow"),
+             UrlRule("example.com", "/de/", "block"), UrlRule("org", "/fr/", "allow"))
+
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -123,3 +127,8 @@ def training_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     return mix_to_weights(docs, mix_levels(docs), MIX_WEIGHTS).select(
         "doc_id", "lang", "source", "copies")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by the URL rules or else by its host's place in the web."""
+    return judge_urls(table(spark, folder, "pages"), URL_RULES)
