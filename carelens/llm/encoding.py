@@ -8,57 +8,108 @@ from __future__ import annotations
 
 import json
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 MARK = "|"
-#: Characters at which ``str.split`` divides a text but the tokenizers' patterns do not.
-SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: Characters that count as white space here but not in the tokenizers' patterns.
+SEPARATORS = "[\x1c\x1d\x1e\x1f]"
+#: Punctuation that is encoded on its own behind a letter or digit.
+CLOSING = ",.;:!?"
+#: Texts are encoded together up to this many bytes.
+TOGETHER = 4_000_000
+
+
+class WordMemory(dict):
+    """What is known about words, forgotten as a whole when it takes more than ``limit`` bytes."""
+
+    def __init__(self, limit: int = 80_000_000) -> None:
+        super().__init__()
+        self._limit, self._size = limit, 0
+
+    def learn(self, word: str, value) -> None:
+        """Add a new word; a string, a small value and their place take 200 bytes or more."""
+        self[word] = value
+        self._size += 200 + 2 * len(word)
+
+    def make_room(self) -> None:
+        """Call this only where no remembered word is needed any more."""
+        if self._size > self._limit:
+            self.clear()
+            self._size = 0
 
 
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens around them.
 
-    ``remembered`` bounds the words kept in memory; it changes speed, never results.
+    Words are remembered, which changes speed, never results.
     """
 
-    def __init__(self, tokenizer_path: str, remembered: int = 600_000) -> None:
+    def __init__(self, tokenizer_path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self.vocabulary = self._tokenizer.get_vocab_size(with_added_tokens=True)
-        self._remembered = remembered
-        self._words: dict[str, bytes] = {}
+        self._words = WordMemory()
         mark = self._ids(f"a {MARK} a")
         self._by_word = (drops_white_space(tokenizer_path)
                          and np.array_equal(mark, np.concatenate([self._ids(x) for x in
                                                                   ("a", MARK, "a")]))
                          and len(self._ids(MARK)) == 1)
         self._mark = int(self._ids(MARK)[0])
+        self._fold = np.array_equal(*(self._ids(" ".join(x)) for x in (ascii_uppercase,
+                                                                      ascii_lowercase)))
+        self._closing = CLOSING if self._by_word and all(
+            np.array_equal(self._ids(f"{x}{c}"), self._ids(f"{x} {c}"))
+            for x in ("a", "1", "é") for c in (*CLOSING, CLOSING)) else ""
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        found = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found[0].ids, dtype="<u4")
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as bytes; a null text has none."""
+        texts = pc.fill_null(texts, "")
         if not self._by_word:
-            return [self._ids(t or "").tobytes() for t in texts]
-        whole = {i: self._ids(t).tobytes() for i, t in enumerate(texts)
-                 if t and any(c in t for c in SEPARATORS)}
-        chunks = [t.split() if t and i not in whole else [] for i, t in enumerate(texts)]
-        if len(self._words) > self._remembered:
-            self._words.clear()
-        self._learn([w for w in set().union(*chunks) if w not in self._words])
+            return [self._ids(t).tobytes() for t in texts.to_pylist()]
+        special = pc.match_substring_regex(texts, SEPARATORS)
+        plain = pc.if_else(special, "", texts)
+        chunks = pc.utf8_split_whitespace(pc.ascii_lower(plain) if self._fold else plain)
+        coded = chunks.flatten().dictionary_encode()
+        words, place = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        bare = [self._bare(w) for w in words]
+        tails = [w[len(b):] for w, b in zip(words, bare, strict=True)]
+        self._words.make_room()
+        self._learn([w for w in {*bare, *tails} if w not in self._words])
         look = self._words.__getitem__
-        return [whole.get(i) or b"".join(map(look, c)) for i, c in enumerate(chunks)]
+        known = [look(b) + look(t) if t else look(b) for b, t in zip(bare, tails, strict=True)]
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        starts = np.cumsum(sizes) - sizes
+        counts = sizes[place]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        flat = np.frombuffer(b"".join(known), "<u4")
+        ids = flat[np.repeat(starts[place] - ends[:-1], counts) + np.arange(ends[-1])].tobytes()
+        offsets = chunks.offsets.to_numpy()
+        cuts = (4 * ends[offsets - offsets[0]]).tolist()
+        found = [ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+        for i in np.flatnonzero(special.to_numpy(zero_copy_only=False)).tolist():
+            found[i] = self._ids(texts[i].as_py()).tobytes()
+        return found
+
+    def _bare(self, word: str) -> str:
+        """The word without closing punctuation, if that is encoded on its own."""
+        bare = word.rstrip(self._closing) if self._closing else word
+        return bare if bare and bare[-1].isalnum() and bare[-1] < "\u0250" else word
 
     def _learn(self, words: list[str]) -> None:
         plain = []
         for word in words:
             if MARK in word or len(word) > 1000:
-                self._words[word] = self._ids(word).tobytes()
+                self._words.learn(word, self._ids(word).tobytes())
             else:
                 plain.append(word)
         for at in range(0, len(plain), 1000):
@@ -66,12 +117,13 @@ class TextEncoder:
             ids = self._ids(f" {MARK} ".join(some))
             marks = np.flatnonzero(ids == self._mark)
             if len(marks) != len(some) - 1:  # a character that turns into the mark
-                self._words.update((w, self._ids(w).tobytes()) for w in some)
+                for word in some:
+                    self._words.learn(word, self._ids(word).tobytes())
                 continue
             raw = ids.tobytes()
             starts, ends = [0, *(4 * (marks + 1)).tolist()], [*(4 * marks).tolist(), len(raw)]
-            self._words.update(zip(some, (raw[a:b] for a, b in zip(starts, ends, strict=True)),
-                                   strict=True))
+            for word, a, b in zip(some, starts, ends, strict=True):
+                self._words.learn(word, raw[a:b])
 
 
 def drops_white_space(tokenizer_path: str) -> bool:
@@ -85,12 +137,23 @@ def drops_white_space(tokenizer_path: str) -> bool:
                for s in steps)
 
 
-def encode_batches(batches, tokenizer_path: str, end_id: int, rows: int = 256):
+def together(texts: pa.Array, limit: int = TOGETHER) -> list[tuple[int, int]]:
+    """Runs of texts, as first and last index, of at most ``limit`` bytes or of a single text."""
+    size = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    total = np.concatenate([[0], np.cumsum(size)])
+    runs, at = [], 0
+    while at < len(size):
+        end = max(at + 1, int(np.searchsorted(total, total[at] + limit, side="right")) - 1)
+        runs.append((at, end))
+        at = end
+    return runs
+
+
+def encode_batches(batches, tokenizer_path: str, end_id: int):
     """Yield (doc_ids, ids of each text with ``end_id`` appended) for Arrow batches of documents."""
     encoder = TextEncoder(tokenizer_path)
     end = np.array([end_id], dtype="<u4").tobytes()
     for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            part: pa.RecordBatch = batch.slice(at, rows)
-            yield (part.column(0).to_pylist(),
-                   [ids + end for ids in encoder.encode(part.column(1).to_pylist())])
+        for first, last in together(batch.column(1)):
+            part: pa.RecordBatch = batch.slice(first, last - first)
+            yield (part.column(0).to_pylist(), [ids + end for ids in encoder.encode(part.column(1))])

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelens.llm.encoding import WordMemory
+
 #: Names of groups of people; a name is swapped for others of its own line.
 IDENTITY_TERMS = (
     ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist", "catholic"),
@@ -170,23 +172,22 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, usable: Column | None = No
     return fit([r["text"] for r in texts], np.array([r["toxic"] for r in texts]))
 
 
-def toxicity_scores(docs: DataFrame, model: ToxicityModel, remembered: int = 1_000_000) -> DataFrame:
+def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of each whole text; null and empty texts score by the
     model's bias. Rows that repeat a ``doc_id`` stay rows of their own; other columns are ignored.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, float] = {}
+        known = WordMemory()
         for batch in batches:
             logits = []
             for text in batch.column(1):
                 words = words_of(text.as_py())
                 for word in words:
                     if word not in known:
-                        known[word] = model.word(word)
+                        known.learn(word, model.word(word))
                 logits.append(sum(map(known.__getitem__, words)))
-                if len(known) > remembered:
-                    known.clear()
+                known.make_room()
             score = 1 / (1 + np.exp(-np.clip(np.array(logits) + model.bias, -30, 30)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score, pa.float64())],
                                              ["doc_id", "score"])
