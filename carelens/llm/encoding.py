@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import lru_cache
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -149,9 +150,15 @@ def together(texts: pa.Array, limit: int = TOGETHER) -> list[tuple[int, int]]:
     return runs
 
 
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer_path: str) -> TextEncoder:
+    """The process's encoder: a Python worker keeps it and its words from task to task."""
+    return TextEncoder(tokenizer_path)
+
+
 def encode_batches(batches, tokenizer_path: str, end_id: int):
     """Yield (doc_ids, ids of each text with ``end_id`` appended) for Arrow batches of documents."""
-    encoder = TextEncoder(tokenizer_path)
+    encoder = encoder_of(tokenizer_path)
     end = np.array([end_id], dtype="<u4").tobytes()
     for batch in batches:
         for first, last in together(batch.column(1)):

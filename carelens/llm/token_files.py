@@ -20,7 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelens.llm.encoding import encode_batches
+from carelens.llm.encoding import encode_batches, encoder_of
 
 MAGIC = b"TOKBITS1"
 BLOCK_IDS = 8192
@@ -139,15 +139,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        from carelens.llm.encoding import TextEncoder
-
         part, writer = TaskContext.get().partitionId(), None
         path = f"{root}/{part:06d}-{uuid4().hex}.tok"
         for doc_ids, encoded in encode_batches(batches, tokenizer_path, end_id):
             if writer is None:
                 stream = store.open_output_stream(path)
                 writer = TokenFileWriter(stream, max(end_id + 1,
-                                                     TextEncoder(tokenizer_path).vocabulary))
+                                                     encoder_of(tokenizer_path).vocabulary))
             writer.append(doc_ids, encoded)
         if writer is not None:
             n_docs, n_ids = writer.finish()
