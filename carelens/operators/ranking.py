@@ -64,9 +64,34 @@ def quantile_buckets(df: DataFrame, col: str, out_col: str,
             .transform(casted).drop("_qb_in"))
 
 
+def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], out_col: str
+                 ) -> DataFrame:
+    """Add ``out_col``: the row before this one among rows of the same ``keys``, as a struct of
+    all columns; NULL for the first. ``order`` must tell rows of a key apart.
+
+    Rows are dealt to tasks by ranges of keys and order, so that a key with very many rows spreads
+    over several tasks; the last row of each range (one per task) is handed to the next range.
+    """
+    columns = df.columns
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # stored, because another evaluation would sample other ranges
+    dealt = cut_lineage(df.repartitionByRange(tasks, *keys, *order)
+                        .withColumn("_range", F.spark_partition_id()))
+    row = F.struct(*columns)
+    last = dealt.groupBy("_range").agg(F.max_by(row, F.struct(*keys, *order)).alias("_last"))
+    handed = last.select("_range", F.lag("_last").over(Window.orderBy("_range")).alias("_handed"))
+    inside = Window.partitionBy("_range", *keys).orderBy(*order)
+    # one row per range: bounded by the number of tasks
+    with_edges = dealt.join(F.broadcast(handed), "_range")
+    same = F.struct(*[F.col(f"_handed.{k}").alias(k) for k in keys]).eqNullSafe(F.struct(*keys))
+    return with_edges.select(*columns, F.coalesce(
+        F.lag(row).over(inside), F.when(same, F.col("_handed"))).alias(out_col))
+
+
 def roc_auc(scored: DataFrame, score_col: str, label_col: str,
-            buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Exact area under the ROC curve as one row: positives, negatives, roc_auc.
+            buckets: int = DEFAULT_BUCKETS, by: Sequence[str] = ()) -> DataFrame:
+    """Exact area under the ROC curve as one row, or one per value of ``by``: positives, negatives,
+    roc_auc.
 
     roc_auc is the share of (positive, negative) pairs where the positive scores higher, a tie
     counting one half; NULL when either class is empty. Rows with a NULL score or label are
@@ -74,18 +99,18 @@ def roc_auc(scored: DataFrame, score_col: str, label_col: str,
     """
     rows = scored.where(F.col(score_col).isNotNull() & F.col(label_col).isNotNull())
     # one row per distinct score, used by two actions (split points, then the sums)
-    per_score = cut_lineage(rows.groupBy(F.col(score_col).cast("double").alias("s")).agg(
+    per_score = cut_lineage(rows.groupBy(*by, F.col(score_col).cast("double").alias("s")).agg(
         F.count_if(F.col(label_col) == 1).alias("pos"),
         F.count_if(F.col(label_col) == 0).alias("neg"),
     ))
     bucketed = quantile_buckets(per_score, "s", "_b", buckets)
-    ranked = running_sum_before(bucketed, ["s"], F.col("neg"), "_b", "neg_below")
-    return ranked.agg(
+    ranked = running_sum_before(bucketed, ["s"], F.col("neg"), "_b", "neg_below", by)
+    return ranked.groupBy(*by).agg(
         F.sum("pos").cast("bigint").alias("positives"),
         F.sum("neg").cast("bigint").alias("negatives"),
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("_wins"),
     ).select(
-        F.coalesce("positives", F.lit(0).cast("bigint")).alias("positives"),
+        *by, F.coalesce("positives", F.lit(0).cast("bigint")).alias("positives"),
         F.coalesce("negatives", F.lit(0).cast("bigint")).alias("negatives"),
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                F.col("_wins") / (F.col("positives").cast("double") * F.col("negatives")))

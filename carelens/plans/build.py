@@ -21,12 +21,13 @@ class Build:
     """Models of one build over the raw tables stored under ``data_dir``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,
-                 run_ts: dt.datetime = params.RUN_TS, fact: DataFrame | None = None):
+                 run_ts: dt.datetime = params.RUN_TS, fact: DataFrame | None = None,
+                 raw: RawTables | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_of
         self.run_ts = run_ts
-        self.raw = RawTables(spark, data_dir)
+        self.raw = raw or RawTables(spark, data_dir)
         self._fact = fact
 
     # staging

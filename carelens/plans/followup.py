@@ -152,8 +152,9 @@ def mart_followup_risk_prediction(features: DataFrame, predictions: DataFrame,
     )
 
 
-def _percent_text(x: Column, suffix: str) -> Column:
-    return F.concat(format_number(F.round(x * 100, 1)), F.lit(suffix))
+def _percent_text(total: str, rows: str, suffix: str) -> Column:
+    """``100 * total / rows`` as text; dividing once keeps exact halves, which round up."""
+    return F.concat(format_number(F.round(scaled_rate(total, rows, 100), 1)), F.lit(suffix))
 
 
 def analysis_followup_risk_summary(risk: DataFrame,
@@ -187,26 +188,27 @@ def analysis_followup_risk_summary(risk: DataFrame,
         risk.select(F.inline(items))
         .where(F.col("c").isNotNull())
         .groupBy("c", "k", "n")
-        .agg(F.count(F.lit(1)).alias("rows"), F.avg("v").alias("mean"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("v").alias("total"), F.count("v").alias("known"))
     )
     tagged = grouped.select(
         F.col("c").alias("metric_category"), F.col("n").alias("metric_name"),
         F.when(F.col("c") == "Model Calibration",
-               _percent_text(F.col("mean"), "% actual completion rate"))
+               _percent_text("total", "known", "% actual completion rate"))
         .otherwise(F.col("rows").cast("string")).alias("metric_value"),
     )
     correct = F.col("predicted_completed") == F.col("actual_completed_binary")
     overall = risk.agg(
         F.count(F.lit(1)).alias("total"),
-        F.avg(F.when(correct, 1.0).otherwise(0.0)).alias("accuracy"),
-        F.avg("predicted_completion_probability").alias("mean_p"),
+        F.count_if(correct).alias("correct"),
+        F.sum("predicted_completion_probability").alias("sum_p"),
+        F.count("predicted_completion_probability").alias("scored"),
     ).select(F.inline(F.array(
         F.struct(F.lit("Total Predictions").alias("metric_name"),
                  F.col("total").cast("string").alias("metric_value")),
         F.struct(F.lit("Model Accuracy").alias("metric_name"),
-                 _percent_text(F.col("accuracy"), "%").alias("metric_value")),
+                 _percent_text("correct", "total", "%").alias("metric_value")),
         F.struct(F.lit("Average Predicted Completion Probability").alias("metric_name"),
-                 _percent_text(F.col("mean_p"), "%").alias("metric_value")),
+                 _percent_text("sum_p", "scored", "%").alias("metric_value")),
     ))).select(F.lit("Overall Model Performance").alias("metric_category"), "metric_name",
                "metric_value")
     return overall.unionByName(tagged).select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carelens import params
@@ -81,8 +81,10 @@ def load_fact_incremental(spark: SparkSession, stg_screenings: DataFrame, fact_r
     target = read_fact(table)
     high_water = target_high_water(target)
     candidates = incremental_candidates(stg_screenings, high_water, lookback_days)
-    version = merge_into_fact(table, core.fact_from_deliveries(candidates), table.next_version())
-    return version, candidates.count()
+    counted = Observation("candidates")  # counted while they are merged, not by another read
+    batch = candidates.observe(counted, F.count(F.lit(1)).alias("rows"))
+    version = merge_into_fact(table, core.fact_from_deliveries(batch), table.next_version())
+    return version, counted.get["rows"]
 
 
 def deliveries_until(stg_screenings: DataFrame, until: dt.datetime,
@@ -170,8 +172,8 @@ def publish_fact_by_month(spark: SparkSession, fact: DataFrame, root: str,
         months = [r["m"] for r in changed.select(month.alias("m")).union(
             changed.select(F.col("_old_month").alias("m"))).distinct().collect()]
         present = [m for m in months if m is not None]
-        out = rows.where(month.isin(*present)) if present else rows.limit(0)
-        table.write(out, table.next_version(), touched=present)
+        if present:
+            table.write(rows.where(month.isin(*present)), table.next_version(), touched=present)
     return table.read().groupBy(MONTH).agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("screening_date").alias("first_date"),

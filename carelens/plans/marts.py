@@ -85,6 +85,17 @@ def program_health_metrics(summary: DataFrame) -> DataFrame:
     return rows.join(members, "employer_id", "left").fillna(0, ["total_enrolled_members"])
 
 
+def program_health_score(corrected: bool = False) -> Column:
+    """0-100 score from an employer's active and screened members, follow-ups and mean wait."""
+    score = (
+        score_points("active_members", "total_enrolled_members", 20)
+        + score_points("members_completed_screening", "total_enrolled_members", 35)
+        + score_points("total_follow_ups_completed", "total_follow_ups_needed", 35)
+        + speed_points(F.col("avg_days_to_first_screening"), corrected)
+    )
+    return F.round(score.cast("double"), 0)
+
+
 def mart_program_health(dim_employer: DataFrame, summary: DataFrame,
                         run_ts: dt.datetime = params.RUN_TS,
                         corrected: bool = False) -> DataFrame:
@@ -96,12 +107,6 @@ def mart_program_health(dim_employer: DataFrame, summary: DataFrame,
     def zero(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
 
-    score = (
-        score_points("active_members", "total_enrolled_members", 20)
-        + score_points("members_completed_screening", "total_enrolled_members", 35)
-        + score_points("total_follow_ups_completed", "total_follow_ups_needed", 35)
-        + speed_points(F.col("avg_days_to_first_screening"), corrected)
-    )
     return j.select(
         "employer_id", "employer_name", "industry", "employee_count", "state",
         "contract_start_date",
@@ -130,7 +135,7 @@ def mart_program_health(dim_employer: DataFrame, summary: DataFrame,
         zero("total_cancer_detections"),
         per1k("total_cancer_detections", "total_screenings").alias(
             "cancers_detected_per_1000_screenings"),
-        F.round(score.cast("double"), 0).alias("program_health_score"),
+        program_health_score(corrected).alias("program_health_score"),
         timestamp_literal(run_ts).alias("calculated_at"),
     )
 
@@ -215,16 +220,17 @@ OUTCOME_COUNTS = ("normal_results", "abnormal_results", "cancer_detections",
                   "follow_ups_needed", "follow_ups_completed", "follow_ups_missing")
 
 
-def outcomes_by_employer(fct: DataFrame, corrected: bool = False) -> DataFrame:
+def outcomes_by_employer(fct: DataFrame, corrected: bool = False,
+                         by: tuple[str, ...] = ("employer_id",)) -> DataFrame:
     """Per-employer outcome aggregates, credited to the screening's own employer.
 
     Default mode reproduces the two-level rollup: groups of (employer, type, result) first, then
     the employer's ``unique_members_screened`` is the number of distinct per-group member counts
     and turnaround and cost are unweighted means of group means. Corrected mode counts members
-    and averages over screenings.
+    and averages over screenings, and may group ``by`` more columns.
     """
     if corrected:
-        return fct.groupBy("employer_id").agg(
+        return fct.groupBy(*by).agg(
             F.count(F.lit(1)).alias("total_screenings"),
             F.count_distinct("member_id").alias("unique_members_screened"),
             *_outcome_sums(),
@@ -250,6 +256,16 @@ def outcomes_by_employer(fct: DataFrame, corrected: bool = False) -> DataFrame:
     )
 
 
+def outcomes_quality_score() -> Column:
+    """0-100 score from completed follow-ups, mean turnaround and cancers found per thousand."""
+    score = (
+        score_points("follow_ups_completed", "follow_ups_needed", 50)
+        + F.when(F.col("avg_days_to_result") <= 14, 25).otherwise(0)
+        + F.when(scaled_rate("cancer_detections", "total_screenings", 1000) >= 4, 25).otherwise(0)
+    )
+    return F.round(score.cast("double"), 0)
+
+
 def mart_outcomes_summary(dim_employer: DataFrame, fct: DataFrame,
                           run_ts: dt.datetime = params.RUN_TS,
                           corrected: bool = False) -> DataFrame:
@@ -262,12 +278,6 @@ def mart_outcomes_summary(dim_employer: DataFrame, fct: DataFrame,
     def zero(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
 
-    rate_1k = scaled_rate("cancer_detections", "total_screenings", 1000)
-    score = (
-        score_points("follow_ups_completed", "follow_ups_needed", 50)
-        + F.when(F.col("avg_days_to_result") <= 14, 25).otherwise(0)
-        + F.when(rate_1k >= 4, 25).otherwise(0)
-    )
     return j.select(
         "employer_id", "employer_name", "industry", "state",
         zero("total_screenings").alias("total_screenings"),
@@ -293,7 +303,7 @@ def mart_outcomes_summary(dim_employer: DataFrame, fct: DataFrame,
         round_half_up("avg_cost_per_screening", 2).alias("avg_cost_per_screening"),
         F.round(safe_divide("total_program_cost", "cancer_detections"), 0).alias(
             "cost_per_cancer_detected"),
-        F.round(score.cast("double"), 0).alias("outcomes_quality_score"),
+        outcomes_quality_score().alias("outcomes_quality_score"),
         timestamp_literal(run_ts).alias("calculated_at"),
     )
 

@@ -29,13 +29,15 @@ PREDICTORS = (
 SCALED = "days_to_result"
 
 
-def feature_matrix(features: DataFrame) -> DataFrame:
-    """screening_id, label and the 16 predictors as an array of doubles; NULL becomes 0."""
+def feature_matrix(features: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """screening_id, label and the 16 predictors as an array of doubles; NULL becomes 0.
+    ``keep`` adds columns after them."""
     return features.select(
         "screening_id",
         F.col("outcome_binary").cast("bigint").alias("label"),
         F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in PREDICTORS]).alias(
             "features"),
+        *keep,
     )
 
 
@@ -95,6 +97,12 @@ class FollowupModel:
             expr = expr + features[i] * F.lit(w)
         return expr
 
+    def raw_weights(self) -> tuple[list[float], float]:
+        """Weights and intercept for features that are not standardized."""
+        at, weights = PREDICTORS.index(SCALED), list(self.coefficients)
+        weights[at] /= self.scaling.std
+        return weights, self.intercept - weights[at] * self.scaling.mean
+
     def probability(self, features: Column) -> Column:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.logit(features)))
 

@@ -10,15 +10,21 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelens import params
+from carelens.operators.changes import row_changes
 from carelens.plans import followup, marts, quality_suites
 from carelens.plans.build import Build
 from carelens.plans.incremental import (fact_table, load_fact_incremental, merge_into_fact,
                                          read_fact)
 from carelens.plans import core
+from carelens.sources.files import load_csv
+from carelens.sources.raw import RawTables
+from carelens.sources.schemas import RAW_TABLES
 from carelens.sources.tables import VersionedTable, publish_view
 
 log = logging.getLogger(__name__)
@@ -35,10 +41,12 @@ class Refresh:
     """Builds and stores the models of one day under ``out_dir``."""
 
     def __init__(self, spark: SparkSession, raw_dir: str, out_dir: str,
-                 as_of: dt.date = params.AS_OF, run_ts: dt.datetime = params.RUN_TS):
+                 as_of: dt.date = params.AS_OF, run_ts: dt.datetime = params.RUN_TS,
+                 raw: RawTables | None = None, full: bool = False):
         self.spark = spark
+        self.full = full
         self.out_dir = out_dir.rstrip("/")
-        self.build = Build(spark, raw_dir, as_of, run_ts)
+        self.build = Build(spark, raw_dir, as_of, run_ts, raw=raw)
         self.tables: dict[str, DataFrame] = {}
         self.failed: dict[str, str] = {}
 
@@ -56,7 +64,10 @@ class Refresh:
     def _fact(self) -> DataFrame:
         root = self.path("fct_screenings")
         table = fact_table(self.spark, root)
-        if table.current_version() is None:
+        if self.full:
+            table.write(core.fct_screenings(self.build.stg_screenings), table.next_version(),
+                        full=True)
+        elif table.current_version() is None:
             merge_into_fact(table, core.fct_screenings(self.build.stg_screenings),
                             table.next_version(), one_per_key=True)
         else:
@@ -131,10 +142,15 @@ class Refresh:
 
 
 def nightly_refresh(spark: SparkSession, raw_dir: str, out_dir: str,
-                    as_of: dt.date = params.AS_OF,
-                    run_ts: dt.datetime = params.RUN_TS) -> DataFrame:
-    """Build and write all models, then the quality report; returns written table counts."""
-    job = Refresh(spark, raw_dir, out_dir, as_of, run_ts)
+                    as_of: dt.date = params.AS_OF, run_ts: dt.datetime = params.RUN_TS,
+                    raw: RawTables | None = None, full: bool = False) -> DataFrame:
+    """Build and write all models, then the quality report; returns written table counts.
+
+    Tables that an earlier night left under ``out_dir`` are found there: the fact is then loaded
+    incrementally and every other table gets a new version. ``raw`` replaces the tables of
+    ``raw_dir``, and ``full`` rebuilds the fact from all deliveries.
+    """
+    job = Refresh(spark, raw_dir, out_dir, as_of, run_ts, raw, full)
     counts = job.run()
     report = job.quality()
     failures = report.where("status <> 'pass'").count()
@@ -145,3 +161,54 @@ def nightly_refresh(spark: SparkSession, raw_dir: str, out_dir: str,
         raise RuntimeError("not built: " + "; ".join(f"{n} ({why})"
                                                      for n, why in job.failed.items()))
     return counts
+
+
+def build_from_feeds(spark: SparkSession, feeds_dir: str, out_dir: str,
+                     as_of: dt.date = params.AS_OF, run_ts: dt.datetime = params.RUN_TS) -> DataFrame:
+    """Load the six CSV feeds ``feeds_dir/<table>``, store them as typed tables under ``out_dir``
+    and build every model from them; returns the row count of each stored table.
+
+    All headers are checked first and all feeds loaded before any model is built, so a missing
+    column or a malformed record stops the run with last time's models in place.
+    """
+    loaded = {name: load_csv(spark, f"{feeds_dir.rstrip('/')}/{name}", name, multi_line=True)
+              for name in RAW_TABLES}
+    stored = {}
+    for name, rows in loaded.items():
+        table = VersionedTable(spark, f"{out_dir.rstrip('/')}/{name}")
+        stored[name] = table.read(table.write(rows))
+    models = nightly_refresh(spark, feeds_dir, out_dir, as_of, run_ts,
+                             RawTables(spark, feeds_dir, tables=stored), full=True)
+    counts = [(name, rows.count()) for name, rows in stored.items()]
+    return spark.createDataFrame(counts, models.schema).unionByName(models)
+
+
+def stored_versions(spark: SparkSession, out_dir: str) -> dict[str, int | None]:
+    """The newest version of every model table under ``out_dir``; None where there is none."""
+    out = out_dir.rstrip("/")
+    return {name: (fact_table(spark, f"{out}/{name}") if name == "fct_screenings"
+                   else VersionedTable(spark, f"{out}/{name}")).current_version()
+            for name in MODEL_TABLES}
+
+
+def changes_since(spark: SparkSession, out_dir: str, before: dict[str, int | None]) -> DataFrame:
+    """What each model table gained and lost since the versions ``before``.
+
+    Months of the fact that no load rewrote since are the same in both, so they are only counted.
+    """
+    reports = []
+    for name in MODEL_TABLES:
+        root, old_version = f"{out_dir.rstrip('/')}/{name}", before[name]
+        if name == "fct_screenings":
+            table = fact_table(spark, root)
+            old, new, same = table.differing(old_version)
+        else:
+            table, same = VersionedTable(spark, root), None
+            new = table.read()
+            old = None if old_version is None else table.read(old_version)
+        unchanged = 0 if same is None else same.count()
+        reports.append(row_changes(new.limit(0) if old is None else old, new).select(
+            F.lit(name).alias("table_name"),
+            *[(F.col(c) + F.lit(unchanged)).alias(c) for c in ("previous_rows", "current_rows")],
+            "rows_new", "rows_gone"))
+    return reduce(DataFrame.unionByName, reports)

@@ -15,10 +15,11 @@ from carelens import params
 from carelens.operators import classification
 from carelens.operators.quality import run_checks
 from carelens.operators.ranking import roc_auc
-from carelens.plans import core, followup, incremental, marts, model, profiling, rules
+from carelens.plans import (core, corrections, followup, incremental, marts, model, profiling,
+                            rules, scoring, trend)
 from carelens.plans import quality_suites as qs
 from carelens.plans.build import Build
-from carelens.sources.tables import new_run_dir, replace_table, stash
+from carelens.sources.tables import new_run_dir, replace_table, stash, table_root
 
 
 def _side_by_side(one_row: DataFrame, other_row: DataFrame) -> DataFrame:
@@ -567,8 +568,9 @@ def append_screenings_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_fact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact written partitioned by screening month; one report row per partition."""
-    path = f"{new_run_dir(spark, 'fact_by_month')}/fct_screenings"
-    return incremental.publish_fact_by_month(spark, Build(spark, data_dir).fct, path)
+    path = table_root(spark, data_dir, "fact_by_month")
+    published = incremental.read_fact(incremental.fact_table(spark, path))
+    return incremental.publish_fact_by_month(spark, Build(spark, data_dir).fct, path, published)
 
 
 def member_enrollment_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -592,9 +594,24 @@ def member_enrollment_summary_incremental(spark: SparkSession, data_dir: str) ->
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily build of every model plus the quality suite; rows written per table."""
+    """The daily build of every model plus the quality suite; rows written per table.
+
+    It starts from the tables that the last run over the same data folder left."""
     from carelens.plans.refresh import nightly_refresh as run
-    return run(spark, data_dir, new_run_dir(spark, "nightly"))
+    return run(spark, data_dir, table_root(spark, data_dir, "nightly"))
+
+
+def nightly_refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the second of two nights changed in each table; the first one knew only the deliveries
+    before the cutoff."""
+    from carelens.plans import refresh
+    from carelens.sources.raw import RawTables
+    out = new_run_dir(spark, "nights")
+    refresh.nightly_refresh(spark, data_dir, out,
+                            raw=RawTables(spark, data_dir, delivered_before=params.CUTOFF))
+    before = refresh.stored_versions(spark, out)
+    refresh.nightly_refresh(spark, data_dir, out)
+    return refresh.changes_since(spark, out, before)
 
 
 # streaming
@@ -638,7 +655,7 @@ def ingest_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     from carelens.sources.files import ingest_table
     from carelens.sources.raw import table_path
     from carelens.sources.schemas import RAW_TABLES
-    run = new_run_dir(spark, "ingest")
+    run = table_root(spark, data_dir, "ingested")
     parts = [ingest_table(spark, table_path(data_dir, t), t, f"{run}/{t}",
                           f"{run}/_rejected/{t}") for t in RAW_TABLES]
     return reduce(DataFrame.unionByName, parts)
@@ -684,3 +701,52 @@ def followup_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("probability").alias("mean_probability"),
         F.avg("label").alias("actual_completion_rate"),
     )
+
+
+# delivery history, trends and the stored model
+def screening_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that a later delivery of a screening changed."""
+    return corrections.screening_correction_log(Build(spark, data_dir).raw.raw_screenings)
+
+
+def followup_outcome_within_60_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every needed follow-up 60 days after its result, or that the window is open."""
+    b = Build(spark, data_dir)
+    return corrections.followup_outcome_within_window(b.stg_screenings, b.as_of)
+
+
+def provider_turnaround_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean turnaround per provider next to the one expected from its kinds of screening."""
+    b = Build(spark, data_dir)
+    return corrections.provider_turnaround_review(
+        b.raw.raw_providers, b.fact("provider_id", "screening_type", "days_to_result"))
+
+
+def employer_trend_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Program health as at each quarter's end and outcomes of the quarter, per employer."""
+    b = Build(spark, data_dir)
+    # the fact is read by several aggregates
+    fact = stash(spark, b.fact(*trend.FACT_COLUMNS), "trend_fact")
+    return trend.employer_trend_by_quarter(b.raw.raw_employers, b.raw.raw_enrollments, fact)
+
+
+def score_new_followups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores, by a model fitted at the cutoff, of follow-ups that arrived or changed since."""
+    b = Build(spark, data_dir)
+    scores = scoring.StoredScores(spark, new_run_dir(spark, "stored_scores"))
+    then = incremental.fact_as_of(b.stg_screenings, params.CUTOFF)
+    scores.fit(followup.followup_features(then, b.dim_member, b.run_ts), params.CUTOFF)
+    return scores.score_new(followup.followup_features(b.fct, b.dim_member, b.run_ts,
+                                                       keep=("loaded_at",)))
+
+
+def followup_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the follow-up model does on each quarter when fitted to all earlier ones."""
+    return scoring.followup_model_backtest(Build(spark, data_dir).followup_features)
+
+
+def model_vs_supplied_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per outreach tier, how often the model's tier agrees with the supplied score's."""
+    from carelens.functions.bands import OUTREACH_TIERS
+    return scoring.tier_agreement(Build(spark, data_dir).risk_prediction(),
+                                  outreach_scoring_job(spark, data_dir), OUTREACH_TIERS)

@@ -31,11 +31,11 @@ def _parse(col: Column, dtype: T.DataType) -> Column:
 
 def typed_with_rejects(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast every declared column and add ``_rejected``: a non-NULL input that did not parse."""
+    missing = [name for name in schema.names if name not in df.columns]
+    if missing:
+        raise ValueError(f"the feed lacks the columns {', '.join(missing)}")
     cols, bad = [], F.lit(False)
     for f in schema.fields:
-        if f.name not in df.columns:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-            continue
         src = F.col(f.name)
         parsed = src if df.schema[f.name].dataType == f.dataType else _parse(src, f.dataType)
         cols.append(parsed.alias(f.name))
@@ -63,10 +63,19 @@ def ingest_table(spark: SparkSession, source_path: str, table: str, out_path: st
 _EMPTY_TEXT = "\u0000"
 
 
-def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    # Timestamps use Spark's ISO-8601 parser: optional fraction, "Z" or an offset.
-    df = (spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_TEXT)
-          .option("mode", "FAILFAST").option("enforceSchema", "false").schema(schema).csv(path))
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType,
+              multi_line: bool = False) -> DataFrame:
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line)
+    header = reader.csv(path).columns
+    missing = [name for name in schema.names if name not in header]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    in_file = T.StructType([schema[name] if name in schema.names else
+                            T.StructField(name, T.StringType()) for name in header])
+    # Timestamps use Spark's ISO-8601 parser: optional fraction, "Z" or an offset. The header of
+    # every file of a folder is compared with the schema.
+    df = (reader.option("emptyValue", _EMPTY_TEXT).option("mode", "FAILFAST")
+          .option("enforceSchema", "false").schema(in_file).csv(path))
     return df.select(*[
         F.when(F.col(f.name) == _EMPTY_TEXT, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name)
@@ -74,11 +83,15 @@ def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     ])
 
 
-def load_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a header CSV export of a raw table with its declared schema, failing on any record
-    that does not parse and on a header whose columns are not the schema's in its order. An empty field is NULL and a quoted empty field is empty text;
-    booleans may be in any letter case."""
-    return _read_csv(spark, path, raw_schema(table))
+def load_csv(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> DataFrame:
+    """Read a header CSV export of a raw table with its declared schema.
+
+    Columns are matched by their header name, whatever their order, and others are ignored. A
+    missing column fails at once, a record that does not parse when it is read. An empty field is
+    NULL and a quoted empty field is empty text; booleans may be in any letter case. Text may hold
+    line breaks with ``multi_line``; each file is then read by one task.
+    """
+    return _read_csv(spark, path, raw_schema(table), multi_line)
 
 
 def export_csv(df: DataFrame, path: str) -> str:

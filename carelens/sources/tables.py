@@ -202,14 +202,19 @@ def stash(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def table_root(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the table ``name`` built from ``data_dir`` is kept: the same place for every run."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/carelens/tables/{source}/{name}"
+
+
 def replace_table(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -> DataFrame:
     """Store ``df`` as the newest version of the table ``name`` built from ``data_dir``.
 
     Every build of one data folder finds the same table, so a rerun replaces the previous result
     for later readers while those still reading the older version are not disturbed.
     """
-    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    table = VersionedTable(spark, f"{shared_dir(spark)}/carelens/tables/{source}/{name}")
+    table = VersionedTable(spark, table_root(spark, data_dir, name))
     return table.read(table.write(df))
 
 
@@ -283,12 +288,27 @@ class PartitionedVersionedTable:
     def read(self, upto: int | None = None) -> DataFrame | None:
         """The table as of the newest committed version (or ``upto``), with its partition
         column; None when no committed version holds any partition."""
-        parts = self._layout_paths(upto)
+        return self._read_parts(self._layout_paths(upto))
+
+    def _read_parts(self, parts: dict[str, tuple[int, str]]) -> DataFrame | None:
         if not parts:
             return None
         paths = [path for _, (_, path) in sorted(parts.items())]
         return self.spark.read.option("basePath", self.root).parquet(*paths).drop("v")
 
+    def differing(self, since: int | None) -> tuple[DataFrame | None, DataFrame, DataFrame | None]:
+        """Partitions rewritten after version ``since``, as they were then and as they are now, and
+        the partitions that both versions share. ``since`` None stands for no table."""
+        now = self._layout_paths()
+        then = {} if since is None else self._layout_paths(since)
+        shared = {part: at for part, at in now.items() if then.get(part) == at}
+        old, new = ({part: at for part, at in layout.items() if part not in shared}
+                    for layout in (then, now))
+        current = self._read_parts(new)
+        if current is None:  # nothing was rewritten
+            current = self._read_parts(now).limit(0)
+        return self._read_parts(old), current, self._read_parts(shared)
+
     def next_version(self) -> int:
         """One above every version folder present, committed or not, so an abandoned attempt
         is never reused."""
