@@ -21,13 +21,13 @@ SEPARATORS = "[\x1c\x1d\x1e\x1f]"
 #: Punctuation that is encoded on its own behind a letter or digit.
 CLOSING = ",.;:!?"
 #: Texts are encoded together up to this many bytes.
-TOGETHER = 4_000_000
+TOGETHER = 2_000_000
 
 
 class WordMemory(dict):
     """What is known about words, forgotten as a whole when it takes more than ``limit`` bytes."""
 
-    def __init__(self, limit: int = 80_000_000) -> None:
+    def __init__(self, limit: int = 60_000_000) -> None:
         super().__init__()
         self._limit, self._size = limit, 0
 

@@ -15,11 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelens.llm.encoding import together
+from carelens.llm.encoding import WordMemory
 
 #: Names of groups of people; a name is swapped for others of its own line.
 IDENTITY_TERMS = (
@@ -178,27 +177,18 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     model's bias. Rows that repeat a ``doc_id`` stay rows of their own; other columns are ignored.
     """
 
-    def logits(texts: pa.Array) -> np.ndarray:
-        """Summed weights of each text's distinct words; every word of the batch is weighed once."""
-        chunks = pc.utf8_split_whitespace(pc.fill_null(texts, ""))
-        coded = chunks.flatten().dictionary_encode()
-        number: dict[str, int] = {}
-        lowered = np.array([number.setdefault(w.lower(), len(number))
-                            for w in coded.dictionary.to_pylist()], np.int64)
-        weight = np.fromiter(map(model.word, number), np.float64, len(number))
-        offsets = chunks.offsets.to_numpy()
-        owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
-        told = lowered[coded.indices.to_numpy()]
-        heavy = weight[told] != 0  # most words weigh nothing
-        owner, word = np.divmod(np.unique(owner[heavy] * len(number) + told[heavy]),
-                                max(len(number), 1))
-        return np.bincount(owner, weight[word], len(texts))
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordMemory()
         for batch in batches:
-            z = [logits(batch.column(1).slice(first, last - first))
-                 for first, last in together(batch.column(1))]
-            score = 1 / (1 + np.exp(-np.clip(np.concatenate([*z, []]) + model.bias, -30, 30)))
+            logits = []
+            for text in batch.column(1):
+                words = words_of(text.as_py())
+                for word in words:
+                    if word not in known:
+                        known.learn(word, model.word(word))
+                logits.append(sum(map(known.__getitem__, words)))
+                known.make_room()
+            score = 1 / (1 + np.exp(-np.clip(np.array(logits) + model.bias, -30, 30)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score, pa.float64())],
                                              ["doc_id", "score"])
 
