@@ -18,12 +18,23 @@ from carelens.llm.queries import MIX_WEIGHTS, TOXIC_FROM, mix_levels, table, tok
 from carelens.llm.toxicity import fit_on_labels, toxicity_scores
 from carelens.llm.workspace import Workspace
 
+#: Rows that go to a Python worker at once. Texts may be long, and a task holds a batch several times.
+BATCH_ROWS = 1000
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to ``BATCH_ROWS``; batches that are smaller stay so."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with a number of its own for each row in ``_row``, as ids may repeat or be null.
 
     The rows are stored, so that each keeps its number however often it is read.
     """
+    _small_batches(docs.sparkSession)
     return Workspace(docs.sparkSession, "numbered").store(
         docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
 
@@ -84,6 +95,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pieces of documents with their places in training sequences."""
+    _small_batches(spark)
     return pack_documents(docs, tokenizer_file())
 
 
