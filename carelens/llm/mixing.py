@@ -63,7 +63,8 @@ def allocate(leaves: DataFrame, levels: Sequence[str], budget: Column | float,
 
 def mix_to_weights(docs: DataFrame, levels: Mapping[str, Column],
                    weights: Mapping[str, Mapping[str, float]], fraction: float = 1.0,
-                   max_epochs: int = 3, seed: int = 11, other_weight: float = 1.0) -> DataFrame:
+                   max_epochs: int = 3, seed: int = 11, other_weight: float = 1.0,
+                   count_name: str = "copies") -> DataFrame:
     """Select documents so that their tokens follow the weights.
 
     ``levels`` names the tree's levels from the root and gives each as an expression over
@@ -73,12 +74,14 @@ def mix_to_weights(docs: DataFrame, levels: Mapping[str, Column],
     ``max_epochs`` times its own tokens. Returns the columns of ``docs`` and
     ``copies`` (1 or more): how often the document is used. The partial epoch takes documents in
     seeded order while their tokens fit, so a leaf stays below its share by less than one
-    document. Documents without tokens are taken with their place in the order. An empty table
-    gives no rows.
+    document. Documents without tokens are taken with their place in the order. Rows equal in id
+    and text share one place and are used equally often; rows that only lack an id, or repeat one,
+    do not. A column of ``docs`` that is called ``copies`` is replaced; name the count otherwise
+    with ``count_name`` to keep it. An empty table gives no rows.
     """
     space = Workspace(docs.sparkSession, "mixing")
     names = [f"_level_{i}" for i in range(len(levels))]
-    order = F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed))
+    order = F.xxhash64(F.col("doc_id").cast("long"), F.col("text"), F.lit(seed))
     keys = [F.coalesce(c.cast("string"), F.lit("unknown")).alias(n)
             for n, c in zip(names, levels.values(), strict=True)]
     by_name = {n: weights.get(level, {}) for n, level in zip(names, levels, strict=True)}
@@ -113,10 +116,12 @@ def mix_to_weights(docs: DataFrame, levels: Mapping[str, Column],
             .select(*[F.col(n).alias(f"{n}_key") for n in names], F.col("epochs").alias("_epochs"),
                     F.col("slice").alias("_slice"), F.col("last_place").alias("_last")))
     plan = space.store(plan, "plan")
-    placed = docs.select("*", *keys, order.alias("_place"))
+    # The documents' own columns travel in a struct, apart from the names used here.
+    placed = docs.select(F.struct("*").alias("_document"), *keys, order.alias("_place"))
     joined = placed.join(plan, [F.col(n) == F.col(f"{n}_key") for n in names])
     partial = ((_slice_of("_place") < F.col("_slice")) | F.coalesce(F.col("_place") <= F.col("_last"),
                                                        F.lit(False)))
     copies = F.col("_epochs") + F.coalesce(partial, F.lit(False)).cast("long")
-    return (joined.withColumn("copies", copies).filter("copies > 0")
-            .select(*docs.columns, "copies"))
+    own = [F.col("_document")[c].alias(c) for c in docs.columns if c.lower() != count_name.lower()]
+    return (joined.withColumn("_copies", copies).filter("_copies > 0")
+            .select(*own, F.col("_copies").alias(count_name)))

@@ -19,7 +19,8 @@ from carelens.llm.components import components, forest, meetings
 from carelens.llm.shingles import MIX, mix, shingle_sets
 from carelens.llm.workspace import Workspace, sized
 
-BANDS, ROWS = 8, 2
+#: A pair of sets at 80 % shares no table key in one of 13,700 cases.
+BANDS, ROWS = 10, 2
 #: About so many documents and shingles make up a block; larger groups are compared by blocks.
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 750_000
 
@@ -130,7 +131,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     are ignored.
 
     Documents with equal sets count once. Two sets at 80 % share a table key with a probability
-    above 99.9 %. Groups of documents chained by table keys are compared completely, so any
+    above 99.99 %. Groups of documents chained by table keys are compared completely, so any
     further link within a group is found as well; the largest groups in blocks, pair by pair of
     blocks, each task returning a spanning forest instead of pairs.
     """

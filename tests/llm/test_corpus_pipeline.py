@@ -38,3 +38,11 @@ def test_toxic_documents_with_repeated_and_null_ids(spark, tmp_path):
     docs = spark.createDataFrame(labelled + odd, SCHEMA)
     assert left(corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))) == left(
         docs.filter("text not like '%vile%'"))
+
+
+def test_mix_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame(
+        [(i, f"some words {i}", "en", "a", i) for i in range(6)],
+        "doc_id long, text string, lang string, source string, copies long")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert left(mixed) == left(docs)
