@@ -88,8 +88,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in proportion to the target weights, each as often as its share asks."""
-    mixed = mix_to_weights(docs, mix_levels(docs), MIX_WEIGHTS)
-    return mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    mixed = mix_to_weights(docs, mix_levels(docs), MIX_WEIGHTS, count_name="_times")
+    return mixed.withColumn("_times", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int")))
                             ).select(*docs.columns)
 
 
