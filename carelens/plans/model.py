@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions import risk_category
 from carelens.operators.split import stratified_split
+from carelens.sources.tables import stash
 
 # Predictors in design-matrix order. Baselines without a column: Under 40, male, Mammogram,
 # Monday.
@@ -137,6 +139,40 @@ def coefficient_table(spark: SparkSession, model: FollowupModel) -> DataFrame:
                      F.abs("coefficient").alias("abs_coefficient"))
 
 
+def odds_ratio_intervals(matrix: DataFrame) -> DataFrame:
+    """Each predictor's odds ratio with its standard error and 95 % interval, fitted to all rows.
+
+    Errors come from the inverse of the penalised log-loss's second derivative at the optimum. Rows
+    with equal predictors are counted first; what then reaches the driver is one number per pair of
+    predictors. Labels of a single class give no rows.
+    """
+    spark = matrix.sparkSession
+    rows = stash(spark, matrix.select("features", "label", F.lit("train").alias("split")), "matrix")
+    found = []
+    if rows.select("label").distinct().count() == 2:
+        scaling = scaling_stats(rows)
+        scaled = standardize(rows, scaling)
+        model = fit_followup_model(scaled, scaling)
+        p = model.probability(F.col("features"))
+        alike = scaled.groupBy("features").agg(F.count(F.lit(1)).alias("n")).select(
+            F.concat("features", F.array(F.lit(1.0))).alias("x"), (F.col("n") * p * (1 - p)).alias("w"))
+        size = len(PREDICTORS) + 1
+        pairs = [(i, j) for i in range(size) for j in range(i, size)]
+        sums = alike.agg(*[F.sum(F.col("w") * F.col("x")[i] * F.col("x")[j]) for i, j in pairs]).first()
+        curvature = np.diag([1.0] * len(PREDICTORS) + [0.0])
+        for (i, j), value in zip(pairs, sums):
+            curvature[i, j] += value
+            curvature[j, i] = curvature[i, j]
+        errors = np.sqrt(np.diag(np.linalg.inv(curvature)))
+        found = [(name, weight, float(error))
+                 for name, weight, error in zip(PREDICTORS, model.coefficients, errors)]
+    table = spark.createDataFrame(found, "feature string, coefficient double, std_error double")
+    margin = 1.96 * F.col("std_error")
+    return table.select("feature", "coefficient", F.exp("coefficient").alias("odds_ratio"), "std_error",
+                        F.exp(F.col("coefficient") - margin).alias("odds_ratio_low"),
+                        F.exp(F.col("coefficient") + margin).alias("odds_ratio_high"))
+
+
 def top_features(coefs: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` predictors with the largest |coefficient|, ranked; ties by feature name."""
     from pyspark.sql import Window

@@ -15,11 +15,12 @@ from carelens import params
 from carelens.operators import classification
 from carelens.operators.quality import run_checks
 from carelens.operators.ranking import roc_auc
-from carelens.plans import (core, corrections, followup, incremental, marts, model, profiling,
-                            rules, scoring, trend)
+from carelens.plans import (claims, core, corrections, followed_in_time, followup, incremental, marts,
+                            model, profiling, release, rules, scoring, statement, trend)
 from carelens.plans import quality_suites as qs
 from carelens.plans.build import Build
-from carelens.sources.tables import new_run_dir, replace_table, stash, table_root
+from carelens.sources.tables import (VersionedTable, new_run_dir, publish_table, replace_table, stash,
+                                     table_root)
 
 
 def _side_by_side(one_row: DataFrame, other_row: DataFrame) -> DataFrame:
@@ -750,3 +751,60 @@ def model_vs_supplied_agreement(spark: SparkSession, data_dir: str) -> DataFrame
     from carelens.functions.bands import OUTREACH_TIERS
     return scoring.tier_agreement(Build(spark, data_dir).risk_prediction(),
                                   outreach_scoring_job(spark, data_dir), OUTREACH_TIERS)
+
+
+# care after a result, statements and releases
+def followup_claims_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Needed follow-ups dated by medical claims; claims of no follow-up go to a table of their own."""
+    b = Build(spark, data_dir)
+    fct = b.fact("screening_id", "member_id", "result_date", "follow_up_needed", "follow_up_completed_flag")
+    matched = stash(spark, claims.claims_with_followup(b.raw.get("raw_claims"), fct), "matched_claims")
+    replace_table(spark, data_dir, matched.where("screening_id is null").drop("screening_id"),
+                  "claims_without_followup")
+    return claims.followup_claims_reconciliation(fct, matched)
+
+
+def open_window_outreach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members whose 60-day follow-up window is open, with the probability of care in time."""
+    return claims.open_window_outreach(Build(spark, data_dir).followup_features,
+                                       followup_claims_reconciliation(spark, data_dir))
+
+
+def cancers_after_normal_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a cancer followed a normal result within a year; those results are listed in the
+    table ``screenings_to_reread``."""
+    fct = Build(spark, data_dir).fact("screening_id", "member_id", "provider_id", "screening_type",
+                                      "screening_date", "normal_flag", "cancer_detected_flag")
+    followed = stash(spark, followed_in_time.cancers_after_normal(fct), "normal_results")
+    replace_table(spark, data_dir, followed.where("cancer_date is not null"), "screenings_to_reread")
+    return followed_in_time.cancers_after_normal_result(followed)
+
+
+def time_to_first_screening_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of enrollments screened by each day after enrolling, per enrollment channel."""
+    b = Build(spark, data_dir)
+    return followed_in_time.time_to_first_screening_by_channel(
+        b.raw.raw_enrollments, b.fact("member_id", "screening_date"))
+
+
+def followup_odds_ratio_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard errors and 95 % intervals of the odds ratios of follow-up completion."""
+    return model.odds_ratio_intervals(model.feature_matrix(Build(spark, data_dir).followup_features))
+
+
+def employer_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cost per employer with adjustments for late corrections; closed months stay as issued."""
+    return statement.issue_statements(
+        VersionedTable(spark, table_root(spark, data_dir, "employer_statements")),
+        statement.employer_monthly_statement(Build(spark, data_dir).stg_screenings))
+
+
+def client_population_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population figures without small groups, written to one folder per employer."""
+    b = Build(spark, data_dir)
+    cells = b.mart_population_insights().join(b.raw.raw_employers.select("employer_id"), "employer_id",
+                                              "left_semi")
+    released = release.client_population_release(stash(spark, cells, "population_cells"))
+    path = publish_table(released, f"{new_run_dir(spark, 'client_release')}/population",
+                         partition_by=["employer_id"])
+    return spark.read.schema(released.schema).parquet(path).select(*released.columns)

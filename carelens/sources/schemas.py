@@ -41,6 +41,12 @@ RAW_SCHEMAS_DDL = {
 
 RAW_TABLES = tuple(RAW_SCHEMAS_DDL)
 
+# Medical claims come from the insurers, not with the program's own six feeds.
+CLAIMS_DDL = (
+    "claim_id BIGINT, member_id STRING, provider_id STRING, claim_date DATE, service_date DATE, "
+    "procedure_code STRING, procedure_description STRING, diagnosis_code STRING, "
+    "claim_amount BIGINT, paid_amount BIGINT, claim_status STRING"
+)
 
 _TYPES = {
     "STRING": T.StringType(),
@@ -55,7 +61,7 @@ _TYPES = {
 def raw_schema(table: str) -> T.StructType:
     """The declared ``StructType`` of a raw table; every field is nullable."""
     fields = []
-    for column in RAW_SCHEMAS_DDL[table].split(","):
+    for column in {**RAW_SCHEMAS_DDL, "raw_claims": CLAIMS_DDL}[table].split(","):
         name, type_name = column.split()
         fields.append(T.StructField(name, _TYPES[type_name], True))
     return T.StructType(fields)

@@ -17,7 +17,7 @@ FLOAT_DIGITS = 6
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in RAW_TABLES:
+    for table in (*RAW_TABLES, "raw_claims"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
     return con
 

@@ -21,7 +21,10 @@ def test_matches_reference_sql(spark, small_dir, name):
 
 @pytest.mark.parametrize("name", ["mart_program_health", "mart_outcomes_summary",
                                   "mart_population_insights", "analysis_followup_risk_summary",
-                                  "member_enrollment_summary", "supplied_score_roc_auc"])
+                                  "member_enrollment_summary", "supplied_score_roc_auc",
+                                  "followup_claims_reconciliation", "cancers_after_normal_result",
+                                  "time_to_first_screening_by_channel",
+                                  "employer_monthly_statement"])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     con = duck_connection(odd_dir)
     df = getattr(queries, name)(spark, odd_dir)
