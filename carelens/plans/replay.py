@@ -2,10 +2,9 @@
 
 The report for each ingestion day (deliveries landed, candidates the incremental rule would
 select, fact rows after the day) is computed exactly with set operations, and the fact itself
-takes all deliveries since the last run in one merge. That equals applying their days one by
-one, because the merge keeps the newest delivery per screening whatever order rows arrive in; the
-per-day figures still come out day by day. A run that stops before its merge is committed starts
-again from the last committed one.
+takes the deliveries in order, some whole days per merge. That equals one merge for each day,
+because a merge keeps the newest delivery per screening. Every merge is committed by itself, so a
+run that stops goes on after the last completed one.
 
 Everything per day is bounded by the calendar (days with deliveries x distinct screening
 dates), not by the number of deliveries:
@@ -100,13 +99,18 @@ def daily_report(stg_screenings: DataFrame, days: list[dt.date],
     )
 
 
-def replay_by_ingestion_day(spark: SparkSession, stg_screenings: DataFrame,
-                            root: str) -> DataFrame:
+#: Days with deliveries that one merge takes when a long history is replayed.
+DAYS_AT_ONCE = 365
+
+
+def replay_by_ingestion_day(spark: SparkSession, stg_screenings: DataFrame, root: str,
+                            days_at_once: int = DAYS_AT_ONCE) -> DataFrame:
     """Bring the fact at ``root/fct_screenings`` up to date and report every ingestion day.
 
     The newest delivery applied so far is the greatest ``loaded_at`` in the fact, committed with
-    it. A run applies all later deliveries as one new version, and those of that very time whose
-    screening the fact does not hold as of then. Returns the report over all days.
+    it. A run applies all later deliveries, and those of that very time whose screening the fact does
+    not hold as of then: ``days_at_once`` days after the other, each group as one new version. A
+    daily run so applies its one day. Returns the report over all days.
     """
     facts = fact_table(spark, f"{root}/fct_screenings")
     stored = facts.read()
@@ -117,9 +121,14 @@ def replay_by_ingestion_day(spark: SparkSession, stg_screenings: DataFrame,
         same_time = stg_screenings.where(F.col("loaded_at") == last).join(
             held, F.col("screening_id").eqNullSafe(F.col("held_id")), "left_anti")
         batch = stg_screenings.where(F.col("loaded_at") > last).unionByName(same_time)
-    if not batch.isEmpty():
-        merge_into_fact(facts, core.fact_from_deliveries(batch), version=facts.next_version())
+    days, day = ingest_days(batch), utc_date("loaded_at")
+    for at in range(0, len(days), days_at_once):
+        group = days[at:at + days_at_once]
+        part = batch.where(day.between(F.lit(group[0]), F.lit(group[-1])))
+        merge_into_fact(facts, core.fact_from_deliveries(part), version=facts.next_version())
     reports = VersionedTable(spark, f"{root}/daily_report")
-    if reports.current_version() is None or not batch.isEmpty():
-        reports.write(daily_report(stg_screenings, ingest_days(stg_screenings)))
+    every_day = ingest_days(stg_screenings)
+    # a run that stopped between the last merge and its report leaves days out
+    if days or reports.current_version() is None or reports.read().count() < len(every_day):
+        reports.write(daily_report(stg_screenings, every_day))
     return reports.read()

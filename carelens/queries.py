@@ -671,10 +671,11 @@ def export_outreach_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_fact_by_ingestion_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact brought up to date in one merge, with the load figures of each ingestion day."""
+    """Fact built from the deliveries in the order of their days, with each day's load figures. A run
+    goes on where the last one over the same folder ended or stopped."""
     from carelens.plans.replay import replay_by_ingestion_day
     return replay_by_ingestion_day(spark, Build(spark, data_dir).stg_screenings,
-                                   new_run_dir(spark, "replay"))
+                                   table_root(spark, data_dir, "replay"))
 
 
 # fitted-model evaluation tables

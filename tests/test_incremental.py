@@ -136,6 +136,28 @@ def test_replay_applies_later_deliveries_and_resumes(spark, staged):
     assert facts.current_version() == version and again.count() == report.count()
 
 
+def test_a_stopped_replay_goes_on_after_the_last_completed_day(spark, staged, monkeypatch):
+    root, days, merge, applied = tempfile.mkdtemp(prefix="replay-"), replay.ingest_days(staged), \
+        replay.merge_into_fact, []
+
+    def stopping_merge(facts, rows, version):
+        if len(applied) == 2:
+            raise InterruptedError
+        applied.append({r["d"] for r in rows.select(F.to_date("loaded_at").alias("d")).collect()})
+        return merge(facts, rows, version=version)
+
+    monkeypatch.setattr(replay, "merge_into_fact", stopping_merge)
+    with pytest.raises(InterruptedError):
+        replay.replay_by_ingestion_day(spark, staged, root, days_at_once=1)
+    assert applied == [{days[0]}, {days[1]}]
+    monkeypatch.setattr(replay, "merge_into_fact", merge)
+    facts = fact_table(spark, f"{root}/fct_screenings")
+    done = facts.current_version()
+    assert replay.replay_by_ingestion_day(spark, staged, root, days_at_once=1).count() == len(days)
+    assert facts.current_version() == done + len(days) - 2
+    assert rows_of(read_fact(facts)) == rows_of(core.fct_screenings(staged))
+
+
 def test_replay_takes_late_deliveries_of_the_newest_time(spark, staged):
     root = tempfile.mkdtemp(prefix="replay-")
     newest = ts(2024, 1, 6, 9)
