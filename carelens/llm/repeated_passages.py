@@ -80,11 +80,12 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found, rows = [], 0
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+        for doc_id, text, version in zip(batch.column(0).to_pylist(), batch.column(1),
+                                         batch.column(2).to_pylist(), strict=True):
             data = np.frombuffer(text.as_buffer() or b"", np.uint8) if text.is_valid else b""
             if len(data) >= LENGTH and doc_id is not None:
-                found.append((doc_id, *anchors(data)))
-                rows += len(found[-1][1])
+                found.append((doc_id, version, *anchors(data)))
+                rows += len(found[-1][2])
             if rows > 100_000:
                 yield _anchor_rows(found)
                 found, rows = [], 0
@@ -93,14 +94,16 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _anchor_rows(found: list) -> pa.RecordBatch:
-    doc_ids, first, more, anchor, identity = zip(*found, strict=True)
+    doc_ids, versions, first, more, anchor, identity = zip(*found, strict=True)
+    runs = list(map(len, first))
     return pa.RecordBatch.from_arrays([
-        pa.array(np.repeat(np.array(doc_ids, np.int64), list(map(len, first)))),
+        pa.array(np.repeat(np.array(doc_ids, np.int64), runs)),
+        pa.array(np.repeat(np.array(versions, np.int64), runs)),
         pa.array(np.concatenate(first).astype(np.int32)),
         pa.array(np.concatenate(more).astype(np.int32)),
         pa.array(np.concatenate(anchor).view(np.int64)),
         pa.array(np.concatenate(identity).view(np.int64))],
-        ["doc_id", "first", "more", "anchor", "identity"])
+        ["doc_id", "version", "first", "more", "anchor", "identity"])
 
 
 def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,10 +124,11 @@ def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 ["anchor", "identity", "blocks", "doc_id", "first", "bytes"])
 
 
-def repeat_masks(parts: list[bytes], order: np.ndarray) -> np.ndarray:
+def repeat_masks(parts: list[bytes], places: np.ndarray) -> np.ndarray:
     """For each part, a bit per window: whether an equal one comes earlier.
 
-    ``order`` ranks the parts by place. Windows do not reach from one part into the next.
+    ``places`` says where each part's first byte is. Windows do not reach from one part into the
+    next.
     """
     text = np.zeros(sum(map(len, parts)) + len(parts), np.uint16)
     sizes = np.fromiter(map(len, parts), np.int64, len(parts))
@@ -142,7 +146,7 @@ def repeat_masks(parts: list[bytes], order: np.ndarray) -> np.ndarray:
     of = np.empty(len(text), np.int64)
     of[suffix] = group
     group = of[starts[owner] + offset]
-    place = order[owner] * 64 + offset
+    place = places[owner] + offset
     earliest = np.full(len(text) + 1, np.iinfo(np.int64).max)
     np.minimum.at(earliest, group, place)
     masks = np.zeros(len(parts), np.uint64)
@@ -157,10 +161,10 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def mask(frame: pd.DataFrame) -> pa.RecordBatch:
         # A part may be there for several meetings; it must not count as later than itself.
-        order = frame.groupby(["doc_id", "first"]).ngroup().to_numpy()
+        places = (frame.groupby("doc_id").ngroup().to_numpy() << 32) + frame["first"].to_numpy()
         return pa.RecordBatch.from_arrays(
             [*(pa.array(frame[c].to_numpy()) for c in ("anchor", "identity", "doc_id", "first")),
-             pa.array(repeat_masks(frame["bytes"].tolist(), order))],
+             pa.array(repeat_masks(frame["bytes"].tolist(), places))],
             ["anchor", "identity", "doc_id", "first", "mask"])
 
     for batch in batches:
@@ -212,29 +216,36 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Earlier means a smaller ``doc_id``, or the same document and a smaller start. Texts count as
     UTF-8 bytes; strings are judged on the input and never cross documents. Returns a row per
     document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs),
-    ``kept_sha256`` and ``kept_bytes``, what remains. Null texts count as empty. Equal rows that
-    repeat a ``doc_id`` count as one document; rows without a ``doc_id`` lose nothing. Other
-    columns are ignored.
+    ``kept_sha256`` and ``kept_bytes``, what remains. Null texts count as empty. Rows that repeat a
+    ``doc_id`` count as one document whose texts lie side by side: of equal strings in them, those
+    with the smallest start stay. Rows without a ``doc_id`` lose nothing. Other columns are
+    ignored.
     """
     space = Workspace(docs.sparkSession, "repeated-passages")
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn(
+        "version", F.xxhash64("text"))
     by_anchor = Window.partitionBy("anchor").orderBy("anchor")
     found = rows.mapInArrow(
-        _find_anchors, "doc_id long, first int, more int, anchor long, identity long")
+        _find_anchors, "doc_id long, version long, first int, more int, "
+                       "anchor long, identity long")
     repeats = space.store(found.withColumns({
         "before": F.lag("doc_id").over(by_anchor), "after": F.lead("doc_id").over(by_anchor)})
         .filter("before is not null or after is not null").drop("before", "after"), "repeats")
     distinct = space.store(repeats.groupBy("anchor", "identity", "more").agg(
-        F.min(F.struct("doc_id", "first")).alias("place")), "distinct")
+        F.min(F.struct("doc_id", "first", "version")).alias("place")), "distinct")
     busy = space.store(distinct.groupBy("anchor").agg(
         F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).filter("blocks > 1"), "busy")
-    wanted = (distinct.join(sized(busy), "anchor", "left").fillna(1, ["blocks"]).groupBy(F.col("place.doc_id").alias("doc_id"))
-              .agg(F.collect_list(F.struct("anchor", "identity", "blocks", "place.first", "more"))
-                   .alias("runs")))
-    holders = sized(space.store(distinct.select("place.doc_id").distinct(), "holders"))
-    surroundings = (rows.join(holders, "doc_id", "left_semi").join(wanted, "doc_id").select("doc_id", "text", "runs").mapInArrow(
-        _cut_surroundings, "anchor long, identity long, blocks int, doc_id long, first int, "
-                           "bytes binary")
+    text_of = ["doc_id", "version"]
+    wanted = (distinct.join(sized(busy), "anchor", "left").fillna(1, ["blocks"])
+              .groupBy("place.doc_id", "place.version").agg(F.collect_list(
+                  F.struct("anchor", "identity", "blocks", "place.first", "more")).alias("runs")))
+    holders = sized(space.store(distinct.select("place.doc_id", "place.version").distinct(),
+                                "holders"))
+    surroundings = (
+        rows.join(holders, text_of, "left_semi").join(wanted, text_of)
+        .select("doc_id", "text", "runs")
+        .mapInArrow(_cut_surroundings, "anchor long, identity long, blocks int, doc_id long, "
+                                       "first int, bytes binary")
         .withColumn("block", F.pmod(F.xxhash64("identity"), F.col("blocks")).cast("int"))
         .withColumn("meeting", F.explode(meetings("block", "blocks")))
         .select("anchor", "identity", "doc_id", "first", "bytes", "meeting.low", "meeting.high"))
@@ -250,13 +261,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         repeats.join(masks, ["anchor", "identity"])
         .withColumn("mask", F.when(F.struct("doc_id", "first") == F.col("place"), F.col("mask"))
                     .otherwise(every))
-        .filter("mask <> 0").groupBy("doc_id")
+        .filter("mask <> 0").groupBy(*text_of)
         .agg(F.collect_set(F.struct("first", "mask")).alias("marks")), "marks")
     # Only texts that lose something need to meet their marks.
-    marked = sized(marks.select("doc_id"))
-    losing = rows.join(marked, "doc_id", "left_semi").join(marks, "doc_id")
-    whole = rows.join(marked, "doc_id", "left_anti").withColumn(
+    marked = sized(marks.select(*text_of))
+    losing = rows.join(marked, text_of, "left_semi").join(marks, text_of)
+    whole = rows.join(marked, text_of, "left_anti").withColumn(
         "marks", F.lit(None).cast(marks.schema["marks"].dataType))
-    return (losing.select("doc_id", "text", "marks").unionByName(whole)
+    return (losing.unionByName(whole).select("doc_id", "text", "marks")
             .mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, "
                                  "kept_sha256 string, kept_bytes binary"))

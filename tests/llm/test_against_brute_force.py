@@ -132,6 +132,28 @@ def test_repeated_passages_by_blocks_and_odd_rows(spark, odd_documents, no_docum
     assert remove_repeated_passages(no_documents).count() == 0
 
 
+def test_repeated_passages_of_texts_that_share_an_id(spark):
+    """A string stays only where its id, then its start, is smallest."""
+    rng, size = random.Random(6), passages_module.LENGTH
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(size + 20))
+    rows = [(i // 3, "".join(rng.choice("ijklmnop ") for _ in range(rng.randrange(400)))
+             + passage[:size + i % 20]) for i in range(30)] + [(1, ""), (2, passage), (2, passage)]
+    earliest = {}
+    for i, text in rows:
+        for at in range(len(text) - size + 1):
+            piece = text[at:at + size]
+            earliest[piece] = min(earliest.get(piece, (i, at)), (i, at))
+    expected = []
+    for i, text in rows:
+        gone = {k for at in range(len(text) - size + 1) if earliest[text[at:at + size]] < (i, at)
+                for k in range(at, at + size)}
+        expected.append((i, len(text), "".join(c for k, c in enumerate(text) if k not in gone)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = [(r["doc_id"], r["n_bytes"], bytes(r["kept_bytes"]).decode())
+             for r in remove_repeated_passages(docs).collect()]
+    assert sorted(found) == sorted(expected)
+
+
 def test_exact_duplicates(spark, medium_dir, texts):
     groups: dict[str, list[int]] = {}
     for i, text in texts.items():
