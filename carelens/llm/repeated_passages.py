@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.llm.components import meetings
@@ -224,13 +224,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     space = Workspace(docs.sparkSession, "repeated-passages")
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn(
         "version", F.xxhash64("text"))
-    by_anchor = Window.partitionBy("anchor").orderBy("anchor")
-    found = rows.mapInArrow(
+    found = space.store(rows.mapInArrow(
         _find_anchors, "doc_id long, version long, first int, more int, "
-                       "anchor long, identity long")
-    repeats = space.store(found.withColumns({
-        "before": F.lag("doc_id").over(by_anchor), "after": F.lead("doc_id").over(by_anchor)})
-        .filter("before is not null or after is not null").drop("before", "after"), "repeats")
+                       "anchor long, identity long"), "anchors")
+    # Counts combine before the shuffle, so an anchor that many texts hold burdens no task.
+    shared = space.store(found.groupBy("anchor").count().filter("count > 1").select("anchor"),
+                         "shared anchors")
+    repeats = space.store(found.join(sized(shared), "anchor"), "repeats")
+    space.drop(found, shared)
     distinct = space.store(repeats.groupBy("anchor", "identity", "more").agg(
         F.min(F.struct("doc_id", "first", "version")).alias("place")), "distinct")
     busy = space.store(distinct.groupBy("anchor").agg(
