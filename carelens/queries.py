@@ -615,6 +615,12 @@ def nightly_refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.changes_since(spark, out, before)
 
 
+def erase_withdrawn_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of every stored table before and after members without consent were removed."""
+    from carelens.plans.erasure import erase_withdrawn
+    return erase_withdrawn(spark, data_dir)[1]
+
+
 # streaming
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     from carelens.streaming.screenings import read_feed

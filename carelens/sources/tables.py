@@ -88,6 +88,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself in the same run."""
+    _, fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def fresh_path(spark: SparkSession, path: str) -> str:
     """``path`` if nothing is there yet, else a sibling attempt folder with a unique suffix."""
     return path if not path_exists(spark, path) else f"{path}-{uuid.uuid4().hex[:8]}"
