@@ -42,22 +42,23 @@ def incremental_candidates(staged: DataFrame, high_water: tuple, lookback_days:
 
 
 def upsert_by_key(target: DataFrame | None, batch: DataFrame, key: str,
-                  order_col: str = "loaded_at") -> DataFrame:
+                  order_col: str = "loaded_at", one_per_key: bool = False) -> DataFrame:
     """Merge ``batch`` into ``target`` by ``key``: the batch is reduced to its newest row per
     key, a target row is replaced only by a row at least as new, other rows are inserted, and
-    nothing is deleted. With no target the reduced batch is the result.
+    nothing is deleted. With no target the reduced batch is the result. ``one_per_key`` says
+    that the batch is reduced already. A NULL key is a key like any other.
 
-    One full outer join on the key; the reduced batch is already hash-partitioned by the key.
+    One full outer join on the key.
     """
-    latest = latest_per_key(batch, key, order_col)
+    latest = batch if one_per_key else latest_per_key(batch, key, order_col)
     if target is None:
         return latest
     cols = target.columns
-    t = target.alias("t")
-    b = latest.select(*cols).alias("b")
-    joined = t.join(b, F.col(f"t.{key}") == F.col(f"b.{key}"), "full_outer")
-    take_batch = F.col(f"t.{key}").isNull() | (
-        F.col(f"b.{key}").isNotNull() & (F.col(f"b.{order_col}") >= F.col(f"t.{order_col}")))
+    t = target.withColumn("_held", F.lit(True)).alias("t")
+    b = latest.select(*cols).withColumn("_came", F.lit(True)).alias("b")
+    joined = t.join(b, F.col(f"t.{key}").eqNullSafe(F.col(f"b.{key}")), "full_outer")
+    take_batch = F.col("t._held").isNull() | (
+        F.col("b._came").isNotNull() & (F.col(f"b.{order_col}") >= F.col(f"t.{order_col}")))
     return joined.select(*[
         F.when(take_batch, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols
     ])

@@ -14,7 +14,7 @@ from carelens.operators.ranking import running_sum_before
 from carelens.operators.upsert import incremental_candidates, target_high_water, upsert_by_key
 from carelens.plans import core
 from carelens.operators.latest import latest_per_key
-from carelens.sources.tables import PartitionedVersionedTable, cut_lineage
+from carelens.sources.tables import PartitionedVersionedTable, cut_lineage, stash
 
 
 MONTH = "screening_month"
@@ -22,7 +22,8 @@ MONTH = "screening_month"
 
 def fact_table(spark: SparkSession, root: str) -> PartitionedVersionedTable:
     """The stored fact: versions partitioned by screening month."""
-    return PartitionedVersionedTable(spark, root, MONTH, month_start("screening_date"))
+    return PartitionedVersionedTable(spark, root, MONTH, month_start("screening_date"),
+                                     core.DELIVERED_COLUMNS, core.fact_from_deliveries)
 
 
 def read_fact(table: PartitionedVersionedTable, upto: int | None = None) -> DataFrame | None:
@@ -37,23 +38,24 @@ def merge_into_fact(table: PartitionedVersionedTable, batch: DataFrame, version:
 
     The batch is reduced to its newest row per screening. Touched months are those the batch
     rows fall in plus those holding the current copies they replace (found with a semi join of
-    the fact's key column against the batch keys). Only those months are read (partition
-    pruning on literal values), merged newest-wins and written; a month left without rows is
-    written empty. The month list is bounded by the calendar. ``base`` pins the version the
+    the fact's ids against the batch's). Only those months are read (partition pruning on
+    literal values), merged newest-wins and written; a month left without rows is written
+    empty. Rows are moved without their hashed keys and flags, which are made again on writing. The month list is bounded by the calendar. ``base`` pins the version the
     merge starts from (default: the newest committed one). ``one_per_key`` says the batch
     already holds one row per screening (a full rebuild), which skips the reduction.
     """
-    rows = batch.select(*core.FACT_COLUMNS)
-    latest = rows if one_per_key else latest_per_key(rows, "screening_key", "loaded_at")
+    rows = batch.select(*core.DELIVERED_COLUMNS)
+    latest = rows if one_per_key else latest_per_key(rows, "screening_id", "loaded_at")
     stored = table.read(base)
     if stored is not None:
         # the reduced batch is used twice (touched months, then the merge)
-        latest = cut_lineage(latest)
+        latest = stash(table.spark, latest, "fact_batch")
     if stored is None:
         table.write(latest, version, full=True)
         return version
     month = month_start("screening_date")
-    old_months = stored.join(latest.select("screening_key"), "screening_key", "left_semi").select(
+    ids = latest.select(F.col("screening_id").alias("_id"))
+    old_months = stored.join(ids, F.col("screening_id").eqNullSafe(F.col("_id")), "left_semi").select(
         F.col(MONTH).alias("m"))
     new_months = latest.select(month.alias("m"))
     touched = [r["m"] for r in old_months.union(new_months).distinct().collect()]
@@ -61,8 +63,8 @@ def merge_into_fact(table: PartitionedVersionedTable, batch: DataFrame, version:
     cond = F.col(MONTH).isin(*present) if present else F.lit(False)
     if len(present) < len(touched):
         cond = cond | F.col(MONTH).isNull()
-    affected = stored.where(cond).select(*core.FACT_COLUMNS)
-    merged = upsert_by_key(affected, latest, "screening_key")
+    affected = stored.where(cond).select(*core.DELIVERED_COLUMNS)
+    merged = upsert_by_key(affected, latest, "screening_id", one_per_key=True)
     table.write(merged, version, touched=touched)
     return version
 

@@ -326,3 +326,20 @@ def test_quarantine_reasons(spark):
         "Q4": "negative_cost", "Q5": "result_before_screening"}
     assert [r["screening_id"] for r in read_fact(fact_table(spark, f"{base}/fct")).collect()] == [
         "Q6"]
+
+
+def test_fact_is_written_from_delivered_columns_alone(spark, staged):
+    table = fact_table(spark, tempfile.mkdtemp(prefix="inc-") + "/fct")
+    fact = core.fct_screenings(staged)
+    table.write(fact.select(*core.DELIVERED_COLUMNS), 0, full=True)
+    assert rows_of(read_fact(table)) == rows_of(fact)
+    assert all(".zstd." in name for name in table.read().inputFiles())
+
+
+def test_rows_without_an_id_are_merged_like_any_other(spark, staged):
+    nameless = staged.withColumn("screening_id", F.when(F.col("screening_id") != "S2",
+                                                        F.col("screening_id")))
+    table = fact_table(spark, tempfile.mkdtemp(prefix="inc-") + "/fct")
+    merge_into_fact(table, incremental.fact_as_of(nameless, ts(2024, 1, 5)), 0)
+    merge_into_fact(table, core.fact_from_deliveries(nameless), 1)
+    assert rows_of(read_fact(table)) == rows_of(core.fct_screenings(nameless))
