@@ -120,12 +120,15 @@ def _value_counts(df: DataFrame, value_checks: list[Check]) -> DataFrame:
     Each row is expanded into one (check, value) item per check that concerns it (every
     non-NULL value for unique, only values outside the list for accepted_values); items are
     counted per (check, value) with map-side combine, then failures are counted per check.
+    Of texts longer than an MD5 digest only the digest is moved.
     """
     items = []
     for i, ch in enumerate(value_checks):
         c = F.col(ch.column)
         keep = c.isNotNull() if ch.kind == "unique" else c.isNotNull() & ~c.isin(*ch.values)
-        items.append(F.when(keep, F.struct(F.lit(i).alias("i"), c.cast("string").alias("v"))))
+        text = c.cast("string")
+        value = F.when(F.length(text) > 16, F.unhex(F.md5(text))).otherwise(text.cast("binary"))
+        items.append(F.when(keep, F.struct(F.lit(i).alias("i"), value.alias("v"))))
     per_value = (df.select(F.explode(F.array(*items)).alias("item")).where(F.col("item").isNotNull())
                  .groupBy("item.i", "item.v").agg(F.count(F.lit(1)).alias("n")))
     is_unique = F.element_at(F.array(*[F.lit(ch.kind == "unique") for ch in value_checks]),
