@@ -94,11 +94,11 @@ def load_csv(spark: SparkSession, path: str, table: str, multi_line: bool = Fals
     return _read_csv(spark, path, raw_schema(table), multi_line)
 
 
-def export_csv(df: DataFrame, path: str) -> str:
+def export_csv(df: DataFrame, path: str, compression: str = "none") -> str:
     """Write ``df`` as a new CSV folder with one header line (``path`` must not exist yet);
     NULL as an empty field, text with commas or quotes quoted, dates as yyyy-MM-dd and
-    timestamps as ISO-8601 with offset."""
-    (df.write.mode("errorifexists").options(**CSV_OPTIONS)
+    timestamps as ISO-8601 with offset. ``compression`` names a codec such as ``gzip``."""
+    (df.write.mode("errorifexists").options(**CSV_OPTIONS).option("compression", compression)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
     return path
 
