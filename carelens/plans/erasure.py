@@ -11,7 +11,7 @@ from carelens import params
 from carelens.plans.refresh import nightly_refresh
 from carelens.sources.raw import read_raw, table_path
 from carelens.sources.schemas import RAW_TABLES
-from carelens.sources.tables import delete_folder, new_run_dir
+from carelens.sources.tables import delete_folder, new_run_dir, publish_table
 
 STORED_RAW = (*RAW_TABLES, "raw_claims")
 
@@ -39,7 +39,7 @@ def _store_and_build(spark: SparkSession, tables: dict[str, DataFrame], folder:
                      as_of: dt.date, run_ts: dt.datetime) -> dict[str, int]:
     """Write the raw tables and all models to a new folder; returns the rows of each table."""
     for name, rows in tables.items():
-        rows.write.parquet(table_path(folder, name))
+        publish_table(rows, table_path(folder, name))
     built = nightly_refresh(spark, folder, folder, as_of, run_ts, full=True)
     return {name: read_raw(spark, folder, name).count() for name in tables} | {
         r["table_name"]: r["row_count"] for r in built.collect()}
