@@ -2,7 +2,9 @@
 
 Each model is written and read back before its dependents use it, so downstream models read
 stored tables instead of recomputing the fact and summary, and a lost executor costs only the
-current step. A model that fails stops the models that depend on it; the others still run.
+current step. Models that do not depend on each other are built at the same time, so that the
+last tasks of one do not leave the cluster idle. A model that fails stops the models that depend on
+it; the others still run.
 """
 
 from __future__ import annotations
@@ -10,8 +12,10 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,21 +118,33 @@ class Refresh:
                                      t["mart_followup_risk_prediction"], run_ts))),
         ]
 
+    def _build(self, name: str, deps: tuple[str, ...], step: Callable[[], DataFrame],
+               earlier: list[Future]) -> None:
+        """Build a model once the models before it have ended."""
+        wait(earlier)
+        blocked = [d for d in deps if d not in self.tables]
+        if blocked:
+            self.failed[name] = f"skipped: {', '.join(blocked)} not built"
+            log.error("%s skipped; missing %s", name, blocked)
+            return
+        try:
+            step()
+        except Exception as exc:  # a failed model stops only its dependents
+            self.failed[name] = repr(exc)
+            log.exception("model %s failed", name)
+
     def run(self) -> DataFrame:
         """Build every model; returns (table_name, row_count) for each table written."""
-        for name, deps, step in self.steps():
-            blocked = [d for d in deps if d not in self.tables]
-            if blocked:
-                self.failed[name] = f"skipped: {', '.join(blocked)} not built"
-                log.error("%s skipped; missing %s", name, blocked)
-                continue
-            try:
-                step()
-            except Exception as exc:  # a failed model stops only its dependents
-                self.failed[name] = repr(exc)
-                log.exception("model %s failed", name)
-        counts = [(name, self.tables[name].count()) for name in MODEL_TABLES
-                  if name in self.tables]
+        steps, started = self.steps(), {}
+        in_session = inheritable_thread_target(self.spark)
+        with ThreadPoolExecutor(len(steps)) as pool:
+            for name, deps, step in steps:
+                started[name] = pool.submit(in_session(self._build), name, deps, step,
+                                            [started[d] for d in deps if d in started])
+            wait(started.values())
+            built = [name for name in MODEL_TABLES if name in self.tables]
+            counts = list(zip(built, pool.map(
+                in_session(lambda name: self.tables[name].count()), built), strict=True))
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
     def quality(self) -> DataFrame:
