@@ -20,7 +20,7 @@ from carelens.functions import pct
 from carelens.plans import core, staging
 from carelens.plans.incremental import fact_table, merge_into_fact, read_fact
 from carelens.sources.schemas import RESULTS, SCREENING_TYPES, raw_schema
-from carelens.sources.tables import PartitionedVersionedTable, VersionedTable
+from carelens.sources.tables import PartitionedVersionedTable, VersionedTable, stash
 
 
 def read_feed(spark: SparkSession, source: str, base_path: str | None = None,
@@ -85,21 +85,36 @@ def stream_fact(spark: SparkSession, stream: DataFrame, fact_root: str,
     return read_fact(fact_table(spark, fact_root))
 
 
+#: Unknown member ids go to every task up to this number; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
+
+
+def unknown_members(batch: DataFrame, members: DataFrame) -> DataFrame:
+    """Distinct member ids of the batch that ``members`` lacks, stored, as ``_unknown``."""
+    ids = batch.select(F.col("member_id").alias("_unknown")).where("_unknown is not null").distinct()
+    unknown = stash(batch.sparkSession, ids.join(
+        members, ids["_unknown"] == members["member_id"], "left_anti"), "unknown_members")
+    return F.broadcast(unknown) if unknown.count() <= BROADCAST_IDS else unknown
+
+
 def quarantine_reason(members: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Adds ``reason``: the first failing validation of each delivery, NULL when it passes."""
-    known = members.select(F.col("member_id").alias("_known_member")).distinct()
+    """Adds ``reason``: the first failing validation of each delivery, NULL when it passes.
+
+    Only member ids meet the members; whole deliveries stay where they are read."""
+    known = members.select("member_id")
 
     def tag(batch: DataFrame) -> DataFrame:
-        j = batch.join(known, batch["member_id"] == known["_known_member"], "left")
+        unknown = unknown_members(batch, known)
+        j = batch.join(unknown, batch["member_id"] == unknown["_unknown"], "left")
         stype, result = F.col("screening_type"), F.col("result")
         reason = (
-            F.when(F.col("_known_member").isNull(), "unknown_member")
+            F.when(F.col("member_id").isNull() | F.col("_unknown").isNotNull(), "unknown_member")
             .when(stype.isNull() | ~stype.isin(*SCREENING_TYPES), "unknown_type")
             .when(result.isNotNull() & ~result.isin(*RESULTS), "unknown_result")
             .when(F.col("cost") < 0, "negative_cost")
             .when(F.col("result_date") < F.col("screening_date"), "result_before_screening")
         )
-        return j.withColumn("reason", reason).drop("_known_member")
+        return j.withColumn("reason", reason).drop("_unknown")
 
     return tag
 
@@ -114,16 +129,12 @@ def stream_with_quarantine(spark: SparkSession, stream: DataFrame, members: Data
     quarantine = VersionedTable(spark, quarantine_root)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        tagged = tag(batch).persist()
-        try:
-            bad = tagged.where(F.col("reason").isNotNull()).select(
-                "screening_id", "ingested_at", "reason")
-            quarantine.write(bad, version=epoch_id)
-            good = tagged.where(F.col("reason").isNull()).drop("reason")
-            _merge_batch(table, core.fact_from_deliveries(staging.stage_screenings(good)),
-                         epoch_id)
-        finally:
-            tagged.unpersist()
+        tagged = tag(batch)  # read twice: the quarantine needs only a few of its columns
+        bad = tagged.where(F.col("reason").isNotNull()).select(
+            "screening_id", "ingested_at", "reason")
+        quarantine.write(bad, version=epoch_id)
+        good = tagged.where(F.col("reason").isNull()).drop("reason")
+        _merge_batch(table, core.fact_from_deliveries(staging.stage_screenings(good)), epoch_id)
 
     run_stream(stream, handle, checkpoint)
     stored = quarantine.read_all()

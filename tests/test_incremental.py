@@ -328,6 +328,23 @@ def test_quarantine_reasons(spark):
         "Q6"]
 
 
+def test_whole_deliveries_are_not_moved_to_check_their_members(spark):
+    rows = [delivery("Q1", "ghost", 1, D(2024, 1, 1), None, 10),
+            delivery("Q2", None, 1, D(2024, 1, 1), None, 10),
+            delivery("Q3", "M1", 1, D(2024, 1, 1), None, 10)]
+    members = spark.createDataFrame([("M1",), ("M1",), (None,)], "member_id string")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tagged = streams.quarantine_reason(members)(frame(spark, "raw_screenings", rows))
+        plan = tagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert "hashpartitioning" not in plan
+    assert {r["screening_id"]: r["reason"] for r in tagged.collect()} == {
+        "Q1": "unknown_member", "Q2": "unknown_member", "Q3": None}
+
+
 def test_fact_is_written_from_delivered_columns_alone(spark, staged):
     table = fact_table(spark, tempfile.mkdtemp(prefix="inc-") + "/fct")
     fact = core.fct_screenings(staged)
