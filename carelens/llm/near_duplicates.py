@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.llm.components import components, forest, meetings
+from carelens.llm.encoding import together
 from carelens.llm.shingles import MIX, mix, shingle_sets
 from carelens.llm.workspace import Workspace, sized
 
 #: A pair of sets at 80 % shares no table key in one of 13,700 cases.
 BANDS, ROWS = 10, 2
+#: Bytes of text whose shingles a worker holds at once; they take up to 60 times as much memory.
+SKETCHED_BYTES = 500_000
 #: About so many documents and shingles make up a block; larger groups are compared by blocks.
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 750_000
 
@@ -43,8 +46,8 @@ def table_keys(shingles: np.ndarray, offsets: np.ndarray, bands: int = BANDS,
 def _sketch(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for first, last in together(batch.column(1), SKETCHED_BYTES):
+                part = batch.slice(first, last - first)
                 shingles, offsets = shingle_sets(part.column(1), words)
                 sizes = np.diff(offsets)
                 full = sizes > 0

@@ -5,9 +5,11 @@ from __future__ import annotations
 import functools
 import hashlib
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import brute
 from tokenizers import Tokenizer
@@ -154,6 +156,19 @@ def test_repeated_passages_of_texts_that_share_an_id(spark):
     assert sorted(found) == sorted(expected)
 
 
+def test_sketching_holds_few_texts_at_once():
+    texts = pa.array([" ".join(f"{i}w{k}" for k in range(20_000)) for i in range(20)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(20)), texts], ["doc_id", "text"])
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part in near_module._sketch(4)([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 20
+    assert peak < 40_000_000
+
+
 def test_exact_duplicates(spark, medium_dir, texts):
     groups: dict[str, list[int]] = {}
     for i, text in texts.items():
