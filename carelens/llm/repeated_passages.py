@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from carelens.llm.components import meetings
 from carelens.llm.shingles import MIX, mix
 from carelens.llm.suffixes import repeated
-from carelens.llm.workspace import Workspace, sized
+from carelens.llm.workspace import BROADCAST_ROWS, Workspace, sized
 
 LENGTH = 100
 #: Bytes of a gram; a window then holds 64 grams, and a long has a bit for each window they anchor.
@@ -29,6 +29,8 @@ GRAM = LENGTH - 63
 BLOCK = 10_000
 #: Bytes of text that one index covers, unless a single anchor needs more.
 INDEX_BYTES = 1_000_000
+#: Bits by which tasks tell most single anchors apart from shared ones, at most (128 MB).
+MOST_BITS = 2 ** 30
 
 
 def gram_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -210,6 +212,26 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_bytes"])
 
 
+def maybe_shared(found: DataFrame, shared: DataFrame, count: int) -> DataFrame:
+    """Rows of ``found`` with an anchor in ``shared`` (``count`` rows), and few others.
+
+    Each shared anchor sets one of 16 or more bits per anchor, and the bits go to every task. So
+    most rows with other anchors are left out before any row is moved.
+    """
+    bits = min(max(2 ** (16 * count).bit_length(), 2 ** 16), MOST_BITS)
+    word, bit = F.expr(f"shiftright(anchor & {bits - 1}L, 6)"), F.expr("cast(anchor & 63 as int)")
+    blank = found.sparkSession.range(bits // 64).select(F.col("id").alias("word"),
+                                                        F.lit(0).cast("long").alias("bits"))
+    words = (shared.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+                           .alias("bits"))
+             .union(blank).groupBy("word").agg(F.bit_or("bits").alias("bits")))
+    pages = words.groupBy(F.shiftright("word", 10).alias("page")).agg(
+        F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("bits"))
+    is_set = F.call_function("shiftright", F.col("bits")[word.bitwiseAND(1023).cast("int")], bit)
+    return found.join(F.broadcast(pages), (F.shiftright(word, 10) == F.col("page"))
+                      & (is_set.bitwiseAND(1) == 1), "left_semi")
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Remove each byte covered by a ``LENGTH``-byte string that also starts earlier.
 
@@ -230,7 +252,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     # Counts combine before the shuffle, so an anchor that many texts hold burdens no task.
     shared = space.store(found.groupBy("anchor").count().filter("count > 1").select("anchor"),
                          "shared anchors")
-    repeats = space.store(found.join(sized(shared), "anchor"), "repeats")
+    count = shared.count()
+    likely = maybe_shared(found, shared, count) if count > BROADCAST_ROWS else found
+    repeats = space.store(likely.join(sized(shared), "anchor"), "repeats")
     space.drop(found, shared)
     distinct = space.store(repeats.groupBy("anchor", "identity", "more").agg(
         F.min(F.struct("doc_id", "first", "version")).alias("place")), "distinct")

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import brute
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from carelens.llm import near_duplicates as near_module
@@ -134,6 +135,22 @@ def test_repeated_passages_by_blocks_and_odd_rows(spark, odd_documents, no_docum
     assert remove_repeated_passages(no_documents).count() == 0
 
 
+def test_single_anchors_are_left_out_before_rows_are_moved(spark, monkeypatch):
+    found = spark.range(20_000).select(F.xxhash64("id").alias("anchor"), "id")
+    shared = found.filter("id < 2000").select("anchor")
+    left = {r["id"] for r in passages_module.maybe_shared(found, shared, 2000).collect()}
+    assert left >= set(range(2000))
+    assert len(left) < 4000
+    monkeypatch.setattr(passages_module, "BROADCAST_ROWS", 0)
+    rng = random.Random(7)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(300))
+    rows = [(i, "".join(rng.choice("ijklmnop ") for _ in range(300)) + passage[i:i + 150])
+            for i in range(60)]
+    removed = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: (r["n_removed"], r["n_spans"], bytes(r["kept_bytes"]))
+            for r in removed.collect()} == brute.repeated_bytes(rows, passages_module.LENGTH)
+
+
 def test_repeated_passages_of_texts_that_share_an_id(spark):
     """A string stays only where its id, then its start, is smallest."""
     rng, size = random.Random(6), passages_module.LENGTH
