@@ -46,19 +46,19 @@ def gram_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mix(h[:len(data) - GRAM + 1] * MIX[0] + h[GRAM - 32:]), window
 
 
-def may_loop(gram: np.ndarray) -> bool:
-    """Whether some window may equal one that starts at most 63 bytes later.
+def may_loop(gram: np.ndarray, first: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """For each run, whether one of its windows may equal one that starts at most 63 bytes later.
 
     Such text repeats itself over more than ``LENGTH`` bytes, so every 64th gram shows it.
     """
-    at = np.arange(0, len(gram), 64)
-    far = np.concatenate([gram, np.zeros(64, np.uint64)])
-    return any((far[at] == far[at + p]).any() for p in range(1, 64))
+    blocks = np.concatenate([gram, np.zeros(-len(gram) % 64, np.uint64)]).reshape(-1, 64)
+    shown = np.concatenate([[0], np.cumsum((blocks[:, 1:] == blocks[:, :1]).any(1))])
+    return shown[(first + more + 63) // 64 + 1] > shown[(first + 63) // 64]
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchors(data: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor: first start, windows after it, anchor, identity of all
-    bytes that the run covers."""
+    bytes that the run covers, whether it may repeat a window of its own."""
     gram, window = gram_hashes(data)
     least, size = gram, 1
     while size < 64:
@@ -73,10 +73,7 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
                                                 - np.repeat(np.cumsum(parts) - parts, parts))
         run = np.diff(np.append(first, len(least)))
     identity = mix(window[first] * MIX[0] + window[first + run - 1] + run.astype(np.uint64))
-    runs = first, run - 1, least[first], identity
-    if may_loop(gram):  # these anchors count as repeated even if no other text has them
-        runs = tuple(np.repeat(x, 2) for x in runs)
-    return runs
+    return first, run - 1, least[first], identity, may_loop(gram, first, run - 1)
 
 
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +93,7 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _anchor_rows(found: list) -> pa.RecordBatch:
-    doc_ids, versions, first, more, anchor, identity = zip(*found, strict=True)
+    doc_ids, versions, first, more, anchor, identity, loops = zip(*found, strict=True)
     runs = list(map(len, first))
     return pa.RecordBatch.from_arrays([
         pa.array(np.repeat(np.array(doc_ids, np.int64), runs)),
@@ -104,25 +101,33 @@ def _anchor_rows(found: list) -> pa.RecordBatch:
         pa.array(np.concatenate(first).astype(np.int32)),
         pa.array(np.concatenate(more).astype(np.int32)),
         pa.array(np.concatenate(anchor).view(np.int64)),
-        pa.array(np.concatenate(identity).view(np.int64))],
-        ["doc_id", "version", "first", "more", "anchor", "identity"])
+        pa.array(np.concatenate(identity).view(np.int64)),
+        pa.array(np.concatenate(loops))],
+        ["doc_id", "version", "first", "more", "anchor", "identity", "loops"])
+
+
+def _listed(lists: pa.ListArray) -> tuple[dict[str, pa.Array], np.ndarray]:
+    """The fields of all structs in ``lists``, and how many structs each list has."""
+    structs = lists.flatten()
+    fields = dict(zip(structs.type.names, structs.flatten(), strict=True))
+    return fields, lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
 
 
 def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes that each wanted run of windows covers."""
     for batch in batches:
         for at in range(0, batch.num_rows, 100):
-            rows = []
             part = batch.slice(at, 100)
-            for doc_id, text, runs in zip(part.column(0).to_pylist(), part.column(1),
-                                          part.column(2).to_pylist(), strict=True):
-                raw = text.as_buffer().to_pybytes()
-                rows += [(r["anchor"], r["identity"], r["blocks"], doc_id, r["first"],
-                          raw[r["first"]:r["first"] + r["more"] + LENGTH]) for r in runs]
-            columns = zip(*rows, strict=True)
-            types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary())
+            runs, counts = _listed(part.column(2))
+            owner = np.repeat(np.arange(part.num_rows), counts)
+            raw = [text.as_buffer().to_pybytes() for text in part.column(1)]
+            first = runs["first"].to_numpy()
+            ends = first + runs["more"].to_numpy() + LENGTH
+            cut = [raw[i][a:b] for i, a, b in zip(owner.tolist(), first.tolist(), ends.tolist(),
+                                                  strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                [runs["anchor"], runs["identity"], runs["blocks"], part.column(0).take(pa.array(owner)),
+                 runs["first"], pa.array(cut, pa.binary())],
                 ["anchor", "identity", "blocks", "doc_id", "first", "bytes"])
 
 
@@ -140,8 +145,9 @@ def repeat_masks(parts: list[bytes], places: np.ndarray) -> np.ndarray:
     text[inside] = np.frombuffer(b"".join(parts), np.uint8)
     text[inside] += 1
     windows = sizes - LENGTH + 1
+    begins = np.cumsum(windows) - windows
     owner = np.repeat(np.arange(len(parts)), windows)
-    offset = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+    offset = np.arange(len(owner)) - begins[owner]
     if text.max() < 256:
         text = text.astype(np.uint8)
     suffix, group = repeated(text, LENGTH)
@@ -151,10 +157,8 @@ def repeat_masks(parts: list[bytes], places: np.ndarray) -> np.ndarray:
     place = places[owner] + offset
     earliest = np.full(len(text) + 1, np.iinfo(np.int64).max)
     np.minimum.at(earliest, group, place)
-    masks = np.zeros(len(parts), np.uint64)
-    later = place > earliest[group]
-    np.bitwise_or.at(masks, owner[later], np.uint64(1) << offset[later].astype(np.uint64))
-    return masks.view(np.int64)
+    later = (place > earliest[group]).astype(np.uint64)
+    return np.bitwise_or.reduceat(later << offset.astype(np.uint64), begins).view(np.int64)
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,14 +191,16 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for doc_id, text, marks in zip(batch.column(0).to_pylist(), batch.column(1),
-                                       batch.column(2).to_pylist(), strict=True):
+        marks, counts = _listed(batch.column(2))
+        ends = np.cumsum(counts)
+        firsts, masks = marks["first"].to_numpy(), marks["mask"].to_numpy().view(np.uint64)
+        for doc_id, text, start, end in zip(batch.column(0).to_pylist(), batch.column(1),
+                                            ends - counts, ends, strict=True):
             raw = text.as_buffer().to_pybytes() if text.is_valid and text.as_buffer() else b""
             gone, left = np.zeros(0, bool), raw
-            if marks:
+            if end > start:
                 change = np.zeros(len(raw) + 1, np.int32)
-                first = np.array([m["first"] for m in marks])
-                mask = np.array([m["mask"] for m in marks], np.int64).view(np.uint64)
+                first, mask = firsts[start:end], masks[start:end]
                 which, bit = np.nonzero((mask[:, None] >> np.arange(64, dtype=np.uint64))
                                         & np.uint64(1))
                 np.add.at(change, first[which] + bit, 1)
@@ -248,23 +254,30 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         "version", F.xxhash64("text"))
     found = space.store(rows.mapInArrow(
         _find_anchors, "doc_id long, version long, first int, more int, "
-                       "anchor long, identity long"), "anchors")
+                       "anchor long, identity long, loops boolean"), "anchors")
     # Counts combine before the shuffle, so an anchor that many texts hold burdens no task.
-    shared = space.store(found.groupBy("anchor").count().filter("count > 1").select("anchor"),
-                         "shared anchors")
+    # One that may repeat within its own text counts even if no other text has it.
+    several = (F.count(F.lit(1)) > 1) | F.bool_or("loops")
+    shared = space.store(found.groupBy("anchor").agg(several.alias("several")).filter("several")
+                         .select("anchor"), "shared anchors")
     count = shared.count()
     likely = maybe_shared(found, shared, count) if count > BROADCAST_ROWS else found
     repeats = space.store(likely.join(sized(shared), "anchor"), "repeats")
     space.drop(found, shared)
     distinct = space.store(repeats.groupBy("anchor", "identity", "more").agg(
-        F.min(F.struct("doc_id", "first", "version")).alias("place")), "distinct")
-    busy = space.store(distinct.groupBy("anchor").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).filter("blocks > 1"), "busy")
+        F.min(F.struct("doc_id", "first", "version")).alias("place"),
+        F.bool_or("loops").alias("loops")), "distinct")
+    # Surroundings that are alone with their anchor have no others to be compared with.
+    met = space.store(distinct.groupBy("anchor").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"), several.alias("several"))
+        .filter("several").select("anchor", "blocks"), "met")
+    dealt = space.store(distinct.join(sized(met), "anchor", "left"), "dealt")
+    space.drop(distinct, met)
     text_of = ["doc_id", "version"]
-    wanted = (distinct.join(sized(busy), "anchor", "left").fillna(1, ["blocks"])
-              .groupBy("place.doc_id", "place.version").agg(F.collect_list(
-                  F.struct("anchor", "identity", "blocks", "place.first", "more")).alias("runs")))
-    holders = sized(space.store(distinct.select("place.doc_id", "place.version").distinct(),
+    compared = dealt.filter("blocks is not null")
+    wanted = compared.groupBy("place.doc_id", "place.version").agg(F.collect_list(
+        F.struct("anchor", "identity", "blocks", "place.first", "more")).alias("runs"))
+    holders = sized(space.store(compared.select("place.doc_id", "place.version").distinct(),
                                 "holders"))
     surroundings = (
         rows.join(holders, text_of, "left_semi").join(wanted, text_of)
@@ -279,7 +292,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         .sortWithinPartitions("anchor", "low", "high")
         .mapInArrow(_index, "anchor long, identity long, doc_id long, first int, mask long")
         .groupBy("anchor", "identity", F.struct("doc_id", "first").alias("place"))
-        .agg(F.bit_or("mask").alias("mask")), "masks")
+        .agg(F.bit_or("mask").alias("mask"))
+        .unionByName(dealt.filter("blocks is null").select(
+            "anchor", "identity", F.struct("place.doc_id", "place.first").alias("place"),
+            F.lit(0).cast("long").alias("mask"))), "masks")
     # The first of equal surroundings loses what others hold earlier; the rest lose every window.
     every = F.expr("shiftrightunsigned(-1L, 63 - more)")
     marks = space.store(

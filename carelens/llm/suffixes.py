@@ -16,7 +16,7 @@ def rotation_order(text: np.ndarray, depth: int) -> np.ndarray:
     key = text.astype(np.uint64)
     for k in (1, 2, 4):
         key = (key << np.uint64(8 * k)) | np.roll(key, -k)
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     rank = np.empty(n, np.int64)
 
     def renumber(places: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -31,7 +31,7 @@ def rotation_order(text: np.ndarray, depth: int) -> np.ndarray:
     while known < depth and len(shared):
         starts = order[shared]
         key = (rank[starts] << 32) | rank[(starts + known) % n]
-        by_key = np.argsort(key, kind="stable")
+        by_key = np.argsort(key)
         order[shared] = starts[by_key]
         shared, known = renumber(shared, key[by_key]), 2 * known
     return order
@@ -40,22 +40,25 @@ def rotation_order(text: np.ndarray, depth: int) -> np.ndarray:
 def repeated(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted rotation starts, and a group number each: equal where ``length`` bytes agree."""
     order, n = rotation_order(text, length + 1), len(text)
+    number = np.int32 if n < 2 ** 31 else np.int64
     transform = text[order - 1]
-    by_byte = np.argsort(transform, kind="stable")
-    back = np.empty(n, np.int64)  # from a suffix to the one that starts a byte earlier
-    back[by_byte] = np.arange(n)
+    by_byte = np.argsort(transform, kind="stable").astype(number)
+    back = np.empty(n, number)  # from a suffix to the one that starts a byte earlier
+    back[by_byte] = np.arange(n, dtype=number)
     same = transform[by_byte[1:]] == transform[by_byte[:-1]]
-    later, earlier = np.full(n, n), np.full(n, -1)  # places with the same preceding byte
+    # places with the same preceding byte
+    later, earlier = np.full(n, n, number), np.full(n, -1, number)
     later[by_byte[:-1][same]] = by_byte[1:][same]
     earlier[by_byte[1:][same]] = by_byte[:-1][same]
     bound = np.zeros(n + 1, bool)
     bound[[0, n]] = True
-    low, high = np.array([0]), np.array([n - 1])
+    low, high = np.array([0], number), np.array([n - 1], number)
     for _ in range(length):
         if not len(low):
             break
         sizes = high - low + 1
-        places = np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        ends = np.cumsum(sizes, dtype=number)
+        places = np.repeat(low - ends + sizes, sizes) + np.arange(ends[-1], dtype=number)
         firsts = places[earlier[places] < np.repeat(low, sizes)]
         lasts = places[later[places] > np.repeat(high, sizes)]
         # The extended intervals do not overlap, so sorted ends belong together.

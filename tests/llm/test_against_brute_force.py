@@ -151,6 +151,20 @@ def test_single_anchors_are_left_out_before_rows_are_moved(spark, monkeypatch):
             for r in removed.collect()} == brute.repeated_bytes(rows, passages_module.LENGTH)
 
 
+def test_only_text_that_repeats_itself_is_compared_with_itself():
+    rng, size = random.Random(8), passages_module.LENGTH
+    plain = ["".join(rng.choice("abcdefgh ") for _ in range(3000)) for _ in range(2)]
+    text = (plain[0] + "xyz" * 60 + plain[1] + "é" * 55 + plain[0][:500]).encode()
+    first, more, _, _, loops = passages_module.anchors(np.frombuffer(text, np.uint8))
+    repeats = []
+    for start, end in zip(first.tolist(), (first + more + 1).tolist(), strict=True):
+        windows = [text[at:at + size] for at in range(start, end)]
+        repeats.append(len(set(windows)) < len(windows))
+    assert any(repeats)
+    assert not (np.array(repeats) & ~loops).any()
+    assert loops.sum() < len(loops) / 4
+
+
 def test_repeated_passages_of_texts_that_share_an_id(spark):
     """A string stays only where its id, then its start, is smallest."""
     rng, size = random.Random(6), passages_module.LENGTH
