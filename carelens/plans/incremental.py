@@ -11,19 +11,23 @@ from pyspark.sql import functions as F
 from carelens import params
 from carelens.functions import month_start, timestamp_literal
 from carelens.operators.ranking import running_sum_before
-from carelens.operators.upsert import incremental_candidates, target_high_water, upsert_by_key
+from carelens.operators.upsert import (incremental_candidates, met_keys, target_high_water,
+                                       upsert_by_key)
 from carelens.plans import core
 from carelens.operators.latest import latest_per_key
 from carelens.sources.tables import PartitionedVersionedTable, cut_lineage, stash
 
 
 MONTH = "screening_month"
+#: Ids of corrected screenings go to every task up to this number (about 150 MB).
+BROADCAST_KEYS = 2_000_000
 
 
 def fact_table(spark: SparkSession, root: str) -> PartitionedVersionedTable:
     """The stored fact: versions partitioned by screening month."""
     return PartitionedVersionedTable(spark, root, MONTH, month_start("screening_date"),
-                                     core.DELIVERED_COLUMNS, core.fact_from_deliveries)
+                                     core.DELIVERED_COLUMNS,
+                                     lambda rows: core.fact_from_deliveries(rows, MONTH))
 
 
 def read_fact(table: PartitionedVersionedTable, upto: int | None = None) -> DataFrame | None:
@@ -37,8 +41,8 @@ def merge_into_fact(table: PartitionedVersionedTable, batch: DataFrame, version:
     """Upsert fact rows ``batch`` into the fact as ``version``, rewriting only touched months.
 
     The batch is reduced to its newest row per screening. Touched months are those the batch
-    rows fall in plus those holding the current copies they replace (found with a semi join of
-    the fact's ids against the batch's). Only those months are read (partition pruning on
+    rows fall in plus those holding the current copies they replace (found with a join of the
+    fact's ids with the batch's). Only those months are read (partition pruning on
     literal values), merged newest-wins and written; a month left without rows is written
     empty. Rows are moved without their hashed keys and flags, which are made again on writing. The month list is bounded by the calendar. ``base`` pins the version the
     merge starts from (default: the newest committed one). ``one_per_key`` says the batch
@@ -54,9 +58,8 @@ def merge_into_fact(table: PartitionedVersionedTable, batch: DataFrame, version:
         table.write(latest, version, full=True)
         return version
     month = month_start("screening_date")
-    ids = latest.select(F.col("screening_id").alias("_id"))
-    old_months = stored.join(ids, F.col("screening_id").eqNullSafe(F.col("_id")), "left_semi").select(
-        F.col(MONTH).alias("m"))
+    met = stash(table.spark, met_keys(stored, latest, "screening_id", MONTH), "met_keys")
+    old_months = met.select(F.col(MONTH).alias("m"))
     new_months = latest.select(month.alias("m"))
     touched = [r["m"] for r in old_months.union(new_months).distinct().collect()]
     present = [m for m in touched if m is not None]
@@ -64,7 +67,9 @@ def merge_into_fact(table: PartitionedVersionedTable, batch: DataFrame, version:
     if len(present) < len(touched):
         cond = cond | F.col(MONTH).isNull()
     affected = stored.where(cond).select(*core.DELIVERED_COLUMNS)
-    merged = upsert_by_key(affected, latest, "screening_id", one_per_key=True)
+    few = met.count() <= BROADCAST_KEYS
+    merged = upsert_by_key(affected, latest, "screening_id", one_per_key=True,
+                           met=F.broadcast(met) if few else None)
     table.write(merged, version, touched=touched)
     return version
 

@@ -11,7 +11,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from carelens.operators.upsert import incremental_candidates, target_high_water, upsert_by_key
+from carelens.operators.upsert import (incremental_candidates, met_keys, target_high_water,
+                                       upsert_by_key)
 from carelens.plans import core, incremental, replay, staging
 from carelens.plans.incremental import fact_table, merge_into_fact, read_fact
 from carelens.streaming import screenings as streams
@@ -360,3 +361,18 @@ def test_rows_without_an_id_are_merged_like_any_other(spark, staged):
     merge_into_fact(table, incremental.fact_as_of(nameless, ts(2024, 1, 5)), 0)
     merge_into_fact(table, core.fact_from_deliveries(nameless), 1)
     assert rows_of(read_fact(table)) == rows_of(core.fct_screenings(nameless))
+
+
+def test_upsert_by_met_keys_equals_the_joined_one(spark):
+    columns = "id string, loaded_at int, value string"
+    target = spark.createDataFrame([("a", 1, "old"), ("b", 5, "old"), ("c", 3, "old"), (None, 1, "old"),
+                                    ("d", 1, "old"), ("e", None, "old")], columns)
+    batch = spark.createDataFrame([("a", 2, "new"), ("b", 4, "new"), ("c", 3, "new"), (None, 2, "new"),
+                                   ("f", 1, "new"), ("e", 1, "new")], columns)
+    met = met_keys(target, batch, "id", "value")
+    assert {(r["_key"], r["_replaced"]) for r in met.collect()} == {
+        ("a", True), ("b", False), ("c", True), (None, True), ("e", False)}
+    merged = upsert_by_key(target, batch, "id", one_per_key=True, met=met)
+    expected = upsert_by_key(target, batch, "id", one_per_key=True)
+    assert sorted(merged.collect(), key=str) == sorted(expected.collect(), key=str)
+    assert merged.count() == 7
