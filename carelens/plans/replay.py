@@ -29,7 +29,7 @@ from carelens import params
 from carelens.functions import utc_date
 from carelens.plans import core
 from carelens.plans.incremental import fact_table, merge_into_fact
-from carelens.sources.tables import VersionedTable
+from carelens.sources.tables import VersionedTable, cut_lineage
 
 
 def ingest_days(stg_screenings: DataFrame) -> list[dt.date]:
@@ -46,27 +46,29 @@ def daily_report(stg_screenings: DataFrame, days: list[dt.date],
     day_list = F.array(*[F.lit(d) for d in days])
     order = Window.orderBy("day")  # over the days table only: one row per ingestion day
 
-    delivered = s.groupBy("day").agg(F.count(F.lit(1)).alias("delivered_rows"))
-    first_day = s.groupBy("screening_id").agg(F.min("day").alias("day")).groupBy("day").agg(
-        F.count(F.lit(1)).alias("new_ids"))
-
     # versions current at the end of each day, and the day each is superseded
     versions = s.groupBy("screening_id", "day").agg(
         F.max(F.struct("loaded_at", "screening_date")).alias("v")).select(
         "screening_id", "day", F.col("v.screening_date").alias("sdate"))
     by_id = Window.partitionBy("screening_id").orderBy("day")  # rows per id <= ingestion days
-    spans = versions.withColumn("until", F.lead("day").over(by_id))
-    events = spans.select("sdate", "day", F.lit(1).alias("e")).unionByName(
-        spans.where(F.col("until").isNotNull()).select(
-            "sdate", F.col("until").alias("day"), F.lit(-1).alias("e"))
-    ).groupBy("sdate", "day").agg(F.sum("e").alias("e"))
-    landed = s.groupBy(F.col("screening_date").alias("sdate"), "day").agg(
-        F.count(F.lit(1)).alias("n"))
+    spans = versions.withColumn("until", F.lead("day").over(by_id)).withColumn(
+        "new", F.lag("day").over(by_id).isNull().cast("int"))
+    # start and end of a span leave together, so that the deliveries are moved once; each of the
+    # two tables has at most a row for each date and day, and is read several times
+    events = cut_lineage(spans.select("sdate", F.explode(F.array(
+        F.struct("day", F.lit(1).alias("e"), "new"),
+        F.struct(F.col("until").alias("day"), F.lit(-1).alias("e"), F.lit(0).alias("new")))).alias("at"))
+        .where(F.col("at.day").isNotNull()).groupBy("sdate", "at.day").agg(
+            F.sum("at.e").alias("e"), F.sum("at.new").alias("new_ids")))
+    landed = cut_lineage(s.groupBy(F.col("screening_date").alias("sdate"), "day").agg(
+        F.count(F.lit(1)).alias("n")))
+    delivered = landed.groupBy("day").agg(F.sum("n").alias("delivered_rows"))
+    first_day = events.groupBy("day").agg(F.sum("new_ids").alias("new_ids"))
 
     # dense grid: every held screening date x every ingestion day
-    grid = (s.select(F.col("screening_date").alias("sdate")).where(F.col("sdate").isNotNull())
+    grid = (landed.select("sdate").where(F.col("sdate").isNotNull())
             .distinct().select("sdate", F.explode(day_list).alias("day"))
-            .join(events, ["sdate", "day"], "left").join(landed, ["sdate", "day"], "left"))
+            .join(events.drop("new_ids"), ["sdate", "day"], "left").join(landed, ["sdate", "day"], "left"))
     by_date = Window.partitionBy("sdate").orderBy("day").rowsBetween(
         Window.unboundedPreceding, 0)
     by_day_desc = Window.partitionBy("day").orderBy(F.col("sdate").desc()).rowsBetween(

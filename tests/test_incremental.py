@@ -376,3 +376,13 @@ def test_upsert_by_met_keys_equals_the_joined_one(spark):
     expected = upsert_by_key(target, batch, "id", one_per_key=True)
     assert sorted(merged.collect(), key=str) == sorted(expected.collect(), key=str)
     assert merged.count() == 7
+
+
+def test_daily_report_no_longer_reads_the_deliveries_it_has_counted(spark, staged, tmp_path):
+    path = str(tmp_path / "staged")
+    staged.write.parquet(path)
+    stored = spark.read.parquet(path)
+    days = replay.ingest_days(stored)
+    report = replay.daily_report(stored, days)
+    assert report.inputFiles() == []
+    assert report.count() == len(days)
